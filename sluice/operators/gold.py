@@ -19,6 +19,7 @@ from sluice.functions.clean import NA
 from sluice.operators import silver
 from sluice.operators.joins import skew_join
 from sluice.operators.ordering import dense_key
+from sluice.session import new_run_dir
 from sluice.sources.tables import RawTables
 
 CUSTOMER_KEY_ORDER = [
@@ -35,8 +36,9 @@ def customer_rows(customers: DataFrame, erp_customers: DataFrame, locations: Dat
     """
     b = erp_customers.select(F.col("cid").alias("_b_cid"), F.col("bdate").alias("_b_bdate"), F.col("gen").alias("_b_gen"))
     loc = locations.select(F.col("cid").alias("_l_cid"), F.col("cntry").alias("_l_cntry"))
-    joined = skew_join(customers, b, ["cst_key"], ["_b_cid"], "left")
-    joined = skew_join(joined, loc, ["cst_key"], ["_l_cid"], "left")
+    # Clean customers hold one row per id; only the ERP sides can hold a hot number.
+    joined = skew_join(customers, b, ["cst_key"], ["_b_cid"], "left", probe="right")
+    joined = skew_join(joined, loc, ["cst_key"], ["_l_cid"], "left", probe="right")
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -129,6 +131,19 @@ def build_fact_sales(sales: DataFrame, dim_customer: DataFrame, dim_product: Dat
     )
 
 
+def _materialised(df: DataFrame) -> DataFrame:
+    """Compute a gold table once and cut its lineage (written as Parquet in the shared work folder).
+
+    The fact join and the reports read the gold tables several times (hot-key
+    probe, join, lookups); without this each read would recompute them, and a
+    dimension would be renumbered.
+    """
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, 'gold')}/table.parquet"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 class StarSchema:
     """The clean tables and the star schema of one folder of raw tables, built lazily."""
 
@@ -168,15 +183,16 @@ class StarSchema:
 
     @property
     def dim_customer(self) -> DataFrame:
-        return self._get("dim_customer", lambda: build_dim_customer(self.customers, self.erp_customers, self.locations))
+        return self._get("dim_customer", lambda: _materialised(
+            build_dim_customer(self.customers, self.erp_customers, self.locations)))
 
     @property
     def dim_product(self) -> DataFrame:
-        return self._get("dim_product", lambda: build_dim_product(self.products, self.categories))
+        return self._get("dim_product", lambda: _materialised(build_dim_product(self.products, self.categories)))
 
     @property
     def fact_sales(self) -> DataFrame:
-        return self._get("fact_sales", lambda: build_fact_sales(self.sales, self.dim_customer, self.dim_product))
+        return self._get("fact_sales", lambda: _materialised(build_fact_sales(self.sales, self.dim_customer, self.dim_product)))
 
 
 def dim_customer(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,14 +5,14 @@ outer join sends all null keys to one task as well.  ``skew_join`` splits the
 input into three parts:
 
 * rows whose key is null never match; they bypass the join;
-* hot keys, found from a bounded sample of each side, are joined on their
-  own: the side that is small for those keys is broadcast after its size is
+* hot keys (more rows than ``min_hot_rows``), found from a sample of each
+  side, are joined on their own: the side that is small for those keys is broadcast after its size is
   counted, or, when both are large, the left rows are salted over several
   tasks and the right rows repeated once per salt;
 * all other keys take the ordinary join that Spark plans (with AQE on).
 
-Below ``min_hot_rows`` rows nothing can be hot, so small inputs get the
-ordinary join with no extra passes.
+Finding hot keys costs one sampled pass per side; on small inputs no key
+qualifies and the ordinary join runs unchanged.
 """
 
 from __future__ import annotations
@@ -23,40 +23,53 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_SHARE = 0.01
 DEFAULT_MIN_HOT_ROWS = 2_000_000
 DEFAULT_BROADCAST_ROWS = 2_000_000
-SAMPLE_ROWS = 200_000
+SAMPLED_PER_HOT_KEY = 2_000
+MAX_HOT_KEYS = 1_000
 SALTS = 32
 
 
 def hot_keys(
     df: DataFrame,
     key_cols: Sequence[str],
-    share: float = DEFAULT_HOT_SHARE,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
     seed: int = 11,
 ) -> list[tuple]:
-    """Non-null keys estimated to hold at least ``share`` of the rows and ``min_hot_rows`` rows.
+    """Non-null keys estimated to hold at least ``min_hot_rows`` rows: more than one task should take.
 
-    The answer has at most ``1 / share`` keys, so collecting it is bounded.
+    One pass over a sample of ``SAMPLED_PER_HOT_KEY / min_hot_rows`` of the
+    rows, aggregated map-side.  At most ``MAX_HOT_KEYS`` keys (the heaviest)
+    are returned, so the answer is bounded; any other key keeps the ordinary
+    join, which stays exact.
     """
-    n = df.count()
-    if n < min_hot_rows or n == 0:
-        return []
-    fraction = min(1.0, SAMPLE_ROWS / n)
-    threshold = max(2, int(max(share * n, min_hot_rows) * fraction))
-    not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key_cols])
+    return _hot_keys_of([df], [list(key_cols)], min_hot_rows, seed)
+
+
+def _hot_keys_of(frames: list[DataFrame], keys: list[list[str]], min_hot_rows: int, seed: int = 11) -> list[tuple]:
+    """Hot keys of several frames (same key arity) in one sampled job."""
+    fraction = min(1.0, SAMPLED_PER_HOT_KEY / max(min_hot_rows, 1))
+    threshold = max(1.0, 0.8 * fraction * min_hot_rows)
+    arity = len(keys[0])
+    parts = []
+    for i, (df, cols) in enumerate(zip(frames, keys)):
+        not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+        part = df.where(not_null).select(
+            *[F.col(c).cast(frames[0].schema[keys[0][j]].dataType).alias(f"_k{j}") for j, c in enumerate(cols)],
+            F.lit(i).alias("_side"),
+        )
+        parts.append(part.sample(False, fraction, seed) if fraction < 1.0 else part)
+    sampled = reduce(lambda a, b: a.unionByName(b), parts)
+    names = [f"_k{j}" for j in range(arity)]
     rows = (
-        df.select(*key_cols)
-        .where(not_null)
-        .sample(False, fraction, seed)
-        .groupBy(*key_cols)
+        sampled.groupBy("_side", *names)
         .count()
         .where(F.col("count") >= threshold)
+        .orderBy(F.col("count").desc())
+        .limit(MAX_HOT_KEYS)
         .collect()
     )
-    return [tuple(r[c] for c in key_cols) for r in rows]
+    return list(dict.fromkeys(tuple(r[n] for n in names) for r in rows))
 
 
 def _in_keys(cols: Sequence[str], keys: list[tuple]) -> Column:
@@ -84,15 +97,17 @@ def skew_join(
     left_on: Sequence[str],
     right_on: Sequence[str],
     how: str = "left",
-    share: float = DEFAULT_HOT_SHARE,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    probe: str = "both",
 ) -> DataFrame:
     """``left.join(right, left_on == right_on, how)`` for how in left, inner, left_semi, left_anti.
 
-    Column names of the two sides must differ.  For semi and anti joins the
-    right side is reduced to its distinct keys first (map-side), so only the
-    left side can be hot.
+    Column names of the two sides must differ.  ``probe`` names the sides
+    whose keys may be hot ("left", "right" or "both"); a side known to hold
+    one row per key need not be sampled.  For semi and anti joins the right
+    side is reduced to its distinct keys first (map-side), so only the left
+    side can be hot.
     """
     left_on, right_on = list(left_on), list(right_on)
     if how in ("left_semi", "left_anti"):
@@ -101,9 +116,18 @@ def skew_join(
     keyed_left = left.where(~_any_null(left_on))
     keyed_right = right.where(~_any_null(right_on))
 
-    hot = set(hot_keys(keyed_left, left_on, share, min_hot_rows))
-    if how in ("left", "inner"):
-        hot |= set(hot_keys(keyed_right, right_on, share, min_hot_rows))
+    frames, keys = [], []
+    if probe in ("left", "both"):
+        frames.append(keyed_left)
+        keys.append(left_on)
+    if how in ("left", "inner") and probe in ("right", "both"):
+        frames.append(keyed_right)
+        keys.append(right_on)
+    if frames and frames[0] is keyed_right:
+        # Probe columns take the left key types, so cast the right keys' frame alone.
+        hot = set(_hot_keys_of([keyed_right], [right_on], min_hot_rows))
+    else:
+        hot = set(_hot_keys_of(frames, keys, min_hot_rows)) if frames else set()
     hot_list = sorted(hot, key=lambda k: tuple(str(v) for v in k))
 
     def plain(lp: DataFrame, rp: DataFrame) -> DataFrame:

@@ -61,15 +61,19 @@ def sample_bounds(
     max_buckets: int = DEFAULT_MAX_BUCKETS,
     seed: int = 7,
 ) -> list[tuple]:
-    """Sorted, distinct bucket bounds for ``order_cols``; empty when one bucket suffices."""
-    n = df.count()
-    buckets = max(1, min(max_buckets, math.ceil(n / max(rows_per_bucket, 1))))
-    if buckets <= 1:
-        return []
-    wanted = buckets * SAMPLES_PER_BUCKET
-    fraction = min(1.0, 1.5 * wanted / n)
-    sample = [tuple(r) for r in df.select(*order_cols).sample(False, fraction, seed).collect()]
-    if len(sample) < 2:
+    """Sorted, distinct bucket bounds for ``order_cols``; empty when one bucket suffices.
+
+    One sampled pass: each row is kept with probability
+    ``SAMPLES_PER_BUCKET / rows_per_bucket``, so the sample holds about
+    ``SAMPLES_PER_BUCKET`` rows per bucket needed and no count is taken first.
+    The sample is capped; bounds only steer the balance of buckets, never
+    which rows a result holds.
+    """
+    fraction = min(1.0, SAMPLES_PER_BUCKET / max(rows_per_bucket, 1))
+    cap = max_buckets * SAMPLES_PER_BUCKET
+    sample = [tuple(r) for r in df.select(*order_cols).sample(False, fraction, seed).limit(cap).collect()]
+    buckets = min(max_buckets, math.ceil(len(sample) / SAMPLES_PER_BUCKET))
+    if buckets <= 1 or len(sample) < 2:
         return []
     sample.sort(key=_sort_key)
     picked: list[tuple] = []
@@ -116,6 +120,9 @@ def dense_key(
     columns to make the order total when repeatable keys matter.
     """
     bounds = sample_bounds(df, order_cols, rows_per_bucket, max_buckets)
+    if not bounds:
+        # Small enough for one task: a single ordered window.
+        return df.withColumn(out, F.row_number().over(Window.orderBy(*_ordered(order_cols))).cast("bigint"))
     bucketed = with_range_bucket(df, order_cols, bounds)
     w = Window.partitionBy(BUCKET).orderBy(*_ordered(order_cols))
     numbered = bucketed.withColumn("_sl_rn", F.row_number().over(w))
@@ -135,6 +142,8 @@ def global_rank(
 ) -> DataFrame:
     """SQL ``rank()`` over the whole frame: 1 + rows strictly before; ties share the lowest rank."""
     bounds = sample_bounds(df, order_cols, rows_per_bucket, max_buckets)
+    if not bounds:
+        return df.withColumn(out, F.rank().over(Window.orderBy(*_ordered(order_cols))).cast("bigint"))
     bucketed = with_range_bucket(df, order_cols, bounds)
     w = Window.partitionBy(BUCKET).orderBy(*_ordered(order_cols))
     ranked = bucketed.withColumn("_sl_rk", F.rank().over(w))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.operators.joins import DEFAULT_HOT_SHARE, DEFAULT_MIN_HOT_ROWS, _in_keys, hot_keys
+from sluice.operators.joins import DEFAULT_MIN_HOT_ROWS, _in_keys, hot_keys
 
 BLOCKS = 16
 
@@ -24,14 +24,13 @@ def pairs_within_groups(
     df: DataFrame,
     group_cols: Sequence[str],
     item_col: str,
-    share: float = DEFAULT_HOT_SHARE,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
     blocks: int = BLOCKS,
 ) -> DataFrame:
     """(group..., item_a, item_b) for each unordered pair of distinct items of a group."""
     group_cols = list(group_cols)
     items = df.select(*group_cols, item_col).where(F.col(item_col).isNotNull()).distinct()
-    hot = hot_keys(items, group_cols, share, min_hot_rows)
+    hot = hot_keys(items, group_cols, min_hot_rows)
     left = [F.col(c) for c in group_cols] + [F.col(item_col).alias("item_a")]
     right = [F.col(c) for c in group_cols] + [F.col(item_col).alias("item_b")]
 

@@ -604,3 +604,99 @@ SELECT order_number,
        order_date, sales
 FROM fact_sales WHERE customer_key IS NULL OR product_key IS NULL
 """
+
+
+# Quality report: every check on the raw and on the clean layer.
+
+class QualityFailure(RuntimeError):
+    """A hard check found violations."""
+
+
+def report_checks(star: StarSchema, as_of=None) -> dict[tuple[str, str], DataFrame]:
+    """Violating rows per (layer, check).  Clean-layer checks use the clean columns of equal meaning."""
+    raw = star.raw
+    r = {t: raw.table(t) for t in silver_names()}
+    c = {
+        "crm_cust_info": star.customers, "crm_prd_info": star.products, "crm_sales_details": star.sales,
+        "erp_cust_az12": star.erp_customers, "erp_loc_a101": star.locations, "erp_px_cat_g1v2": star.categories,
+    }
+    current = product_rows(star.products.where(F.col("prd_end_dt").isNull()), star.categories)
+    cust_rows = customer_rows(star.customers, star.erp_customers, star.locations)
+    fanout = join_fanout(cust_rows, current)
+    genders = gender_agreement(cust_rows)
+    missing_keys = fact_keys(star.fact_sales)
+    orphan_c = orphan_customer(r["crm_sales_details"], star.customers, star.products)
+    orphan_e = orphan_erp_customer(r["erp_cust_az12"], r["erp_loc_a101"], star.customers)
+
+    checks = {
+        ("raw", "duplicate_keys"): duplicate_keys(r["crm_cust_info"], "cst_id", "crm_cust_info").unionByName(
+            duplicate_keys(r["crm_prd_info"], "prd_id", "crm_prd_info")),
+        ("raw", "duplicate_keys_over_two"): duplicate_keys_over(r["erp_cust_az12"], "cid", 2),
+        ("raw", "superseded_rows"): superseded_rows(r["crm_cust_info"]),
+        ("raw", "untrimmed"): untrimmed(r),
+        ("raw", "bad_measure"): bad_measure(r["crm_prd_info"]),
+        ("raw", "orphan_category"): orphan_category(r["crm_prd_info"], r["erp_px_cat_g1v2"]),
+        ("raw", "orphan_category_and_unsold"): orphan_category_and_unsold(r["crm_prd_info"], r["erp_px_cat_g1v2"], r["crm_sales_details"]),
+        ("raw", "orphan_customer"): orphan_c,
+        ("raw", "orphan_erp_customer"): orphan_e,
+        ("raw", "bad_int_date"): bad_int_date(r["crm_sales_details"]),
+        ("raw", "date_out_of_range"): date_out_of_range(r["crm_sales_details"], r["erp_cust_az12"], as_of),
+        ("raw", "date_order"): date_order(r["crm_sales_details"]),
+        ("raw", "interval_corrected"): interval_corrected(r["crm_prd_info"]),
+        ("raw", "sales_consistency"): sales_consistency(r["crm_sales_details"]),
+        ("raw", "join_fanout"): fanout,
+        ("raw", "gender_agreement"): genders,
+        ("raw", "fact_keys"): missing_keys,
+        ("clean", "duplicate_keys"): duplicate_keys(c["crm_cust_info"], "cst_id", "crm_cust_info").unionByName(
+            duplicate_keys(c["crm_prd_info"], "prd_id", "crm_prd_info")),
+        ("clean", "duplicate_keys_over_two"): duplicate_keys_over(c["erp_cust_az12"], "cid", 2),
+        ("clean", "superseded_rows"): superseded_rows(c["crm_cust_info"]),
+        ("clean", "untrimmed"): untrimmed(c),
+        ("clean", "bad_measure"): bad_measure(c["crm_prd_info"]),
+        ("clean", "orphan_category"): c["crm_prd_info"].join(
+            c["erp_px_cat_g1v2"].select(F.col("id").alias("_id")), F.col("cat_id") == F.col("_id"), "left_anti"),
+        ("clean", "orphan_category_and_unsold"): skew_join(
+            c["crm_prd_info"].join(c["erp_px_cat_g1v2"].select(F.col("id").alias("_id")), F.col("cat_id") == F.col("_id"), "left_anti"),
+            c["crm_sales_details"].select(F.col("sls_prd_key").alias("_sold")), ["prd_key"], ["_sold"], "left_anti"),
+        ("clean", "orphan_customer"): orphan_customer(c["crm_sales_details"], star.customers, star.products),
+        ("clean", "orphan_erp_customer"): skew_join(
+            c["erp_cust_az12"].select("cid").unionByName(c["erp_loc_a101"].select("cid")),
+            star.customers.select(F.col("cst_key").alias("_key")), ["cid"], ["_key"], "left_anti"),
+        ("clean", "date_out_of_range"): date_out_of_range(c["crm_sales_details"], c["erp_cust_az12"], as_of),
+        ("clean", "date_order"): date_order(c["crm_sales_details"]),
+        ("clean", "interval_corrected"): interval_corrected(c["crm_prd_info"]),
+        ("clean", "sales_consistency"): sales_consistency(c["crm_sales_details"]),
+        ("clean", "join_fanout"): fanout,
+        ("clean", "gender_agreement"): genders,
+        ("clean", "fact_keys"): missing_keys,
+    }
+    return checks
+
+
+HARD_CHECKS = (("clean", "duplicate_keys"),)
+
+
+def build_quality_report(star: StarSchema, as_of=None) -> DataFrame:
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("violations")).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("check_name"), "violations")
+        for (layer, name), df in report_checks(star, as_of).items()
+    ]
+    return _union(counts)
+
+
+def quality_report(spark: SparkSession, base_dir: str, target: str | None = None, as_of=None) -> DataFrame:
+    """Violations per check on the raw and the clean layer; written as a table, failing on hard checks.
+
+    The report is written first, so a failing run still leaves its report.
+    """
+    from sluice.session import new_run_dir
+
+    path = target or f"{new_run_dir(spark, 'quality_report')}/quality_report.parquet"
+    build_quality_report(StarSchema(spark, base_dir, as_of), as_of).write.mode("overwrite").parquet(path)
+    report = spark.read.parquet(path)
+    hard = report.where(F.struct("layer", "check_name").isin([F.struct(F.lit(a), F.lit(b)) for a, b in HARD_CHECKS]) & (F.col("violations") > 0))
+    failed = [f"{r.layer}.{r.check_name}={r.violations}" for r in hard.collect()]
+    if failed:
+        raise QualityFailure("hard checks failed: " + ", ".join(failed))
+    return report

@@ -91,20 +91,25 @@ def clean_products(crm_prd_info: DataFrame, **bucket_opts) -> DataFrame:
     )
 
 
-def clean_sales(crm_sales_details: DataFrame) -> DataFrame:
-    """Validate integer dates and repair amount and price; both repairs read the raw values."""
+def clean_sales_columns() -> list[F.Column]:
+    """Clean sales columns as expressions over the raw columns (dates validated, amount and price repaired)."""
     s, q, p = "sls_sales", "sls_quantity", "sls_price"
-    return crm_sales_details.select(
-        "sls_ord_num",
-        "sls_prd_key",
-        "sls_cust_id",
+    return [
+        F.col("sls_ord_num"),
+        F.col("sls_prd_key"),
+        F.col("sls_cust_id"),
         clean.int_to_date("sls_order_dt").alias("sls_order_dt"),
         clean.int_to_date("sls_ship_dt").alias("sls_ship_dt"),
         clean.int_to_date("sls_due_dt").alias("sls_due_dt"),
         clean.repaired_sales(s, q, p).alias("sls_sales"),
         F.col(q),
         clean.repaired_price(s, q, p).alias("sls_price"),
-    )
+    ]
+
+
+def clean_sales(crm_sales_details: DataFrame) -> DataFrame:
+    """Validate integer dates and repair amount and price; both repairs read the raw values."""
+    return crm_sales_details.select(*clean_sales_columns())
 
 
 def clean_erp_customers(erp_cust_az12: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:

@@ -33,3 +33,24 @@ CASES = [
 def test_check_matches_reference_sql(spark, sf001, odd, job, sql):
     for folder in (sf001, odd):
         assert_same_rows(job(spark, folder), sql, folder)
+
+
+def test_quality_report_counts_equal_check_rows(spark, sf0001):
+    from sluice.operators.gold import StarSchema
+
+    report = {(r.layer, r.check_name): r.violations for r in q.quality_report(spark, sf0001).collect()}
+    assert report[("clean", "duplicate_keys")] == 0
+    assert report[("clean", "superseded_rows")] == 0
+    assert ("clean", "bad_int_date") not in report and ("raw", "bad_int_date") in report
+    assert report[("raw", "duplicate_keys")] == q.dq_duplicate_keys(spark, sf0001).count()
+    assert report[("raw", "fact_keys")] == q.dq_fact_keys(spark, sf0001).count()
+    assert len(report) == 33
+    assert StarSchema(spark, sf0001).customers.count() > 0
+
+
+def test_quality_report_fails_on_clean_duplicates(spark, sf0001, monkeypatch):
+    import pytest
+
+    monkeypatch.setattr(q, "HARD_CHECKS", (("raw", "duplicate_keys"),))
+    with pytest.raises(q.QualityFailure):
+        q.quality_report(spark, sf0001)
