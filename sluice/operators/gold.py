@@ -112,13 +112,18 @@ def build_dim_product_history(products: DataFrame, categories: DataFrame) -> Dat
 FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "shipping_date", "due_date", "sales", "quantity", "price"]
 
 
-def build_fact_sales(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Clean sales lines with business keys replaced by surrogate keys; every dimension match gives a row."""
-    dc = dim_customer.select("customer_key", F.col("customer_id").alias("_dc_id"))
-    dp = dim_product.select("product_key", F.col("product_number").alias("_dp_number"))
-    fact = skew_join(sales, dc, ["sls_cust_id"], ["_dc_id"], "left")
-    fact = skew_join(fact, dp, ["sls_prd_key"], ["_dp_number"], "left")
-    return fact.select(
+def build_fact_wide(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Fact rows with every attribute of the dimension rows they matched (nulls where none matched).
+
+    A fact row's surrogate key points at exactly the dimension row that
+    produced it, so joining this frame's attributes is the same as joining
+    the fact back to the dimension on its key, without a second join.
+    """
+    dc = dim_customer.withColumnRenamed("customer_id", "_dc_id")
+    dp = dim_product.withColumnRenamed("product_number", "_dp_number")
+    wide = skew_join(sales, dc, ["sls_cust_id"], ["_dc_id"], "left")
+    wide = skew_join(wide, dp, ["sls_prd_key"], ["_dp_number"], "left")
+    return wide.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
         "customer_key",
@@ -128,9 +133,19 @@ def build_fact_sales(sales: DataFrame, dim_customer: DataFrame, dim_product: Dat
         F.col("sls_sales").alias("sales"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        F.col("_dc_id").alias("customer_id"),
+        *[c for c in CUSTOMER_KEY_ORDER[1:]],
+        "product_id",
+        F.col("_dp_number").alias("product_number"),
+        *[c for c in DIM_PRODUCT_COLUMNS[3:]],
     )
 
 
+def build_fact_sales(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Clean sales lines with business keys replaced by surrogate keys; every dimension match gives a row."""
+    return build_fact_wide(sales, dim_customer, dim_product).select(*FACT_COLUMNS)
+
+
 def _materialised(df: DataFrame) -> DataFrame:
     """Compute a gold table once and cut its lineage (written as Parquet in the shared work folder).
 
@@ -190,9 +205,23 @@ class StarSchema:
     def dim_product(self) -> DataFrame:
         return self._get("dim_product", lambda: _materialised(build_dim_product(self.products, self.categories)))
 
+    @property
+    def fact_wide(self) -> DataFrame:
+        return self._get("fact_wide", lambda: build_fact_wide(self.sales, self.dim_customer, self.dim_product))
+
     @property
     def fact_sales(self) -> DataFrame:
-        return self._get("fact_sales", lambda: _materialised(build_fact_sales(self.sales, self.dim_customer, self.dim_product)))
+        return self.fact_wide.select(*FACT_COLUMNS)
+
+    @property
+    def fact_with_customer(self) -> DataFrame:
+        """The fact inner-joined to the customer dimension on customer_key."""
+        return self.fact_wide.where(F.col("customer_key").isNotNull())
+
+    @property
+    def fact_with_product(self) -> DataFrame:
+        """The fact inner-joined to the product dimension on product_key."""
+        return self.fact_wide.where(F.col("product_key").isNotNull())
 
 
 def dim_customer(spark: SparkSession, base_dir: str) -> DataFrame:

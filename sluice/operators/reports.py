@@ -244,24 +244,29 @@ def build_product_pairs(sales: DataFrame, min_orders: int = 20, **pair_opts) ->
 
 # Reports on the star schema
 
-def _with_customer(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def join_customer(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Published fact inner-joined to the customer dimension on customer_key."""
     dc = dim_customer.withColumnRenamed("customer_key", "_dc_key")
     return skew_join(fact, dc, ["customer_key"], ["_dc_key"], "inner")
 
 
-def _with_product(fact: DataFrame, dim_product: DataFrame, how: str) -> DataFrame:
+def join_product(fact: DataFrame, dim_product: DataFrame, how: str = "inner") -> DataFrame:
+    """Published fact joined to the product dimension on product_key."""
     dp = dim_product.withColumnRenamed("product_key", "_dp_key")
     return skew_join(fact, dp, ["product_key"], ["_dp_key"], how)
 
 
-def build_customer_behavior(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    return _with_customer(fact, dim_customer).groupBy("country", "gender").agg(
+# The builders below take the fact already joined to a dimension: ``join_customer`` /
+# ``join_product`` over published tables, or ``StarSchema.fact_wide`` (which carries both).
+
+def build_customer_behavior(with_customer: DataFrame) -> DataFrame:
+    return with_customer.groupBy("country", "gender").agg(
         F.countDistinct("customer_id").alias("customers"), F.countDistinct("order_number").alias("orders"),
         _bigsum("quantity").alias("quantity"), _bigsum("sales").alias("revenue"))
 
 
-def build_product_performance(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    return _with_product(fact, dim_product, "inner").groupBy("category", "subcategory").agg(
+def build_product_performance(with_product: DataFrame) -> DataFrame:
+    return with_product.groupBy("category", "subcategory").agg(
         F.countDistinct("product_number").alias("products"), F.countDistinct("order_number").alias("orders"),
         _bigsum("quantity").alias("quantity"), _bigsum("sales").alias("revenue"))
 
@@ -283,9 +288,9 @@ def build_sales_running_total(trends: DataFrame) -> DataFrame:
         prev.alias("previous_revenue"), (F.col("revenue") - prev).alias("change"))
 
 
-def build_sales_by_country_month(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    dated = fact.where(F.col("order_date").isNotNull())
-    return _with_customer(dated, dim_customer).groupBy(
+def build_sales_by_country_month(with_customer: DataFrame) -> DataFrame:
+    dated = with_customer.where(F.col("order_date").isNotNull())
+    return dated.groupBy(
         "country", _year("order_date").alias("order_year"), _month("order_date").alias("order_month")).agg(
         _bigsum("sales").alias("revenue"), F.countDistinct("customer_id").alias("customers"))
 
@@ -300,32 +305,33 @@ def age_at(birthdate: str, as_of: F.Column) -> F.Column:
     return F.year(as_of) - F.year(b) - F.when(before_birthday, 1).otherwise(0)
 
 
-def build_customer_age_bands(fact: DataFrame, dim_customer: DataFrame, as_of=None) -> DataFrame:
+def build_customer_age_bands(with_customer: DataFrame, as_of=None) -> DataFrame:
     age = age_at("birthdate", clean.as_of_lit(as_of))
     band = F.when(F.col("birthdate").isNull(), "unknown")
     for lo, hi, name in AGE_BANDS:
         cond = (age <= hi) if lo is None else (age >= lo) if hi is None else (age >= lo) & (age <= hi)
         band = band.when(cond, name)
-    return _with_customer(fact, dim_customer).groupBy(band.alias("age_band")).agg(
+    return with_customer.groupBy(band.alias("age_band")).agg(
         F.countDistinct("customer_id").alias("customers"), F.countDistinct("order_number").alias("orders"),
         _bigsum("sales").alias("revenue"))
 
 
-def _yearly_category_revenue(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    dated = fact.where(F.col("order_date").isNotNull())
-    return _with_product(dated, dim_product, "left").groupBy(_year("order_date").alias("order_year"), "category").agg(
+def _yearly_category_revenue(fact_product: DataFrame) -> DataFrame:
+    dated = fact_product.where(F.col("order_date").isNotNull())
+    return dated.groupBy(_year("order_date").alias("order_year"), "category").agg(
         _bigsum("sales").alias("revenue"))
 
 
-def build_category_share_by_year(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    yearly = _yearly_category_revenue(fact, dim_product)
+def build_category_share_by_year(fact_product: DataFrame) -> DataFrame:
+    """``fact_product``: the fact left-joined to the product dimension."""
+    yearly = _yearly_category_revenue(fact_product)
     total = F.sum("revenue").over(Window.partitionBy("order_year"))
     return yearly.select("order_year", "category", "revenue",
                          F.when(total != 0, F.col("revenue") / total).alias("share"))
 
 
-def build_category_yoy_growth(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    yearly = _yearly_category_revenue(fact, dim_product)
+def build_category_yoy_growth(fact_product: DataFrame) -> DataFrame:
+    yearly = _yearly_category_revenue(fact_product)
     prev = yearly.select(F.col("category").alias("_c"), (F.col("order_year") + 1).alias("_y"), F.col("revenue").alias("prev_revenue"))
     joined = yearly.join(prev, F.col("category").eqNullSafe(F.col("_c")) & (F.col("order_year") == F.col("_y")), "left")
     growth = F.when(F.col("prev_revenue").isNotNull() & (F.col("prev_revenue") != 0),
@@ -333,9 +339,9 @@ def build_category_yoy_growth(fact: DataFrame, dim_product: DataFrame) -> DataFr
     return joined.select("category", "order_year", "revenue", "prev_revenue", growth.alias("growth"))
 
 
-def build_revenue_rollup(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+def build_revenue_rollup(fact_product: DataFrame) -> DataFrame:
     """Detail, per-category, per-year and grand-total revenue in one grouping-sets pass."""
-    joined = _with_product(fact, dim_product, "left").withColumn("order_year", _year("order_date"))
+    joined = fact_product.withColumn("order_year", _year("order_date"))
     agg = joined.rollup("order_year", "category", "subcategory").agg(
         F.grouping_id().alias("_gid"), _bigsum("sales").alias("revenue"), _bigsum("quantity").alias("quantity"),
         F.count(F.lit(1)).alias("lines"))
@@ -343,9 +349,9 @@ def build_revenue_rollup(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     return agg.select(level.alias("level"), "category", "subcategory", "order_year", "revenue", "quantity", "lines")
 
 
-def build_top_products_by_category(fact: DataFrame, dim_product: DataFrame, top: int = 5) -> DataFrame:
-    revenue = fact.where(F.col("product_key").isNotNull()).groupBy(F.col("product_key").alias("_k")).agg(_bigsum("sales").alias("revenue"))
-    per = dim_product.join(revenue, dim_product["product_key"] == revenue["_k"])
+def build_top_products_by_category(with_product: DataFrame, top: int = 5) -> DataFrame:
+    per = with_product.groupBy("category", "product_key", "product_id", "product_number", "product_name").agg(
+        _bigsum("sales").alias("revenue"))
     w = Window.partitionBy("category").orderBy(F.col("revenue").desc_nulls_last(), F.col("product_id").asc())
     # A rank filter: Catalyst keeps the top rows per category map-side before the shuffle.
     return per.withColumn("rank_in_category", F.row_number().over(w)).where(F.col("rank_in_category") <= top).select(
@@ -408,14 +414,12 @@ def product_pairs(spark: SparkSession, base_dir: str, min_orders: int = 20) -> D
 
 def customer_behavior(spark: SparkSession, base_dir: str) -> DataFrame:
     """Buying customers, orders, quantity and revenue by country and gender."""
-    star = StarSchema(spark, base_dir)
-    return build_customer_behavior(star.fact_sales, star.dim_customer)
+    return build_customer_behavior(StarSchema(spark, base_dir).fact_with_customer)
 
 
 def product_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products sold, orders, quantity and revenue by category and subcategory."""
-    star = StarSchema(spark, base_dir)
-    return build_product_performance(star.fact_sales, star.dim_product)
+    return build_product_performance(StarSchema(spark, base_dir).fact_with_product)
 
 
 def sales_trends(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -430,38 +434,32 @@ def sales_running_total(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sales_by_country_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue and buying customers per country and order month."""
-    star = StarSchema(spark, base_dir)
-    return build_sales_by_country_month(star.fact_sales, star.dim_customer)
+    return build_sales_by_country_month(StarSchema(spark, base_dir).fact_with_customer)
 
 
 def customer_age_bands(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Revenue, customers and orders by age band."""
-    star = StarSchema(spark, base_dir)
-    return build_customer_age_bands(star.fact_sales, star.dim_customer, as_of)
+    return build_customer_age_bands(StarSchema(spark, base_dir).fact_with_customer, as_of)
 
 
 def category_share_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each category's share of yearly revenue."""
-    star = StarSchema(spark, base_dir)
-    return build_category_share_by_year(star.fact_sales, star.dim_product)
+    return build_category_share_by_year(StarSchema(spark, base_dir).fact_wide)
 
 
 def category_yoy_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly category revenue with the previous year and growth."""
-    star = StarSchema(spark, base_dir)
-    return build_category_yoy_growth(star.fact_sales, star.dim_product)
+    return build_category_yoy_growth(StarSchema(spark, base_dir).fact_wide)
 
 
 def revenue_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue by category, subcategory and year with subtotals and grand total."""
-    star = StarSchema(spark, base_dir)
-    return build_revenue_rollup(star.fact_sales, star.dim_product)
+    return build_revenue_rollup(StarSchema(spark, base_dir).fact_wide)
 
 
 def top_products_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five best-selling current products per category."""
-    star = StarSchema(spark, base_dir)
-    return build_top_products_by_category(star.fact_sales, star.dim_product)
+    return build_top_products_by_category(StarSchema(spark, base_dir).fact_with_product)
 
 
 # Reference SQL (DuckDB).

@@ -45,7 +45,20 @@ RAW_SCHEMAS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread_small(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread a table whose scan has fewer splits than the session has cores.
+
+    A small table stored as one or two files scans in one or two tasks, and
+    every narrow step after it runs there too.  Large tables scan in many
+    splits already and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 class RawTables:

@@ -31,3 +31,19 @@ CASES = [
 def test_report_matches_reference_sql(spark, sf001, odd, job, sql):
     for folder in (sf001, odd):
         assert assert_same_rows(job(spark, folder), sql, folder) > 0
+
+
+def test_reports_on_published_tables_equal_the_wide_fact(spark, odd):
+    from collections import Counter
+
+    from sluice.operators.gold import StarSchema
+
+    star = StarSchema(spark, odd)
+    fact, dc, dp = star.fact_sales, star.dim_customer, star.dim_product
+
+    def rows(df):
+        return Counter(tuple(x) for x in df.collect())
+
+    assert rows(r.build_customer_behavior(r.join_customer(fact, dc))) == rows(r.customer_behavior(spark, odd))
+    assert rows(r.build_revenue_rollup(r.join_product(fact, dp, "left"))) == rows(r.revenue_rollup(spark, odd))
+    assert rows(r.build_top_products_by_category(r.join_product(fact, dp))) == rows(r.top_products_by_category(spark, odd))
