@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.clean import NA
 from sluice.operators import silver
-from sluice.operators.joins import skew_join
+from sluice.operators.joins import hot_keys_of, skew_join
 from sluice.operators.ordering import dense_key
 from sluice.session import new_run_dir
 from sluice.sources.tables import RawTables
@@ -36,9 +36,11 @@ def customer_rows(customers: DataFrame, erp_customers: DataFrame, locations: Dat
     """
     b = erp_customers.select(F.col("cid").alias("_b_cid"), F.col("bdate").alias("_b_bdate"), F.col("gen").alias("_b_gen"))
     loc = locations.select(F.col("cid").alias("_l_cid"), F.col("cntry").alias("_l_cntry"))
-    # Clean customers hold one row per id; only the ERP sides can hold a hot number.
-    joined = skew_join(customers, b, ["cst_key"], ["_b_cid"], "left", probe="right")
-    joined = skew_join(joined, loc, ["cst_key"], ["_l_cid"], "left", probe="right")
+    # Clean customers hold one row per id; only the ERP sides can hold a hot number,
+    # and both are probed in one pass.
+    hot = hot_keys_of([b, loc], [["_b_cid"], ["_l_cid"]])
+    joined = skew_join(customers, b, ["cst_key"], ["_b_cid"], "left", hot=hot)
+    joined = skew_join(joined, loc, ["cst_key"], ["_l_cid"], "left", hot=hot)
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -60,7 +62,7 @@ def merged_gender(crm: str, erp_key: str, erp: str) -> F.Column:
 
 
 def build_dim_customer(customers: DataFrame, erp_customers: DataFrame, locations: DataFrame, **key_opts) -> DataFrame:
-    rows = customer_rows(customers, erp_customers, locations).drop("_crm_gender", "_erp_gender")
+    rows = _materialised(customer_rows(customers, erp_customers, locations).drop("_crm_gender", "_erp_gender"))
     keyed = dense_key(rows, CUSTOMER_KEY_ORDER, "customer_key", **key_opts)
     return keyed.select("customer_key", *CUSTOMER_KEY_ORDER)
 
@@ -95,7 +97,7 @@ DIM_PRODUCT_COLUMNS = [
 
 def build_dim_product(products: DataFrame, categories: DataFrame, **key_opts) -> DataFrame:
     """Current versions only (no derived end date), with a surrogate key by start date and number."""
-    current = product_rows(products.where(F.col("prd_end_dt").isNull()), categories).drop("end_date")
+    current = _materialised(product_rows(products.where(F.col("prd_end_dt").isNull()), categories).drop("end_date"))
     keyed = dense_key(current, PRODUCT_KEY_ORDER, "product_key", **key_opts)
     return keyed.select(*DIM_PRODUCT_COLUMNS)
 
@@ -147,11 +149,11 @@ def build_fact_sales(sales: DataFrame, dim_customer: DataFrame, dim_product: Dat
 
 
 def _materialised(df: DataFrame) -> DataFrame:
-    """Compute a gold table once and cut its lineage (written as Parquet in the shared work folder).
+    """Compute a frame once and cut its lineage (written as Parquet in the shared work folder).
 
-    The fact join and the reports read the gold tables several times (hot-key
-    probe, join, lookups); without this each read would recompute them, and a
-    dimension would be renumbered.
+    Used where a frame is read several times: rows before numbering (bucket
+    sample, numbering, offsets) and dimensions before the fact join (hot-key
+    probe, join).  Without it each read would recompute the joins.
     """
     spark = df.sparkSession
     path = f"{new_run_dir(spark, 'gold')}/table.parquet"

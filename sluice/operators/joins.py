@@ -43,10 +43,10 @@ def hot_keys(
     are returned, so the answer is bounded; any other key keeps the ordinary
     join, which stays exact.
     """
-    return _hot_keys_of([df], [list(key_cols)], min_hot_rows, seed)
+    return hot_keys_of([df], [list(key_cols)], min_hot_rows, seed)
 
 
-def _hot_keys_of(frames: list[DataFrame], keys: list[list[str]], min_hot_rows: int, seed: int = 11) -> list[tuple]:
+def hot_keys_of(frames: list[DataFrame], keys: list[list[str]], min_hot_rows: int = DEFAULT_MIN_HOT_ROWS, seed: int = 11) -> list[tuple]:
     """Hot keys of several frames (same key arity) in one sampled job."""
     fraction = min(1.0, SAMPLED_PER_HOT_KEY / max(min_hot_rows, 1))
     threshold = max(1.0, 0.8 * fraction * min_hot_rows)
@@ -100,6 +100,7 @@ def skew_join(
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     probe: str = "both",
+    hot: list[tuple] | None = None,
 ) -> DataFrame:
     """``left.join(right, left_on == right_on, how)`` for how in left, inner, left_semi, left_anti.
 
@@ -107,7 +108,8 @@ def skew_join(
     whose keys may be hot ("left", "right" or "both"); a side known to hold
     one row per key need not be sampled.  For semi and anti joins the right
     side is reduced to its distinct keys first (map-side), so only the left
-    side can be hot.
+    side can be hot.  ``hot`` passes keys found beforehand (see
+    ``hot_keys_of``), which skips the probe.
     """
     left_on, right_on = list(left_on), list(right_on)
     if how in ("left_semi", "left_anti"):
@@ -117,17 +119,21 @@ def skew_join(
     keyed_right = right.where(~_any_null(right_on))
 
     frames, keys = [], []
+    if hot is not None:
+        probe = "none"
     if probe in ("left", "both"):
         frames.append(keyed_left)
         keys.append(left_on)
     if how in ("left", "inner") and probe in ("right", "both"):
         frames.append(keyed_right)
         keys.append(right_on)
-    if frames and frames[0] is keyed_right:
+    if hot is not None:
+        hot = set(hot)
+    elif frames and frames[0] is keyed_right:
         # Probe columns take the left key types, so cast the right keys' frame alone.
-        hot = set(_hot_keys_of([keyed_right], [right_on], min_hot_rows))
+        hot = set(hot_keys_of([keyed_right], [right_on], min_hot_rows))
     else:
-        hot = set(_hot_keys_of(frames, keys, min_hot_rows)) if frames else set()
+        hot = set(hot_keys_of(frames, keys, min_hot_rows)) if frames else set()
     hot_list = sorted(hot, key=lambda k: tuple(str(v) for v in k))
 
     def plain(lp: DataFrame, rp: DataFrame) -> DataFrame:
