@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.clean import NA
 from sluice.operators import silver
-from sluice.operators.joins import hot_keys_of, skew_join
+from sluice.operators.joins import hot_keys_of, hot_keys_per_set, skew_join
 from sluice.operators.ordering import dense_key
 from sluice.session import new_run_dir
 from sluice.sources.tables import RawTables
@@ -123,8 +123,13 @@ def build_fact_wide(sales: DataFrame, dim_customer: DataFrame, dim_product: Data
     """
     dc = dim_customer.withColumnRenamed("customer_id", "_dc_id")
     dp = dim_product.withColumnRenamed("product_number", "_dp_number")
-    wide = skew_join(sales, dc, ["sls_cust_id"], ["_dc_id"], "left")
-    wide = skew_join(wide, dp, ["sls_prd_key"], ["_dp_number"], "left")
+    # One sampled pass finds the hot keys of both joins: the sales lines are read
+    # once for both keys, and the second join's input is never computed just to probe it.
+    sales_cust, sales_prd, dim_cust, dim_prd = hot_keys_per_set(
+        [(sales, [["sls_cust_id"], ["sls_prd_key"]]), (dc, [["_dc_id"]]), (dp, [["_dp_number"]])]
+    )
+    wide = skew_join(sales, dc, ["sls_cust_id"], ["_dc_id"], "left", hot=sales_cust + dim_cust)
+    wide = skew_join(wide, dp, ["sls_prd_key"], ["_dp_number"], "left", hot=sales_prd + dim_prd)
     return wide.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

@@ -72,6 +72,57 @@ def hot_keys_of(frames: list[DataFrame], keys: list[list[str]], min_hot_rows: in
     return list(dict.fromkeys(tuple(r[n] for n in names) for r in rows))
 
 
+def hot_keys_per_set(
+    probes: Sequence[tuple[DataFrame, Sequence[Sequence[str]]]],
+    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
+    seed: int = 11,
+) -> list[list[tuple]]:
+    """Hot keys of several key sets, possibly several per frame, in one sampled job.
+
+    ``probes`` pairs each frame with its key sets, for example the customer id
+    and the product number of a sales table.  Each frame is sampled once and
+    its rows are exploded into one row per key set, so a frame with two joins
+    ahead is read once, not once per join.  Each key set keeps its own column
+    types.  The result holds one list per key set, in the order given.
+    """
+    fraction = min(1.0, SAMPLED_PER_HOT_KEY / max(min_hot_rows, 1))
+    threshold = max(1.0, 0.8 * fraction * min_hot_rows)
+    slots = [(df, list(cols)) for df, key_sets in probes for cols in key_sets]
+    fields = [
+        (f"_s{s}_{j}", df.schema[c].dataType) for s, (df, cols) in enumerate(slots) for j, c in enumerate(cols)
+    ]
+    parts, s = [], 0
+    for df, key_sets in probes:
+        structs = []
+        for cols in key_sets:
+            not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+            values = {f"_s{s}_{j}": F.col(c) for j, c in enumerate(cols)}
+            structs.append(F.struct(
+                F.when(not_null, F.lit(s)).alias("_slot"),
+                *[values.get(name, F.lit(None)).cast(dtype).alias(name) for name, dtype in fields],
+            ))
+            s += 1
+        sampled = df.sample(False, fraction, seed) if fraction < 1.0 else df
+        parts.append(sampled.select(F.explode(F.array(*structs)).alias("_p")).select("_p.*"))
+    rows = (
+        reduce(lambda a, b: a.unionByName(b), parts)
+        .where(F.col("_slot").isNotNull())
+        .groupBy("_slot", *[name for name, _ in fields])
+        .count()
+        .where(F.col("count") >= threshold)
+        .orderBy(F.col("count").desc())
+        .limit(MAX_HOT_KEYS * len(slots))
+        .collect()
+    )
+    found: list[list[tuple]] = [[] for _ in slots]
+    for r in rows:
+        slot = r["_slot"]
+        key = tuple(r[f"_s{slot}_{j}"] for j in range(len(slots[slot][1])))
+        if key not in found[slot] and len(found[slot]) < MAX_HOT_KEYS:
+            found[slot].append(key)
+    return found
+
+
 def _in_keys(cols: Sequence[str], keys: list[tuple]) -> Column:
     if len(cols) == 1:
         return F.col(cols[0]).isin([k[0] for k in keys])

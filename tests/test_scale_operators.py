@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sluice.operators.joins import skew_join
+from sluice.operators.joins import hot_keys_per_set, skew_join
 from sluice.operators.ordering import dense_key, global_rank, next_in_group
 from sluice.operators.pairs import pairs_within_groups
 from sluice.operators.rows import repeat_rows
@@ -84,3 +84,15 @@ def test_repeat_rows_emits_exact_copies(spark):
     df = spark.createDataFrame([("a", 3), ("b", 0), ("c", 5000), ("d", -1)], "x string, n long")
     out = Counter(r.x for r in repeat_rows(df, "n").collect())
     assert out == Counter({"a": 3, "c": 5000})
+
+
+def test_hot_keys_per_set_finds_each_key_set_in_one_pass(spark):
+    # Keys 1 and 2 of k hold 400 and 200 rows; the null rows of every column are left out.
+    left = _frame(spark)
+    right = spark.createDataFrame([(7, "r")] * 120 + [(None, "r"), (8, "q")], "rk int, tag string")
+    k_hot, s_hot, pair_hot, rk_hot = hot_keys_per_set([(left, [["k"], ["s"], ["k", "v"]]), (right, [["rk"]])], min_hot_rows=100)
+    counts = {cols: Counter(tuple(r) for r in left.select(*cols).collect()) for cols in [("k",), ("s",), ("k", "v")]}
+    for cols, got in [(("k",), k_hot), (("s",), s_hot), (("k", "v"), pair_hot)]:
+        want = {key for key, n in counts[cols].items() if n >= 100 and None not in key}
+        assert set(got) == want, cols
+    assert k_hot == [(1,), (2,)] and rk_hot == [(7,)]
