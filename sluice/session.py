@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-log = logging.getLogger(__name__)
+CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _LOCAL_CONF = {
     "spark.ui.enabled": "false",
@@ -20,33 +18,41 @@ _LOCAL_CONF = {
 }
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "sluice") -> SparkSession:
-    """A local session configured like the cluster profile (UTC, AQE on, no UI)."""
+def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "sluice", work_dir: str | None = None) -> SparkSession:
+    """A session on this machine, configured like the cluster profile (UTC, AQE on, no UI).
+
+    ``work_dir`` becomes the shared work folder.  Without it a fresh temporary folder is taken, which
+    is right only here, where the driver and the tasks are one process.
+    """
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
     for key, value in _LOCAL_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    session = SparkSession.getActiveSession()
+    if work_dir or not (session and _configured(session)):
+        builder = builder.config(CHECKPOINT_DIR, work_dir or tempfile.mkdtemp(prefix="sluice-work-"))
     return builder.getOrCreate()
 
 
+def _configured(spark: SparkSession) -> str | None:
+    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR, None)
+    if not root:
+        registered = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = registered.get() if registered.isDefined() else None
+    return root
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream progress and written tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``.  Only
-    when that setting is absent (local runs and tests) a fresh folder is made
-    and registered as the session's checkpoint folder.
+    It is the folder named by ``spark.checkpoint.dir``, or the one given to
+    ``SparkContext.setCheckpointDir``.  Without either, jobs that write intermediate data stop here:
+    a folder of this machine would be out of reach for executors elsewhere.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    root = _configured(spark)
     if not root:
-        root = tempfile.mkdtemp(prefix="sluice-work-")
-        log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        raise ValueError(
+            f"set {CHECKPOINT_DIR} (or call spark.sparkContext.setCheckpointDir) to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 
@@ -57,8 +63,3 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def env_int(name: str, default: int) -> int:
-    value = os.environ.get(name)
-    return int(value) if value else default
