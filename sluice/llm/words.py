@@ -82,10 +82,19 @@ def word_hashes(block: TextBlock, separators: np.ndarray = SPACE) -> tuple[np.nd
     before = cuts[cuts > 0] - 1
     ends[before] = inside[before]
     ends = np.flatnonzero(ends) + 1
-    power, inverse = _power_tables(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * power[:n], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts]), np.searchsorted(starts, offsets)
+    return run_hashes(prefix_sums(_LOWER[data]), starts, ends), np.searchsorted(starts, offsets)
+
+
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which ``run_hashes`` hashes any run of ``data`` in constant time."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_tables(len(data) + 1)[0][: len(data)], out=sums[1:])
+    return sums
+
+
+def run_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to each end, the same wherever the bytes stand."""
+    return mix((sums[ends] - sums[starts]) * _power_tables(len(sums))[1][starts])
 
 
 def shingle_hashes(words: np.ndarray, k: int = SHINGLE_WORDS) -> np.ndarray:
