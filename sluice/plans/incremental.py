@@ -11,7 +11,7 @@ from sluice.functions import clean
 from sluice.operators import silver
 from sluice.operators.silver import CUSTOMER_COLUMNS, customer_rank_key
 from sluice.session import new_run_dir
-from sluice.sources.tables import RawTables
+from sluice.sources.tables import RawTables, path_exists
 
 DEFAULT_CUTOFF = dt.date(2024, 1, 1)
 
@@ -81,11 +81,8 @@ def apply_month_batch(spark: SparkSession, table: str, raw_batch: DataFrame, in_
     """
     cleaned = _with_parts(raw_batch.select(*silver.clean_sales_columns(), F.col("sls_order_dt").alias("_raw_order_dt")))
     touched = cleaned.select(*PART_COLS).distinct()
-    try:
+    if path_exists(spark, table):
         existing = spark.read.parquet(table)
-    except Exception:
-        existing = None
-    if existing is not None:
         kept = existing.join(F.broadcast(touched), [existing[c].eqNullSafe(touched[c]) for c in PART_COLS], "left_semi").where(
             ~in_batch(F.col("_raw_order_dt")))
         new_parts = kept.select(*cleaned.columns).unionByName(cleaned)

@@ -48,6 +48,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread_small(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on whatever store ``path`` names; other errors are raised."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def spread_small(df: DataFrame) -> DataFrame:
     """Spread a table whose scan has fewer splits than the session has cores.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sluice.operators import silver
 from sluice.session import new_run_dir
 from sluice.sources import export_lines
-from sluice.sources.tables import CRM_SALES, ERP_LOCATIONS, RAW_COLUMNS, RAW_SCHEMAS
+from sluice.sources.tables import CRM_SALES, ERP_LOCATIONS, RAW_COLUMNS, RAW_SCHEMAS, path_exists
 
 LINES_SCHEMA = "file STRING, line_no BIGINT, line STRING"
 
@@ -137,11 +137,10 @@ def run_erp_stream_upsert(spark: SparkSession, source_dir: str, folders: StreamF
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         latest = batch.groupBy("cid").agg(F.max("cntry").alias("cntry"))
-        try:
+        previous_id = None
+        if path_exists(spark, folders.output):
             table = spark.read.parquet(folders.output)
             previous_id = table.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        except Exception:
-            previous_id = None
         if previous_id is None:
             merged = latest
         else:

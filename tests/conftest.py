@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -16,8 +15,6 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=8, app="sluice-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="sluice-test-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from sluice.operators.components import component_roots
 from sluice.operators import approx, identity, itemsets
 from sluice.operators.gold import StarSchema
 from sluice.operators.reports import build_order_summary
@@ -65,7 +66,7 @@ def test_identity_links_match_reference_sql(spark, sf001, odd):
 def test_components_on_a_chain(spark):
     nodes = spark.createDataFrame([(f"n{i:02d}",) for i in range(20)], "node string")
     edges = spark.createDataFrame([(f"n{i:02d}", f"n{i + 1:02d}") for i in range(19) if i != 9], "src string, dst string")
-    got = {r.node: r.group_id for r in identity.connected_components(nodes, edges).collect()}
+    got = {r.node: r.root for r in component_roots(edges).collect()}
     assert all(got[f"n{i:02d}"] == ("n00" if i < 10 else "n10") for i in range(20))
 
 
