@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.words import mix, shingle_sets
 from sluice.operators.components import component_roots
-from sluice.session import new_run_dir
+from sluice.session import new_run_dir, shuffle_partitions
 
 BANDS, BAND_ROWS = 32, 5
 MANTISSA_BITS = 10
@@ -19,6 +19,8 @@ MANTISSA_BITS = 10
 MARGIN = 0.14
 _FACTORS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 _CHUNK = 2048
+#: Sets compared with one another in one go; larger groups are split into blocks of this size.
+BLOCK_SETS = 512
 
 
 def hyperminhash(shingles: np.ndarray) -> np.ndarray:
@@ -89,14 +91,39 @@ def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "registers_a", "registers_b", "size_a", "size_b").mapInArrow(run, "a long, b long")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, path: str, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach ``percent``, written below ``path``."""
-    spark = pairs.sparkSession
-    pairs.write.parquet(f"{path}/likely")
-    pairs = spark.read.parquet(f"{path}/likely")
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    _with_sets(docs.join(needed, "doc_id", "left_semi")).dropDuplicates(["doc_id"]).write.parquet(f"{path}/sets")
-    sets = spark.read.parquet(f"{path}/sets")
+def _likely_across(open_members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of one band value but different components whose registers allow ``percent``.
+
+    ``open_members`` has (band, blocks, doc_id, root, registers, n_shingles).  Registers are compared
+    inside the tasks, block by block, so only likely pairs become rows, and a large group is spread
+    over as many cells as it has pairs of blocks.
+    """
+    i = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    spread = open_members.withColumn("i", i).withColumn("j", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    parts = shuffle_partitions(open_members.sparkSession) * 4
+    cells = spread.select(F.xxhash64("band", F.least("i", "j"), F.greatest("i", "j")).alias("cell"), "doc_id", "root", "registers", "n_shingles")
+    cells = cells.withColumn("part", F.pmod(F.xxhash64("cell"), F.lit(parts)))
+
+    def compare(table: pa.Table) -> pa.Table:
+        cell, doc, root, size = (table[c].to_numpy() for c in ("cell", "doc_id", "root", "n_shingles"))
+        registers = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(len(cell), -1)
+        order = np.argsort(cell, kind="stable")
+        ones, others = [doc[:0]], [doc[:0]]
+        for group in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
+            for n, x in enumerate(group[:-1]):
+                y = group[n + 1 :]
+                y = y[root[y] != root[x]]
+                near = y[estimated_jaccard(registers[y], registers[x], size[y], size[x]) >= percent / 100 - MARGIN] if len(y) else y
+                ones.append(np.minimum(doc[x], doc[near]))
+                others.append(np.maximum(doc[x], doc[near]))
+        pairs = np.unique(np.stack([np.concatenate(ones), np.concatenate(others)]), axis=1)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    return cells.groupBy("part").applyInArrow(compare, "a long, b long").distinct()
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, path: str, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets reach ``percent``, written to ``path``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,8 +137,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, path: str, percent: int) -> Da
 
     side = lambda n: sets.select(F.col("doc_id").alias(n), F.col("shingles").alias(f"set_{n}"))
     joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b")
-    joined.mapInArrow(run, "a long, b long").write.parquet(f"{path}/links")
-    return spark.read.parquet(f"{path}/links")
+    joined.mapInArrow(run, "a long, b long").write.parquet(path)
+    return pairs.sparkSession.read.parquet(path)
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int) -> DataFrame:
@@ -125,8 +152,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int) -> DataFrame:
     Equal sets are merged first, so a text copied a million times costs one sketch.  Sets that agree
     in one of 32 bands of five registers are candidates (at 85 % similarity a pair is missed once in
     10**8).  Each band value first compares its sets with its smallest doc_id only.  What that leaves
-    in different components is then compared pair by pair, so chains of links stay whole, while sets
-    already joined are not compared again.
+    in different components is then compared by registers inside the tasks, so chains of links stay
+    whole, while sets already joined are not compared again.
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "near_duplicates")
@@ -146,15 +173,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int) -> DataFrame:
     members.write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
     tried = members.where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    links = _confirmed(_likely(tried, sets, percent), docs, f"{path}/first", percent)
+    _with_sets(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")).dropDuplicates(["doc_id"]).write.parquet(f"{path}/shingles")
+    full = spark.read.parquet(f"{path}/shingles")
+    links = _confirmed(_likely(tried, sets, percent), full, f"{path}/first_links", percent)
 
     roots = component_roots(links, "a", "b")
     placed = members.join(roots, F.col("doc_id") == F.col("node"), "left").select("band", "doc_id", F.coalesce("root", "doc_id").alias("root"))
-    split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("band")
-    open_members = placed.join(split, "band")
-    one, two = (open_members.select("band", F.col("doc_id").alias(n), F.col("root").alias(f"root_{n}")) for n in ("a", "b"))
-    rest = one.join(two, "band").where("a < b AND root_a != root_b").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
-    more = _confirmed(_likely(rest, sets, percent), docs, f"{path}/rest", percent)
+    split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low != high AND n > 2")
+    split = split.select("band", F.ceil(F.col("n") / BLOCK_SETS).alias("blocks"))
+    rest = _likely_across(placed.join(split, "band").join(sets, "doc_id"), percent)
+    more = _confirmed(rest, full, f"{path}/more_links", percent)
     if more.take(1):
         roots = component_roots(links.union(more), "a", "b")
 
