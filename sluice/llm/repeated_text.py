@@ -134,9 +134,9 @@ def _anchors(blocks: DataFrame, buckets: int) -> DataFrame:
 def _shared_anchors(table: pa.Table) -> pa.Table:
     """(block, anchors): of one bucket's anchors, those that occur in two documents or more."""
     own = [np.frombuffer(a, np.uint64) for a in table["anchors"].to_pylist()]
-    every = np.sort(np.concatenate(own))
-    shared = np.unique(every[1:][every[1:] == every[:-1]])
-    kept = [np.unique(a[np.isin(a, shared)]).tobytes() for a in own]
+    _, place, uses = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
+    parts = np.split(uses[place] > 1, np.cumsum([len(a) for a in own])[:-1])
+    kept = [np.unique(a[part]).tobytes() for a, part in zip(own, parts, strict=True)]
     out = pa.table({"block": table["block"], "anchors": pa.array(kept, pa.binary())})
     return out.filter(pa.array([len(k) > 0 for k in kept]))
 
