@@ -185,5 +185,6 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     found = find_secrets(docs, train(*labelled_findings(docs)))
     joined = lambda a: F.array_join(F.transform(a, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
     base = F.filter("findings", lambda f: f["kind"] != LEARNED)
-    counts = [F.size(F.filter("findings", lambda f, k=k: f["kind"] == k)).cast("long").alias(f"n_{k}") for k in PATTERNS]
+    kinds = F.transform("findings", lambda f: f["kind"])
+    counts = [(F.size("findings") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("findings")).alias("spans"))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: A single space between two other characters: both kinds of tokenizer end a token before it.
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
-_KNOWN = 400_000
+_KNOWN = 1_000_000
 _encoders: dict[tuple[str, bool], WordEncoder] = {}
 
 
@@ -44,7 +44,7 @@ class WordEncoder:
         for i in range(0, len(new), 10_000):
             part = new[i : i + 10_000]
             for word, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(e.ids, "<u4").tobytes()
+                self.known[word] = array("I", e.ids).tobytes()
         return [b"".join(map(self.known.__getitem__, w)) for w in split]
 
 
