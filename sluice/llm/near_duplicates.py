@@ -91,33 +91,46 @@ def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "registers_a", "registers_b", "size_a", "size_b").mapInArrow(run, "a long, b long")
 
 
-def _likely_across(open_members: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of one band value but different components whose registers allow ``percent``.
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets reach a Jaccard similarity of ``percent``."""
+    both = np.sort(np.concatenate([a, b]))
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
 
-    ``open_members`` has (band, blocks, doc_id, root, registers, n_shingles).  Registers are compared
-    inside the tasks, block by block, so only likely pairs become rows, and a large group is spread
-    over as many cells as it has pairs of blocks.
+
+def _links_across(open_members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between sets of one band value but different components, confirmed on full sets.
+
+    ``open_members`` has (place, band, blocks, doc_id, root, registers, n_shingles, shingles).  Sets are
+    compared inside the tasks, block by block, and a large group is spread over as many cells as it has
+    pairs of blocks.  A pair is compared in the first band it agrees in only.  Links between components
+    that a cell has joined already are left out, so rows grow with the sets and not with their pairs.
     """
     i = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     spread = open_members.withColumn("i", i).withColumn("j", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     parts = shuffle_partitions(open_members.sparkSession) * 4
-    cells = spread.select(F.xxhash64("band", F.least("i", "j"), F.greatest("i", "j")).alias("cell"), "doc_id", "root", "registers", "n_shingles")
+    cells = spread.select(F.xxhash64("band", F.least("i", "j"), F.greatest("i", "j")).alias("cell"), "place", "doc_id", "root", "registers", "n_shingles", "shingles")
     cells = cells.withColumn("part", F.pmod(F.xxhash64("cell"), F.lit(parts)))
 
     def compare(table: pa.Table) -> pa.Table:
-        cell, doc, root, size = (table[c].to_numpy() for c in ("cell", "doc_id", "root", "n_shingles"))
+        cell, place, doc, root, size = (table[c].to_numpy() for c in ("cell", "place", "doc_id", "root", "n_shingles"))
         registers = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(len(cell), -1)
-        order = np.argsort(cell, kind="stable")
-        ones, others = [doc[:0]], [doc[:0]]
+        sets = [np.frombuffer(v, np.uint64) for v in table["shingles"].to_pylist()]
+        order, links = np.argsort(cell, kind="stable"), []
         for group in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
+            joined = root[group]
             for n, x in enumerate(group[:-1]):
-                y = group[n + 1 :]
-                y = y[root[y] != root[x]]
-                near = y[estimated_jaccard(registers[y], registers[x], size[y], size[x]) >= percent / 100 - MARGIN] if len(y) else y
-                ones.append(np.minimum(doc[x], doc[near]))
-                others.append(np.maximum(doc[x], doc[near]))
-        pairs = np.unique(np.stack([np.concatenate(ones), np.concatenate(others)]), axis=1)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
+                later = n + 1 + np.flatnonzero(joined[n + 1 :] != joined[n])
+                y = group[later]
+                if len(y):
+                    agree = registers[y] == registers[x]
+                    first = agree.reshape(len(y), BANDS, BAND_ROWS).all(axis=2).argmax(axis=1) == place[x]
+                    near = estimated_jaccard(registers[y], registers[x], size[y], size[x]) >= percent / 100 - MARGIN
+                    for i in later[first & near].tolist():
+                        if joined[i] != joined[n] and similar(sets[x], sets[group[i]], percent):
+                            links.append((int(doc[x]), int(doc[group[i]])))
+                            joined = np.where(joined == joined[i], joined[n], joined)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     return cells.groupBy("part").applyInArrow(compare, "a long, b long").distinct()
 
@@ -129,10 +142,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, path: str, percent: int) -> Da
         for batch in batches:
             good = []
             for x, y in zip(batch["set_a"], batch["set_b"], strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = np.sort(np.concatenate([x, y]))
-                shared = int((both[1:] == both[:-1]).sum())
-                good.append(100 * shared >= percent * (len(both) - shared))
+                good.append(similar(*(np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)), percent))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     side = lambda n: sets.select(F.col("doc_id").alias(n), F.col("shingles").alias(f"set_{n}"))
@@ -152,7 +162,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int) -> DataFrame:
     Equal sets are merged first, so a text copied a million times costs one sketch.  Sets that agree
     in one of 32 bands of five registers are candidates (at 85 % similarity a pair is missed once in
     10**8).  Each band value first compares its sets with its smallest doc_id only.  What that leaves
-    in different components is then compared by registers inside the tasks, so chains of links stay
+    in different components is then compared inside the tasks, so chains of links stay
     whole, while sets already joined are not compared again.
     """
     spark = docs.sparkSession
@@ -166,8 +176,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int) -> DataFrame:
     sets = spark.read.parquet(f"{path}/distinct")
 
     width = 2 * BAND_ROWS
-    bands = F.explode(F.array(*[F.xxhash64(F.lit(i), F.substring("registers", i * width + 1, width)) for i in range(BANDS)]))
-    keys = sets.select("doc_id", bands.alias("band"))
+    bands = F.posexplode(F.array(*[F.xxhash64(F.lit(i), F.substring("registers", i * width + 1, width)) for i in range(BANDS)]))
+    keys = sets.select("doc_id", bands.alias("place", "band"))
     shared = keys.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").select("band", "a")
     members = keys.join(shared, "band")
     members.write.parquet(f"{path}/members")
@@ -178,11 +188,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int) -> DataFrame:
     links = _confirmed(_likely(tried, sets, percent), full, f"{path}/first_links", percent)
 
     roots = component_roots(links, "a", "b")
-    placed = members.join(roots, F.col("doc_id") == F.col("node"), "left").select("band", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+    placed = members.join(roots, F.col("doc_id") == F.col("node"), "left").select("place", "band", "doc_id", F.coalesce("root", "doc_id").alias("root"))
     split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low != high AND n > 2")
     split = split.select("band", F.ceil(F.col("n") / BLOCK_SETS).alias("blocks"))
-    rest = _likely_across(placed.join(split, "band").join(sets, "doc_id"), percent)
-    more = _confirmed(rest, full, f"{path}/more_links", percent)
+    _links_across(placed.join(split, "band").join(sets, "doc_id").join(full, "doc_id"), percent).write.parquet(f"{path}/more_links")
+    more = spark.read.parquet(f"{path}/more_links")
     if more.take(1):
         roots = component_roots(links.union(more), "a", "b")
 
