@@ -9,7 +9,9 @@ from array import array
 from tokenizers import Tokenizer
 
 #: A single space between two other characters: both kinds of tokenizer end a token before it.
-_BREAK = re.compile(r"(?<=\S) (?=\S)")
+_BREAK = re.compile(r" (?<=\S )(?=\S)")  # starts with the space, which the search can skip to
+#: Marks that both kinds of tokenizer cut off after a letter.
+_MARKS = frozenset(".,")
 _KNOWN = 1_000_000
 _encoders: dict[tuple[str, bool], WordEncoder] = {}
 
@@ -40,11 +42,17 @@ class WordEncoder:
         words = set().union(*split) if split else set()
         if len(self.known) > _KNOWN:
             self.known = {}
-        new = list(words - self.known.keys())
+        new = {w for w in words if w not in self.known}  # a set difference would visit every known word
+        marked = [w for w in new if w[-1:] in _MARKS and w[-2:-1].isalpha() and w[-2].isascii()]
+        new.difference_update(marked)
+        new.update(part for w in marked for part in (w[:-1], w[-1]) if part not in self.known)
+        new = list(new)
         for i in range(0, len(new), 10_000):
             part = new[i : i + 10_000]
             for word, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
                 self.known[word] = array("I", e.ids).tobytes()
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
         return [b"".join(map(self.known.__getitem__, w)) for w in split]
 
 
