@@ -2,7 +2,7 @@
 
 * distinct customers per month: HyperLogLog++ (``approx_count_distinct``);
 * order value quantiles per month: Greenwald-Khanna (``percentile_approx``);
-* heavy hitters: Misra-Gries summaries, one per partition, merged.
+* heavy hitters: a frequent-items sketch (``approx_top_k``).
 
 All three combine map-side, so a hot month or product costs no more than
 any other.
@@ -10,9 +10,6 @@ any other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,53 +35,16 @@ def build_approx_order_value_quantiles(sales: DataFrame, accuracy: int = 10_000)
         "order_year", "order_month", "orders", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-def _misra_gries(counts: dict, m: int) -> None:
-    """Reduce ``counts`` in place to at most ``m`` counters, subtracting the (m+1)-th largest count."""
-    if len(counts) <= m:
-        return
-    cut = sorted(counts.values(), reverse=True)[m]
-    for key in [k for k, v in counts.items() if v <= cut]:
-        del counts[key]
-    for key in counts:
-        counts[key] -= cut
-
-
-def _partition_summary(col: str, m: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            for key, n in pdf[col].value_counts(dropna=True).items():
-                counts[key] = counts.get(key, 0) + int(n)
-            if len(counts) > 8 * m:
-                _misra_gries(counts, m)
-        _misra_gries(counts, m)
-        keys = list(counts)
-        yield pd.DataFrame({"key": [str(k) for k in keys] + [None], "cnt": [counts[k] for k in keys] + [rows],
-                            "is_total": [False] * len(keys) + [True]})
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, col: str, k: int, error_share: float = 0.1) -> DataFrame:
-    """Keys of ``col`` with more than N/k rows, each with an estimate within ``error_share`` * N/k.
-
-    Every partition keeps at most m = ceil(k / error_share) + 1 counters;
-    merged Misra-Gries summaries underestimate each count by at most
-    N / (m + 1).  Keys whose estimate exceeds N/k minus that error are
-    reported, at most ``k`` of them, heaviest first.  Only the m + 1 largest
-    merged counters reach the driver.
+def heavy_hitters(df: DataFrame, col: str, k: int) -> DataFrame:
+    """(key, est): the keys of ``col`` with more than N/k of the N rows, at most ``k`` of them, found in one pass.
+
+    The sketch overestimates a count by at most 3.5 N / m with m counters.  With m above 3.5 k (k + 1),
+    no more than ``k`` keys can pass N/k, so none has to be cut.  Null keys count as rows only.
     """
-    m = int(-(-k // error_share)) + 1
-    summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
-        _partition_summary(col, m), "key string, cnt long, is_total boolean")
-    merged = summaries.groupBy("key", "is_total").agg(F.sum("cnt").alias("cnt"))
-    total = merged.where("is_total").agg(F.sum("cnt")).first()[0] or 0
-    top = merged.where(~F.col("is_total")).orderBy(F.col("cnt").desc()).limit(m + 1).collect()
-    cut = top[m].cnt if len(top) > m else 0
-    threshold = total / k - error_share * total / k
-    estimates = merged.where(~F.col("is_total")).select(F.col("key"), (F.col("cnt") - F.lit(cut)).alias("est"))
-    return estimates.where(F.col("est") > threshold).orderBy(F.col("est").desc(), F.col("key")).limit(k)
+    counters = max(10_000, 4 * k * (k + 1))
+    found = df.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(`{col}`, {k + 1}, {counters})").alias("top"))
+    rows = found.select("n", F.explode("top").alias("top")).select("n", F.col("top.item").alias("key"), F.col("top.count").alias("est"))
+    return rows.where(F.col("key").isNotNull() & (F.col("est") * k > F.col("n"))).select("key", "est")
 
 
 def build_approx_top_products(sales: DataFrame, k: int = 20) -> DataFrame:

@@ -13,23 +13,37 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator
+from pyspark.ml.feature import ElementwiseProduct, FeatureHasher, Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import clean
-from pyspark.ml.functions import vector_to_array
-
 from sluice.operators.gold import StarSchema, customer_rows
 from sluice.operators.joins import skew_join
 from sluice.operators.reports import age_at
+from sluice.session import new_run_dir
+
+#: Texts such as countries are hashed into so many features; no list of them reaches the driver.
+TEXT_FEATURES = 64
+#: Weight of a country beside behaviour, whose features have a variance of 1.
+COUNTRY_WEIGHT = 0.5
+
+
+def _written(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` written once, as training reads it many times."""
+    path = new_run_dir(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _profile(star: StarSchema) -> DataFrame:
-    """One row per customer id: birth date and country (the smallest when the ERP holds several)."""
+    """One row per customer id: birth date, country and gender (the smallest when the ERP holds several)."""
     rows = customer_rows(star.customers, star.erp_customers, star.locations)
-    return rows.groupBy(F.col("customer_id").alias("_pid")).agg(F.min("birthdate").alias("birthdate"), F.min("country").alias("country"))
+    return rows.groupBy(F.col("customer_id").alias("_pid")).agg(
+        F.min("birthdate").alias("birthdate"), F.min("country").alias("country"), F.min("gender").alias("gender"))
 
 
 def buyer_features(sales: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -46,6 +60,10 @@ def buyer_features(sales: DataFrame, cutoff: dt.date) -> DataFrame:
 
 
 def build_customer_segments(star: StarSchema, k: int = 5, as_of=None, seed: int = 7) -> DataFrame:
+    """k-means over scaled behaviour and age, with the country at a low weight.
+
+    ``silhouette`` tells how well the segments are separated (-1 to 1); null if there is only one.
+    """
     as_of_d = as_of or clean.DEFAULT_AS_OF
     feats = buyer_features(star.sales, as_of_d + dt.timedelta(days=1))
     prof = _profile(star)
@@ -57,17 +75,23 @@ def build_customer_segments(star: StarSchema, k: int = 5, as_of=None, seed: int
         F.log1p("frequency").alias("_lf"), F.log1p(F.greatest(F.col("monetary"), F.lit(0))).alias("_lm"),
         F.col("recency_days").cast("double").alias("_r"),
     )
+    data = _written(data, "segments")
     pipeline = Pipeline(stages=[
         Imputer(inputCols=["age"], outputCols=["_age"], strategy="median"),
-        StringIndexer(inputCol="_country", outputCol="_ci", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["_ci"], outputCols=["_cv"]),
-        VectorAssembler(inputCols=["_lf", "_lm", "_r", "_age", "_cv"], outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
+        VectorAssembler(inputCols=["_lf", "_lm", "_r", "_age"], outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=True, withStd=True),
+        FeatureHasher(inputCols=["_country"], outputCol="_ch", numFeatures=TEXT_FEATURES),
+        ElementwiseProduct(inputCol="_ch", outputCol="_cw", scalingVec=Vectors.dense([COUNTRY_WEIGHT] * TEXT_FEATURES)),
+        VectorAssembler(inputCols=["_scaled", "_cw"], outputCol="features"),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment"),
     ])
     model = pipeline.fit(data)
-    return model.transform(data).select(
-        "customer_id", F.col("segment").cast("int").alias("segment"), "frequency", "monetary", "recency_days", "age", "country")
+    placed = model.transform(data)
+    several = sum(n > 0 for n in model.stages[-1].summary.clusterSizes) > 1
+    quality = ClusteringEvaluator(predictionCol="segment").evaluate(placed) if several else None
+    return placed.select(
+        "customer_id", F.col("segment").cast("int").alias("segment"), "frequency", "monetary", "recency_days", "age", "country",
+        F.lit(quality).cast("double").alias("silhouette"))
 
 
 def _category_of_products(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -121,8 +145,10 @@ def build_monthly_revenue_forecast(monthly: DataFrame, horizon: int = 12) -> Dat
 def build_repeat_buyer_model(star: StarSchema, as_of=None, months: int = 6, seed: int = 7) -> DataFrame:
     """Logistic regression on history before (as_of - months), labelled by ordering in the following months.
 
-    The model is checked on held-out customers (one in five, chosen by a
-    hash of the id) and then scores every customer's history up to as_of.
+    Features are the order history and age, gender and country.  The model is
+    checked on held-out customers (one in five, chosen by a hash of the id),
+    beside a ranking by recency alone, and then scores every customer's
+    history up to as_of.
     """
     as_of_d = as_of or clean.DEFAULT_AS_OF
     t0 = _add_months(as_of_d, -months)
@@ -134,19 +160,29 @@ def build_repeat_buyer_model(star: StarSchema, as_of=None, months: int = 6, seed
         "label", F.coalesce(F.col("label"), F.lit(0.0)))
     cols = ["recency_days", "tenure_days", "frequency", "monetary", "lines"]
 
-    def prepared(df: DataFrame) -> DataFrame:
-        return df.select("*", *[F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(f"_l{c}") for c in cols])
+    people = _written(_profile(star), "profiles")
+
+    def prepared(df: DataFrame, at: dt.date) -> DataFrame:
+        logs = [F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(f"_l{c}") for c in cols]
+        age = age_at("birthdate", F.lit(at)).cast("double").alias("age")
+        return df.join(people, df["customer_id"] == people["_pid"], "left").select(*df.columns, *logs, age, "gender", "country")
 
-    assembler = VectorAssembler(inputCols=[f"_l{c}" for c in cols], outputCol="features")
-    pipeline = Pipeline(stages=[assembler, LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)])
+    pipeline = Pipeline(stages=[
+        Imputer(inputCols=["age"], outputCols=["_age"], strategy="median"),
+        FeatureHasher(inputCols=["gender", "country"], outputCol="_texts", numFeatures=TEXT_FEATURES),
+        VectorAssembler(inputCols=[*[f"_l{c}" for c in cols], "_age", "_texts"], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)])
     held = F.pmod(F.xxhash64("customer_id"), F.lit(5)) == 0
-    data = prepared(labelled)
+    data = _written(prepared(labelled, t0), "repeat_buyers")
     model = pipeline.fit(data.where(~held))
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(data.where(held)))
-    scored = model.transform(prepared(buyer_features(sales, as_of_d)))
+    recent = data.where(held).select("label", (-F.col("recency_days")).cast("double").alias("rawPrediction"))
+    recency_auc = BinaryClassificationEvaluator(labelCol="label").evaluate(recent)
+    scored = model.transform(prepared(buyer_features(sales, as_of_d), as_of_d))
     p1 = F.get(F.col("_p"), 1)
     return scored.withColumn("_p", vector_to_array(F.col("probability"))).select(
-        "customer_id", p1.alias("repeat_probability"), (p1 >= 0.5).alias("will_reorder"), F.lit(auc).alias("holdout_auc"))
+        "customer_id", p1.alias("repeat_probability"), (p1 >= 0.5).alias("will_reorder"), F.lit(auc).alias("holdout_auc"),
+        F.lit(recency_auc).alias("recency_auc"))
 
 
 def _add_months(d: dt.date, n: int) -> dt.date:

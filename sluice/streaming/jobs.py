@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions import clean
 from sluice.operators import silver
 from sluice.session import new_run_dir
 from sluice.sources import export_lines
@@ -128,24 +129,23 @@ def daily_revenue_stream(spark: SparkSession, base_dir: str, folders: StreamFold
 def run_erp_stream_upsert(spark: SparkSession, source_dir: str, folders: StreamFolders, max_files: int | None = None) -> None:
     """Upsert arriving ERP location rows into a current-location table keyed by clean customer number.
 
-    Each batch keeps one row per number (the greatest country value, so the
-    choice is repeatable), then writes a new version of the table: the
-    previous version without the batch's numbers, plus the batch rows.  A
-    replayed batch rebuilds the same version from the same previous one.
+    A known country beats 'n/a', then a newer batch beats an older one, then
+    the greatest value wins, so the choice is repeatable.  Each batch writes a
+    new version of the table from the previous one; a replayed batch rebuilds
+    the same version.
     """
     rows = silver.clean_erp_locations(read_stream(spark, source_dir, ERP_LOCATIONS, RAW_SCHEMAS[ERP_LOCATIONS], max_files))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy("cid").agg(F.max("cntry").alias("cntry"))
+        rows = batch.select("cid", "cntry", F.lit(True).alias("newer"))
         previous_id = None
         if path_exists(spark, folders.output):
             table = spark.read.parquet(folders.output)
             previous_id = table.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        if previous_id is None:
-            merged = latest
-        else:
-            previous = table.where(F.col("batch_id") == previous_id).drop("batch_id")
-            merged = previous.join(latest.select("cid"), "cid", "left_anti").unionByName(latest)
+        if previous_id is not None:
+            rows = rows.union(table.where(F.col("batch_id") == previous_id).select("cid", "cntry", F.lit(False)))
+        best = F.max(F.struct((F.col("cntry") != clean.NA).alias("known"), "newer", "cntry")).alias("best")
+        merged = rows.groupBy("cid").agg(best).select("cid", "best.cntry")
         merged.write.mode("overwrite").parquet(f"{folders.output}/batch_id={batch_id}")
 
     _run(rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", folders.checkpoint)
@@ -166,5 +166,5 @@ FROM silver_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1
 """
 
 CURRENT_LOCATION_SQL = f"""WITH l AS ({silver.CLEAN_ERP_LOCATIONS_SQL})
-SELECT cid, max(cntry) AS cntry FROM l GROUP BY cid
+SELECT cid, coalesce(max(cntry) FILTER (cntry != 'n/a'), max(cntry)) AS cntry FROM l GROUP BY cid
 """

@@ -14,6 +14,12 @@ def test_segments_cover_every_buyer_once(spark, sf001):
     assert set(sizes) <= set(range(4)) and len(sizes) >= 2
 
 
+def test_segments_describe_behaviour_not_countries(spark, sf001):
+    seg = models.customer_segments(spark, sf001)
+    mixed = seg.groupBy("segment").agg(F.countDistinct("country").alias("countries"), F.first("silhouette").alias("silhouette")).collect()
+    assert all(r.countries > 1 and r.silhouette > 0 for r in mixed)
+
+
 def test_forecast_recovers_a_linear_seasonal_series(spark):
     # A made-up series: trend 100 + 10 t plus +50 in every June.
     rows = []
@@ -39,6 +45,6 @@ def test_forecast_on_the_tables_has_twelve_months_per_category(spark, sf001):
 
 def test_repeat_buyer_model_beats_chance_on_held_out_customers(spark, sf001):
     out = models.repeat_buyer_model(spark, sf001)
-    row = out.agg(F.first("holdout_auc").alias("auc"), F.min("repeat_probability").alias("lo"), F.max("repeat_probability").alias("hi")).first()
-    assert row.auc > 0.55
+    row = out.agg(F.first("holdout_auc").alias("auc"), F.first("recency_auc").alias("recency"), F.min("repeat_probability").alias("lo"), F.max("repeat_probability").alias("hi")).first()
+    assert row.auc > 0.55 and row.auc > row.recency
     assert 0.0 <= row.lo <= row.hi <= 1.0

@@ -82,6 +82,17 @@ def test_erp_stream_upsert_keeps_one_row_per_number(spark, sf0001):
     assert {r.cid for r in got.collect()} == {r.cid for r in silver.silver_erp_locations(spark, sf0001).collect()}
 
 
+def test_known_country_beats_missing_one_and_newer_beats_older(spark, tmp_path):
+    # Made-up locations: the second batch knows no country for A-1, a new one for B-2, and the first for C-3.
+    folders = jobs.StreamFolders(str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    source = str(tmp_path / "erp_loc_a101.parquet")
+    for rows in ([("A-1", "DE"), ("A-1", None), ("B-2", "US"), ("C-3", None)], [("A-1", None), ("B-2", "DE"), ("C-3", "Canada")]):
+        spark.createDataFrame(rows, "cid string, cntry string").coalesce(1).write.mode("append").parquet(source)
+        jobs.run_erp_stream_upsert(spark, str(tmp_path), folders)
+    got = {r.cid: r.cntry for r in jobs._latest_batch(spark, folders.output).collect()}
+    assert got == {"A1": "Germany", "B2": "Germany", "C3": "Canada"}
+
+
 def test_stream_queries_run_over_whole_tables(spark, sf0001):
     assert jobs.silver_sales_stream(spark, sf0001).count() == read_table(spark, sf0001, "crm_sales_details").count()
     assert_same_rows(jobs.daily_revenue_stream(spark, sf0001), jobs.DAILY_REVENUE_SQL, sf0001)
