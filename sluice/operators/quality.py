@@ -21,10 +21,12 @@ from sluice.operators.joins import skew_join
 from sluice.operators.ordering import next_in_group
 from sluice.operators.rows import repeat_rows
 from sluice.operators.silver import CUSTOMER_COLUMNS, customer_rank_key
-from sluice.sources.tables import RawTables
+from sluice.sources.tables import RAW_SCHEMAS, RawTables
 
 MIN_BIRTHDATE = dt.date(1924, 1, 1)
 MIN_ORDER_INT, MAX_ORDER_INT = 19000101, 20500101
+#: Characters that the warehouse's text columns hold.
+MAX_TEXT_LENGTH = 50
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -92,6 +94,21 @@ def untrimmed(tables: dict[str, DataFrame], columns=UNTRIMMED_COLUMNS) -> DataFr
     return _union(frames)
 
 
+def too_long(tables: dict[str, DataFrame], max_length: int = MAX_TEXT_LENGTH) -> DataFrame:
+    """Text values of more than ``max_length`` characters, with their length and number of rows.
+
+    All text columns of a table are checked in one scan; only the long values are shuffled.
+    """
+    frames = []
+    for name, df in tables.items():
+        texts = [f.name for f in df.schema if f.dataType.typeName() == "string"]
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in texts])
+        long = df.select(F.explode(F.filter(cells, lambda x: F.length(x["value"]) > max_length)).alias("cell")).select("cell.*")
+        frames.append(long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt")).select(
+            F.lit(name).alias("table_name"), "column_name", "value", F.length("value").alias("length"), "cnt"))
+    return _union(frames)
+
+
 VALUE_PROFILE_COLUMNS = [
     ("crm_cust_info", "cst_marital_status", clean.marital_status_label),
     ("crm_cust_info", "cst_gndr", clean.crm_gender_label),
@@ -323,6 +340,11 @@ def dq_untrimmed(spark: SparkSession, base_dir: str) -> DataFrame:
     return untrimmed(_raw_dict(RawTables(spark, base_dir)))
 
 
+def dq_text_length(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw text values longer than the warehouse's text columns allow."""
+    return too_long(_raw_dict(RawTables(spark, base_dir)))
+
+
 def dq_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct raw codes with their clean label, length and frequency."""
     return value_profile(_raw_dict(RawTables(spark, base_dir)))
@@ -451,6 +473,12 @@ UNTRIMMED_SQL = "\nUNION ALL\n".join(
     for t, c in UNTRIMMED_COLUMNS
 )
 
+TEXT_LENGTH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, CAST(length({c}) AS INTEGER) AS length, count(*) AS cnt "
+    f"FROM {t} WHERE length({c}) > {MAX_TEXT_LENGTH} GROUP BY {c}"
+    for t, schema in RAW_SCHEMAS.items() for c, kind in map(str.split, schema.split(", ")) if kind == "STRING"
+)
+
 VALUE_PROFILE_SQL = """
 SELECT 'crm_cust_info' AS table_name, 'cst_marital_status' AS column_name, cst_marital_status AS raw_value,
        CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END AS clean_value,

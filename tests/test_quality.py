@@ -8,6 +8,7 @@ CASES = [
     (q.dq_duplicate_keys_over_two, q.DUPLICATE_KEYS_OVER_TWO_SQL),
     (q.dq_superseded_rows, q.SUPERSEDED_ROWS_SQL),
     (q.dq_untrimmed, q.UNTRIMMED_SQL),
+    (q.dq_text_length, q.TEXT_LENGTH_SQL),
     (q.dq_value_profile, q.VALUE_PROFILE_SQL),
     (q.dq_cleaned_preview, q.CLEANED_PREVIEW_SQL),
     (q.dq_bad_measure, q.BAD_MEASURE_SQL),
@@ -35,6 +36,13 @@ def test_check_matches_reference_sql(spark, sf001, odd, job, sql):
         assert_same_rows(job(spark, folder), sql, folder)
 
 
+def test_text_length_counts_characters_as_stored(spark):
+    # Made-up values: 50 characters are fine, 51 are not, whatever their bytes; spaces count.
+    rows = [("é" * 50, "x"), ("é" * 51, "x"), ("é" * 51, None), (None, "y" * 50 + " ")]
+    got = q.too_long({"t": spark.createDataFrame(rows, "a string, b string")}).collect()
+    assert sorted(map(tuple, got)) == [("t", "a", "é" * 51, 51, 2), ("t", "b", "y" * 50 + " ", 51, 1)]
+
+
 def test_quality_report_counts_equal_check_rows(spark, sf0001):
     from sluice.operators.gold import StarSchema
 
