@@ -1,11 +1,11 @@
 """Star schema (gold layer): customer and product dimensions and the sales fact.
 
 Surrogate keys are positions in a stated order, numbered with ``dense_key``
-(range buckets, no single-task window).  The order is made total with the
+(sorted parts, no single-task window).  The order is made total with the
 remaining columns, so rows tied on the stated order get repeatable keys and
 recomputing a dimension gives the same keys.  Fact lookups go through
-``skew_join``: a hot customer account or best-selling product is joined by
-broadcast of its few dimension rows instead of landing in one task.
+``skew_join``: the lines of a hot customer account or best-selling product are
+dealt over many tasks instead of landing in one.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from sluice.functions.clean import NA
 from sluice.operators import silver
-from sluice.operators.joins import hot_keys_of, hot_keys_per_set, skew_join
+from sluice.operators.joins import hot_keys_per_set, mark_rows, skew_join
 from sluice.operators.ordering import dense_key
-from sluice.session import new_run_dir
+from sluice.session import stored
 from sluice.sources.tables import RawTables
 
 CUSTOMER_KEY_ORDER = [
@@ -34,13 +34,14 @@ def customer_rows(customers: DataFrame, erp_customers: DataFrame, locations: Dat
 
     Gender: the CRM value wins unless it is 'n/a' and an ERP row matched.
     """
-    b = erp_customers.select(F.col("cid").alias("_b_cid"), F.col("bdate").alias("_b_bdate"), F.col("gen").alias("_b_gen"))
-    loc = locations.select(F.col("cid").alias("_l_cid"), F.col("cntry").alias("_l_cntry"))
+    b = mark_rows(erp_customers.select(F.col("cid").alias("_b_cid"), F.col("bdate").alias("_b_bdate"), F.col("gen").alias("_b_gen")))
+    loc = mark_rows(locations.select(F.col("cid").alias("_l_cid"), F.col("cntry").alias("_l_cntry")))
     # Clean customers hold one row per id; only the ERP sides can hold a hot number,
     # and both are probed in one pass.
-    hot = hot_keys_of([b, loc], [["_b_cid"], ["_l_cid"]])
-    joined = skew_join(customers, b, ["cst_key"], ["_b_cid"], "left", hot=hot)
-    joined = skew_join(joined, loc, ["cst_key"], ["_l_cid"], "left", hot=hot)
+    hot_births, hot_places = hot_keys_per_set([(b, [["_b_cid"]]), (loc, [["_l_cid"]])])
+    joined = skew_join(customers, b, ["cst_key"], ["_b_cid"], "left", left_hot=[], right_hot=hot_births)
+    # A number with many birth rows has as many rows on the left by now.
+    joined = skew_join(joined, loc, ["cst_key"], ["_l_cid"], "left", left_hot=hot_births, right_hot=hot_places)
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -61,9 +62,9 @@ def merged_gender(crm: str, erp_key: str, erp: str) -> F.Column:
     return F.when((F.col(crm) == NA) & F.col(erp_key).isNotNull(), F.col(erp)).otherwise(F.col(crm))
 
 
-def build_dim_customer(customers: DataFrame, erp_customers: DataFrame, locations: DataFrame, **key_opts) -> DataFrame:
-    rows = _materialised(customer_rows(customers, erp_customers, locations).drop("_crm_gender", "_erp_gender"))
-    keyed = dense_key(rows, CUSTOMER_KEY_ORDER, "customer_key", **key_opts)
+def build_dim_customer(customers: DataFrame, erp_customers: DataFrame, locations: DataFrame) -> DataFrame:
+    rows = stored(customer_rows(customers, erp_customers, locations).drop("_crm_gender", "_erp_gender"), "gold")
+    keyed = dense_key(rows, CUSTOMER_KEY_ORDER, "customer_key")
     return keyed.select("customer_key", *CUSTOMER_KEY_ORDER)
 
 
@@ -95,10 +96,10 @@ DIM_PRODUCT_COLUMNS = [
 ]
 
 
-def build_dim_product(products: DataFrame, categories: DataFrame, **key_opts) -> DataFrame:
+def build_dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current versions only (no derived end date), with a surrogate key by start date and number."""
-    current = _materialised(product_rows(products.where(F.col("prd_end_dt").isNull()), categories).drop("end_date"))
-    keyed = dense_key(current, PRODUCT_KEY_ORDER, "product_key", **key_opts)
+    current = stored(product_rows(products.where(F.col("prd_end_dt").isNull()), categories).drop("end_date"), "gold")
+    keyed = dense_key(current, PRODUCT_KEY_ORDER, "product_key")
     return keyed.select(*DIM_PRODUCT_COLUMNS)
 
 
@@ -121,6 +122,7 @@ def build_fact_wide(sales: DataFrame, dim_customer: DataFrame, dim_product: Data
     produced it, so joining this frame's attributes is the same as joining
     the fact back to the dimension on its key, without a second join.
     """
+    sales = mark_rows(sales)
     dc = dim_customer.withColumnRenamed("customer_id", "_dc_id")
     dp = dim_product.withColumnRenamed("product_number", "_dp_number")
     # One sampled pass finds the hot keys of both joins: the sales lines are read
@@ -128,8 +130,8 @@ def build_fact_wide(sales: DataFrame, dim_customer: DataFrame, dim_product: Data
     sales_cust, sales_prd, dim_cust, dim_prd = hot_keys_per_set(
         [(sales, [["sls_cust_id"], ["sls_prd_key"]]), (dc, [["_dc_id"]]), (dp, [["_dp_number"]])]
     )
-    wide = skew_join(sales, dc, ["sls_cust_id"], ["_dc_id"], "left", hot=sales_cust + dim_cust)
-    wide = skew_join(wide, dp, ["sls_prd_key"], ["_dp_number"], "left", hot=sales_prd + dim_prd)
+    wide = skew_join(sales, dc, ["sls_cust_id"], ["_dc_id"], "left", left_hot=sales_cust, right_hot=dim_cust)
+    wide = skew_join(wide, dp, ["sls_prd_key"], ["_dp_number"], "left", left_hot=sales_prd, right_hot=dim_prd)
     return wide.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
@@ -153,19 +155,6 @@ def build_fact_sales(sales: DataFrame, dim_customer: DataFrame, dim_product: Dat
     return build_fact_wide(sales, dim_customer, dim_product).select(*FACT_COLUMNS)
 
 
-def _materialised(df: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage (written as Parquet in the shared work folder).
-
-    Used where a frame is read several times: rows before numbering (bucket
-    sample, numbering, offsets) and dimensions before the fact join (hot-key
-    probe, join).  Without it each read would recompute the joins.
-    """
-    spark = df.sparkSession
-    path = f"{new_run_dir(spark, 'gold')}/table.parquet"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 class StarSchema:
     """The clean tables and the star schema of one folder of raw tables, built lazily."""
 
@@ -205,12 +194,11 @@ class StarSchema:
 
     @property
     def dim_customer(self) -> DataFrame:
-        return self._get("dim_customer", lambda: _materialised(
-            build_dim_customer(self.customers, self.erp_customers, self.locations)))
+        return self._get("dim_customer", lambda: build_dim_customer(self.customers, self.erp_customers, self.locations))
 
     @property
     def dim_product(self) -> DataFrame:
-        return self._get("dim_product", lambda: _materialised(build_dim_product(self.products, self.categories)))
+        return self._get("dim_product", lambda: build_dim_product(self.products, self.categories))
 
     @property
     def fact_wide(self) -> DataFrame:

@@ -1,18 +1,14 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 Hash and sort-merge joins send all rows of a key to one task, and a left
-outer join sends all null keys to one task as well.  ``skew_join`` splits the
-input into three parts:
-
-* rows whose key is null never match; they bypass the join;
-* hot keys (more rows than ``min_hot_rows``), found from a sample of each
-  side, are joined on their own: the side that is small for those keys is broadcast after its size is
-  counted, or, when both are large, the left rows are salted over several
-  tasks and the right rows repeated once per salt;
-* all other keys take the ordinary join that Spark plans (with AQE on).
-
-Finding hot keys costs one sampled pass per side; on small inputs no key
-qualifies and the ordinary join runs unchanged.
+outer join sends all null keys to one task as well.  ``skew_join`` stays one
+join over one read of each side, on the key and a salt:
+
+* rows of a hot key, and rows without a key, are dealt over many salts;
+* the other side's rows of a hot key are repeated once per salt;
+* all other rows have salt 0 and are neither spread nor repeated.
+
+Finding hot keys costs one sampled pass per side.
 """
 
 from __future__ import annotations
@@ -20,56 +16,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.session import shuffle_partitions
+
 DEFAULT_MIN_HOT_ROWS = 2_000_000
-DEFAULT_BROADCAST_ROWS = 2_000_000
 SAMPLED_PER_HOT_KEY = 2_000
-MAX_HOT_KEYS = 1_000
-SALTS = 32
+ROW = "_sl_row"
 
 
-def hot_keys(
-    df: DataFrame,
-    key_cols: Sequence[str],
-    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
-    seed: int = 11,
-) -> list[tuple]:
-    """Non-null keys estimated to hold at least ``min_hot_rows`` rows: more than one task should take.
+def mark_rows(df: DataFrame) -> DataFrame:
+    """Number the rows of a stored table, so that ``skew_join`` can tell exact copies apart.
 
-    One pass over a sample of ``SAMPLED_PER_HOT_KEY / min_hot_rows`` of the
-    rows, aggregated map-side.  At most ``MAX_HOT_KEYS`` keys (the heaviest)
-    are returned, so the answer is bounded; any other key keeps the ordinary
-    join, which stays exact.
+    Without the number it hashes all columns, which reads them all and keeps copies together.  Only
+    rows read from storage keep their numbers when a lost task runs again.
     """
-    return hot_keys_of([df], [list(key_cols)], min_hot_rows, seed)
+    return df.withColumn(ROW, F.monotonically_increasing_id())
 
 
-def hot_keys_of(frames: list[DataFrame], keys: list[list[str]], min_hot_rows: int = DEFAULT_MIN_HOT_ROWS, seed: int = 11) -> list[tuple]:
-    """Hot keys of several frames (same key arity) in one sampled job."""
-    fraction = min(1.0, SAMPLED_PER_HOT_KEY / max(min_hot_rows, 1))
-    threshold = max(1.0, 0.8 * fraction * min_hot_rows)
-    arity = len(keys[0])
-    parts = []
-    for i, (df, cols) in enumerate(zip(frames, keys)):
-        not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        part = df.where(not_null).select(
-            *[F.col(c).cast(frames[0].schema[keys[0][j]].dataType).alias(f"_k{j}") for j, c in enumerate(cols)],
-            F.lit(i).alias("_side"),
-        )
-        parts.append(part.sample(False, fraction, seed) if fraction < 1.0 else part)
-    sampled = reduce(lambda a, b: a.unionByName(b), parts)
-    names = [f"_k{j}" for j in range(arity)]
-    rows = (
-        sampled.groupBy("_side", *names)
-        .count()
-        .where(F.col("count") >= threshold)
-        .orderBy(F.col("count").desc())
-        .limit(MAX_HOT_KEYS)
-        .collect()
-    )
-    return list(dict.fromkeys(tuple(r[n] for n in names) for r in rows))
+def hot_keys(df: DataFrame, key_cols: Sequence[str], min_hot_rows: int = DEFAULT_MIN_HOT_ROWS, seed: int = 11) -> list[tuple]:
+    """Non-null keys estimated to hold at least ``min_hot_rows`` rows, the heaviest first."""
+    return hot_keys_per_set([(df, [key_cols])], min_hot_rows, seed)[0]
 
 
 def hot_keys_per_set(
@@ -84,6 +52,9 @@ def hot_keys_per_set(
     its rows are exploded into one row per key set, so a frame with two joins
     ahead is read once, not once per join.  Each key set keeps its own column
     types.  The result holds one list per key set, in the order given.
+
+    A list has at most as many keys as the session has shuffle partitions.  A key beyond those holds
+    less than an average task's share, so it needs no splitting.
     """
     fraction = min(1.0, SAMPLED_PER_HOT_KEY / max(min_hot_rows, 1))
     threshold = max(1.0, 0.8 * fraction * min_hot_rows)
@@ -95,31 +66,30 @@ def hot_keys_per_set(
     for df, key_sets in probes:
         structs = []
         for cols in key_sets:
-            not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
             values = {f"_s{s}_{j}": F.col(c) for j, c in enumerate(cols)}
             structs.append(F.struct(
-                F.when(not_null, F.lit(s)).alias("_slot"),
+                F.when(~_any_null(cols), F.lit(s)).alias("_slot"),
                 *[values.get(name, F.lit(None)).cast(dtype).alias(name) for name, dtype in fields],
             ))
             s += 1
         sampled = df.sample(False, fraction, seed) if fraction < 1.0 else df
         parts.append(sampled.select(F.explode(F.array(*structs)).alias("_p")).select("_p.*"))
+    names = [name for name, _ in fields]
+    heaviest = F.row_number().over(Window.partitionBy("_slot").orderBy(F.col("count").desc(), *names))
     rows = (
         reduce(lambda a, b: a.unionByName(b), parts)
         .where(F.col("_slot").isNotNull())
-        .groupBy("_slot", *[name for name, _ in fields])
+        .groupBy("_slot", *names)
         .count()
         .where(F.col("count") >= threshold)
-        .orderBy(F.col("count").desc())
-        .limit(MAX_HOT_KEYS * len(slots))
+        .withColumn("_nth", heaviest)
+        .where(F.col("_nth") <= shuffle_partitions(probes[0][0].sparkSession))
         .collect()
     )
     found: list[list[tuple]] = [[] for _ in slots]
-    for r in rows:
+    for r in sorted(rows, key=lambda r: r["_nth"]):
         slot = r["_slot"]
-        key = tuple(r[f"_s{slot}_{j}"] for j in range(len(slots[slot][1])))
-        if key not in found[slot] and len(found[slot]) < MAX_HOT_KEYS:
-            found[slot].append(key)
+        found[slot].append(tuple(r[f"_s{slot}_{j}"] for j in range(len(slots[slot][1]))))
     return found
 
 
@@ -134,12 +104,15 @@ def _any_null(cols: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
-def _cond(left: DataFrame, right: DataFrame, left_on: Sequence[str], right_on: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[lc] == right[rc] for lc, rc in zip(left_on, right_on)])
+def _dealt(df: DataFrame, rows: Column, salts: int) -> Column:
+    """A salt for the rows that ``rows`` picks, 0 for all others."""
+    number = F.col(ROW) if ROW in df.columns else F.xxhash64(*[F.col(c) for c in df.columns])
+    return F.when(rows, F.pmod(number, F.lit(salts)).cast("int")).otherwise(F.lit(0))
 
 
-def _with_null_right(left: DataFrame, right: DataFrame) -> DataFrame:
-    return left.select(*[F.col(c) for c in left.columns], *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields])
+def _repeated(rows: Column, salts: int) -> Column:
+    """One row per salt for the rows that ``rows`` picks, one row with salt 0 for all others."""
+    return F.explode(F.when(rows, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
 
 
 def skew_join(
@@ -149,74 +122,39 @@ def skew_join(
     right_on: Sequence[str],
     how: str = "left",
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     probe: str = "both",
-    hot: list[tuple] | None = None,
+    left_hot: list[tuple] | None = None,
+    right_hot: list[tuple] | None = None,
 ) -> DataFrame:
     """``left.join(right, left_on == right_on, how)`` for how in left, inner, left_semi, left_anti.
 
     Column names of the two sides must differ.  ``probe`` names the sides
     whose keys may be hot ("left", "right" or "both"); a side known to hold
-    one row per key need not be sampled.  For semi and anti joins the right
-    side is reduced to its distinct keys first (map-side), so only the left
-    side can be hot.  ``hot`` passes keys found beforehand (see
-    ``hot_keys_of``), which skips the probe.
+    one row per key need not be sampled.  ``left_hot`` and ``right_hot`` pass keys found beforehand
+    (see ``hot_keys_per_set``) instead; they must occur on their side.  For semi and anti joins the
+    right side is reduced to its distinct keys first (map-side), so only the left side can be hot.
     """
     left_on, right_on = list(left_on), list(right_on)
     if how in ("left_semi", "left_anti"):
-        right = right.select(*right_on).where(~_any_null(right_on)).distinct()
-    null_left = left.where(_any_null(left_on))
-    keyed_left = left.where(~_any_null(left_on))
-    keyed_right = right.where(~_any_null(right_on))
-
-    frames, keys = [], []
-    if hot is not None:
-        probe = "none"
-    if probe in ("left", "both"):
-        frames.append(keyed_left)
-        keys.append(left_on)
-    if how in ("left", "inner") and probe in ("right", "both"):
-        frames.append(keyed_right)
-        keys.append(right_on)
-    if hot is not None:
-        hot = set(hot)
-    elif frames and frames[0] is keyed_right:
-        # Probe columns take the left key types, so cast the right keys' frame alone.
-        hot = set(hot_keys_of([keyed_right], [right_on], min_hot_rows))
-    else:
-        hot = set(hot_keys_of(frames, keys, min_hot_rows)) if frames else set()
-    hot_list = sorted(hot, key=lambda k: tuple(str(v) for v in k))
-
-    def plain(lp: DataFrame, rp: DataFrame) -> DataFrame:
-        return lp.join(rp, _cond(lp, rp, left_on, right_on), how)
-
-    if not hot_list:
-        parts = [plain(keyed_left, keyed_right)]
-    else:
-        cold = plain(keyed_left.where(~_in_keys(left_on, hot_list)), keyed_right.where(~_in_keys(right_on, hot_list)))
-        parts = [cold, _hot_join(keyed_left.where(_in_keys(left_on, hot_list)), keyed_right.where(_in_keys(right_on, hot_list)),
-                                 left_on, right_on, how, broadcast_rows)]
-    if how == "left":
-        parts.append(_with_null_right(null_left, right))
-    elif how == "left_anti":
-        parts.append(null_left)
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-def _hot_join(lh: DataFrame, rh: DataFrame, left_on, right_on, how: str, broadcast_rows: int) -> DataFrame:
-    if rh.count() <= broadcast_rows:
-        b = F.broadcast(rh)
-        return lh.join(b, _cond(lh, b, left_on, right_on), how)
-    if how in ("inner", "left") and lh.count() <= broadcast_rows:
-        bl = F.broadcast(lh)
-        matched = rh.join(bl, _cond(bl, rh, left_on, right_on), "inner").select(*lh.columns, *rh.columns)
-        if how == "inner":
-            return matched
-        keys = F.broadcast(rh.select(*right_on).distinct())
-        unmatched = _with_null_right(lh.join(keys, _cond(lh, keys, left_on, right_on), "left_anti"), rh)
-        return matched.unionByName(unmatched)
-    # Both sides large for these keys: spread left rows over SALTS tasks, repeat right rows per salt.
-    salted_l = lh.withColumn("_sl_salt", F.pmod(F.xxhash64(*[F.col(c) for c in lh.columns]), F.lit(SALTS)))
-    salted_r = rh.withColumn("_sl_salt_r", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    cond = _cond(salted_l, salted_r, left_on, right_on) & (salted_l["_sl_salt"] == salted_r["_sl_salt_r"])
-    return salted_l.join(salted_r, cond, how).drop("_sl_salt", "_sl_salt_r")
+        right, right_hot = right.select(*right_on).distinct(), []
+        probe = "left" if probe == "both" else probe
+    if left_hot is None and probe in ("left", "both"):
+        left_hot = hot_keys(left, left_on, min_hot_rows)
+    if right_hot is None and probe in ("right", "both"):
+        right_hot = hot_keys(right, right_on, min_hot_rows)
+    salts = shuffle_partitions(left.sparkSession)
+
+    spread = _any_null(left_on) | _in_keys(left_on, left_hot) if left_hot else _any_null(left_on)
+    lp = left.withColumn("_sl_i", _dealt(left, spread, salts))
+    rp = right.withColumn("_sl_ri", _repeated(_in_keys(right_on, left_hot), salts) if left_hot else F.lit(0))
+    if right_hot:
+        lp = lp.withColumn("_sl_j", _repeated(_in_keys(left_on, right_hot), salts))
+        rp = rp.withColumn("_sl_rj", _dealt(right, _in_keys(right_on, right_hot), salts))
+    same = [lp[a] == rp[b] for a, b in zip(left_on, right_on, strict=True)] + [lp["_sl_i"] == rp["_sl_ri"]]
+    if right_hot:
+        same.append(lp["_sl_j"] == rp["_sl_rj"])
+    joined = lp.join(rp.drop(ROW), reduce(lambda a, b: a & b, same), how)
+    if right_hot and how == "left":
+        # A repeated left row finds its key under some salts; its copies under the others are no rows of the result.
+        joined = joined.where(F.col("_sl_ri").isNotNull() | ~F.coalesce(_in_keys(left_on, right_hot), F.lit(False)))
+    return joined.drop("_sl_i", "_sl_ri", "_sl_j", "_sl_rj")

@@ -1,196 +1,83 @@
 """Operators that need a global order, computed without one task holding all rows.
 
-A plain ``row_number() OVER (ORDER BY ...)`` plans ``Exchange SinglePartition``:
-every row goes to one task.  Here the rows are split into ordered range
-buckets instead.  The bucket bounds are tuples taken from a bounded sample
-and sorted on the driver; they enter the plan as literals, so a row's bucket
-depends only on its values and a recomputed partition lands in the same
-bucket.  Within a bucket the window runs per bucket; a tiny frame of
-per-bucket counts (at most ``max_buckets`` rows) supplies each bucket's
-offset by broadcast.
-
-Rows with equal order values always share a bucket, so ranks with ties stay
-exact.  Bounds are whole tuples, so a hot leading value (a date with few
-distinct values, one customer with many rows) is still split by the later
-columns.
+A plain ``row_number() OVER (ORDER BY ...)`` sends every row to one task.  Here Spark range-partitions
+and sorts the rows, and they are written once with their place: the part they fell into and their
+position in it.  A frame with one row per part says what lies before each part.  Every size takes this
+path, and parts grow in number with the session's shuffle partitions.
+
+Ties are split over parts as well: rows with equal order values are told apart by where they stand in
+the input.  The input should therefore be read from storage, so that a task that runs again after a
+lost executor finds its rows in the same order.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
-
-BUCKET = "_sl_bucket"
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-DEFAULT_MAX_BUCKETS = 2048
-SAMPLES_PER_BUCKET = 64
-
-
-def _sort_key(row: Sequence) -> tuple:
-    # Spark orders nulls first when ascending; strings compare by UTF-8 bytes,
-    # which equals Python's code point order.
-    return tuple((v is not None, v) for v in row)
-
-
-def _literal(value, dtype: DataType) -> Column:
-    if value is None:
-        return F.lit(None).cast(dtype)
-    if isinstance(value, (dt.datetime, dt.date, Decimal)):
-        return F.lit(value).cast(dtype)
-    return F.lit(value).cast(dtype)
-
-
-def _bucket_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Number of bounds strictly below ``key``: a balanced tree of comparisons."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key > bounds[mid], _bucket_of(key, bounds, mid + 1, hi)).otherwise(_bucket_of(key, bounds, lo, mid))
-
-
-def sample_bounds(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
-    seed: int = 7,
-) -> list[tuple]:
-    """Sorted, distinct bucket bounds for ``order_cols``; empty when one bucket suffices.
-
-    One sampled pass: each row is kept with probability
-    ``SAMPLES_PER_BUCKET / rows_per_bucket``, so the sample holds about
-    ``SAMPLES_PER_BUCKET`` rows per bucket needed and no count is taken first.
-    The sample is capped; bounds only steer the balance of buckets, never
-    which rows a result holds.
-    """
-    fraction = min(1.0, SAMPLES_PER_BUCKET / max(rows_per_bucket, 1))
-    cap = max_buckets * SAMPLES_PER_BUCKET
-    sample = [tuple(r) for r in df.select(*order_cols).sample(False, fraction, seed).limit(cap).collect()]
-    buckets = min(max_buckets, math.ceil(len(sample) / SAMPLES_PER_BUCKET))
-    if buckets <= 1 or len(sample) < 2:
-        return []
-    sample.sort(key=_sort_key)
-    picked: list[tuple] = []
-    for i in range(1, buckets):
-        bound = sample[min(len(sample) - 1, (i * len(sample)) // buckets)]
-        if not picked or _sort_key(bound) > _sort_key(picked[-1]):
-            picked.append(bound)
-    return picked
-
-
-def with_range_bucket(df: DataFrame, order_cols: Sequence[str], bounds: list[tuple], out: str = BUCKET) -> DataFrame:
-    """Add the range bucket (0..len(bounds)) of each row's ``order_cols`` tuple."""
-    if not bounds:
-        return df.withColumn(out, F.lit(0))
-    types = {f.name: f.dataType for f in df.schema.fields}
-    key = F.struct(*[F.col(c) for c in order_cols])
-    lits = [F.struct(*[_literal(v, types[c]).alias(c) for v, c in zip(b, order_cols)]) for b in bounds]
-    return df.withColumn(out, _bucket_of(key, lits, 0, len(lits)))
-
-
-def _bucket_offsets(bucketed: DataFrame) -> DataFrame:
-    counts = bucketed.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_sl_n"))
-    before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    # At most max_buckets rows: the global window and the broadcast are bounded.
-    return F.broadcast(
-        counts.select(BUCKET, F.coalesce(F.sum("_sl_n").over(before), F.lit(0)).alias("_sl_offset"))
-    )
 
+from sluice.session import stored
+
+PLACE = "_sl_place"
+PART = "_sl_part"
+#: ``monotonically_increasing_id`` holds the partition above these bits and the row's position in them.
+_POSITION_BITS = 33
 
-def _ordered(order_cols: Sequence[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in order_cols]
+
+def stored_in_order(df: DataFrame, order_cols: Sequence[str]) -> DataFrame:
+    """The rows written in ascending ``order_cols`` order, nulls first, with their part and their place.
+
+    Places grow along the order, over all parts.
+    """
+    order: list[Column] = [F.col(c).asc_nulls_first() for c in order_cols]
+    order.append(F.col("_sl_tie").asc())
+    ranged = df.withColumn("_sl_tie", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = stored(ranged.drop("_sl_tie").withColumn(PLACE, F.monotonically_increasing_id()), "ordered")
+    return placed.withColumn(PART, F.shiftright(PLACE, _POSITION_BITS))
 
 
-def dense_key(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    out: str,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
-) -> DataFrame:
+def dense_key(df: DataFrame, order_cols: Sequence[str], out: str) -> DataFrame:
     """Number rows 1..n (BIGINT) in ascending ``order_cols`` order, nulls first.
 
     Equal tuples take consecutive numbers in an order left open; pass enough
     columns to make the order total when repeatable keys matter.
     """
-    bounds = sample_bounds(df, order_cols, rows_per_bucket, max_buckets)
-    if not bounds:
-        # Small enough for one task: a single ordered window.
-        return df.withColumn(out, F.row_number().over(Window.orderBy(*_ordered(order_cols))).cast("bigint"))
-    bucketed = with_range_bucket(df, order_cols, bounds)
-    w = Window.partitionBy(BUCKET).orderBy(*_ordered(order_cols))
-    numbered = bucketed.withColumn("_sl_rn", F.row_number().over(w))
+    placed = stored_in_order(df, order_cols)
+    before = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per part, so the window in one task and the broadcast stay small.
+    offsets = placed.groupBy(PART).agg(F.count(F.lit(1)).alias("_sl_n")).select(
+        PART, F.coalesce(F.sum("_sl_n").over(before), F.lit(0)).alias("_sl_before"))
+    position = F.col(PLACE).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     return (
-        numbered.join(_bucket_offsets(bucketed), BUCKET)
-        .withColumn(out, (F.col("_sl_offset") + F.col("_sl_rn")).cast("bigint"))
-        .drop(BUCKET, "_sl_rn", "_sl_offset")
+        placed.join(F.broadcast(offsets), PART)
+        .withColumn(out, (F.col("_sl_before") + position + 1).cast("bigint"))
+        .drop(PART, PLACE, "_sl_before")
     )
 
 
-def global_rank(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    out: str,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
-) -> DataFrame:
-    """SQL ``rank()`` over the whole frame: 1 + rows strictly before; ties share the lowest rank."""
-    bounds = sample_bounds(df, order_cols, rows_per_bucket, max_buckets)
-    if not bounds:
-        return df.withColumn(out, F.rank().over(Window.orderBy(*_ordered(order_cols))).cast("bigint"))
-    bucketed = with_range_bucket(df, order_cols, bounds)
-    w = Window.partitionBy(BUCKET).orderBy(*_ordered(order_cols))
-    ranked = bucketed.withColumn("_sl_rk", F.rank().over(w))
-    return (
-        ranked.join(_bucket_offsets(bucketed), BUCKET)
-        .withColumn(out, (F.col("_sl_offset") + F.col("_sl_rk")).cast("bigint"))
-        .drop(BUCKET, "_sl_rk", "_sl_offset")
-    )
+def values_at(df: DataFrame, column: str, positions: Sequence[int]) -> list:
+    """The exact values at the given positions (from 1) of ``column`` in ascending order, nulls first."""
+    numbered = dense_key(df.select(column), [column], "_sl_position").where(F.col("_sl_position").isin(list(positions)))
+    found = {r["_sl_position"]: r[column] for r in numbered.collect()}
+    return [found[p] for p in positions]
 
 
-def next_in_group(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_cols: Sequence[str],
-    value_col: str,
-    out: str,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
-) -> DataFrame:
+def next_in_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value_col: str, out: str) -> DataFrame:
     """``lead(value_col) OVER (PARTITION BY group_cols ORDER BY order_cols)``, safe for hot groups.
 
-    Rows are range-bucketed on (group, order) tuples, so a group with very
-    many rows spans several buckets.  The window runs per (bucket, group); the
-    last row of a group inside a bucket takes the first value of the same
-    group in the next bucket that holds it, found on a frame with one row per
-    (bucket, group).
+    Rows are ordered by group first, so a group with very many rows spans several parts.  The window
+    runs per part and group.  Where a group goes on in a later part, its last row before takes the
+    first value there; at most one group crosses the end of a part, so those rows are broadcast.
     """
-    tuple_cols = [*group_cols, *order_cols]
-    bounds = sample_bounds(df, tuple_cols, rows_per_bucket, max_buckets)
-    bucketed = with_range_bucket(df, tuple_cols, bounds)
-    part = [BUCKET, *group_cols]
-    w = Window.partitionBy(*part).orderBy(*_ordered(order_cols))
-    local = bucketed.withColumn(out, F.lead(value_col).over(w)).withColumn(
-        "_sl_last", F.lead(F.lit(1)).over(w).isNull()
-    )
-    if not bounds:
-        return local.drop(BUCKET, "_sl_last")
-    firsts = bucketed.groupBy(*part).agg(
-        F.min(F.struct(*[F.col(c) for c in order_cols], F.col(value_col).alias("_sl_v"))).alias("_sl_first")
-    )
-    # One row per (bucket, group): a group has at most max_buckets of them.
-    following = firsts.select(
-        *part,
-        F.lead(F.col("_sl_first._sl_v")).over(Window.partitionBy(*group_cols).orderBy(BUCKET)).alias("_sl_next"),
-    )
+    placed = stored_in_order(df, [*group_cols, *order_cols])
+    local = placed.withColumn(out, F.lead(value_col).over(Window.partitionBy(PART, *group_cols).orderBy(PLACE)))
+    runs = placed.groupBy(PART, *group_cols).agg(
+        F.max(PLACE).alias("_sl_last"), F.min(F.struct(PLACE, F.col(value_col).alias("_sl_value"))).alias("_sl_first"))
+    following = F.lead("_sl_first").over(Window.partitionBy(*group_cols).orderBy(PART))
+    crossing = runs.select("_sl_last", following.alias("_sl_next")).where(F.col("_sl_next").isNotNull())
     return (
-        local.join(following, part, "left")
-        .withColumn(out, F.when(F.col("_sl_last"), F.col("_sl_next")).otherwise(F.col(out)))
-        .drop(BUCKET, "_sl_last", "_sl_next")
+        local.join(F.broadcast(crossing), F.col(PLACE) == F.col("_sl_last"), "left")
+        .withColumn(out, F.when(F.col("_sl_last").isNotNull(), F.col("_sl_next._sl_value")).otherwise(F.col(out)))
+        .drop(PART, PLACE, "_sl_last", "_sl_next")
     )

@@ -69,7 +69,7 @@ def superseded_rows(crm_cust_info: DataFrame) -> DataFrame:
         .withColumn("_rk", customer_rank_key())
     )
     best = versions.groupBy(F.col("cst_id").alias("_best_id")).agg(F.min("_rk").alias("_best"))
-    marked = skew_join(versions, best, ["cst_id"], ["_best_id"], "inner")
+    marked = skew_join(versions, best, ["cst_id"], ["_best_id"], "inner", probe="left")
     extra = F.col("_copies") - F.when(F.col("_rk").eqNullSafe(F.col("_best")), 1).otherwise(0)
     return repeat_rows(marked.withColumn("_extra", extra), "_extra").select(*CUSTOMER_COLUMNS)
 

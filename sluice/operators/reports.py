@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from sluice.functions import clean
 from sluice.operators.gold import STAR_CTES, StarSchema
 from sluice.operators.joins import skew_join
-from sluice.operators.ordering import global_rank
+from sluice.operators.ordering import values_at
 from sluice.operators.pairs import pairs_within_groups
 from sluice.operators.silver import CLEAN_LAYER_CTES
+from sluice.session import stored
 
 
 def _year(c: str) -> F.Column:
@@ -87,25 +88,27 @@ def build_cohort_retention(sales: DataFrame) -> DataFrame:
     )
 
 
-def build_rfm_scores(sales: DataFrame, as_of=None, **rank_opts) -> DataFrame:
-    """Recency, frequency and monetary scores 1..5 from global ranks (ties share the lowest rank)."""
+def build_rfm_scores(sales: DataFrame, as_of=None) -> DataFrame:
+    """Recency, frequency and monetary scores 1..5 from global ranks (ties share the lowest rank).
+
+    With n customers, a customer's score falls by one for each fifth of them that is strictly better.
+    So four exact values per measure, at the ends of the fifths, decide all scores; no rank is joined back.
+    """
     per = sales.where(F.col("sls_cust_id").isNotNull()).groupBy(F.col("sls_cust_id").alias("customer_id")).agg(
         F.max("sls_order_dt").alias("_last"),
         F.countDistinct("sls_ord_num").alias("frequency"),
         F.sum(F.coalesce(F.col("sls_sales"), F.lit(0))).cast("bigint").alias("monetary"),
     ).where(F.col("_last").isNotNull())
-    per = per.withColumn("recency_days", F.datediff(clean.as_of_lit(as_of), F.col("_last"))).drop("_last")
-    per = per.withColumn("_neg_f", -F.col("frequency")).withColumn("_neg_m", -F.col("monetary"))
-    ranked = global_rank(per, ["recency_days"], "_r", **rank_opts)
-    ranked = global_rank(ranked, ["_neg_f"], "_f", **rank_opts)
-    ranked = global_rank(ranked, ["_neg_m"], "_m", **rank_opts)
+    per = stored(per.withColumn("recency_days", F.datediff(clean.as_of_lit(as_of), F.col("_last"))).drop("_last"), "customers")
     n = per.count()
+    fifths = [-(-k * n // 5) for k in range(1, 5)] if n else []
 
-    def score(r: str) -> F.Column:
-        return (F.lit(5) - F.floor(F.lit(5) * (F.col(r) - 1) / F.lit(max(n, 1)))).cast("int")
+    def score(measure: F.Column) -> F.Column:
+        ends = values_at(per.select(measure.alias("_measure")), "_measure", fifths) if n else []
+        return sum((-(measure > end).cast("int") for end in ends), F.lit(5))
 
-    out = ranked.select("customer_id", "recency_days", "frequency", "monetary",
-                        score("_r").alias("r_score"), score("_f").alias("f_score"), score("_m").alias("m_score"))
+    out = per.select("customer_id", "recency_days", "frequency", "monetary", score(F.col("recency_days")).alias("r_score"),
+                     score(-F.col("frequency")).alias("f_score"), score(-F.col("monetary")).alias("m_score"))
     return out.withColumn("rfm", F.concat_ws("", "r_score", "f_score", "m_score"))
 
 
@@ -168,7 +171,7 @@ def build_price_outliers(sales: DataFrame, factor: float = 3.0) -> DataFrame:
     medians = cum.groupBy(F.col("sls_prd_key").alias("_m_key")).agg(
         ((F.min(F.when(holds(lo), F.col("sls_price"))) + F.min(F.when(holds(hi), F.col("sls_price")))) / 2.0).alias("median_price")
     )
-    joined = skew_join(priced, medians, ["sls_prd_key"], ["_m_key"], "inner")
+    joined = skew_join(priced, medians, ["sls_prd_key"], ["_m_key"], "inner", probe="left")
     far = (F.col("sls_price") > factor * F.col("median_price")) | (F.col("sls_price") < F.col("median_price") / factor)
     return joined.where(far).select(
         F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("product_number"),

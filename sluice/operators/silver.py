@@ -64,7 +64,7 @@ def clean_customers(crm_cust_info: DataFrame) -> DataFrame:
     )
 
 
-def clean_products(crm_prd_info: DataFrame, **bucket_opts) -> DataFrame:
+def clean_products(crm_prd_info: DataFrame) -> DataFrame:
     """Split keys, default cost, decode line, and end each version the day before the next one starts.
 
     Versions chain by the raw key (so one product number under two category
@@ -77,7 +77,6 @@ def clean_products(crm_prd_info: DataFrame, **bucket_opts) -> DataFrame:
         ["prd_start_dt", "prd_id"],
         "prd_start_dt",
         "_next_start",
-        **bucket_opts,
     )
     return chained.select(
         "prd_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -61,5 +61,12 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
     return f"{work_root(spark)}/sluice/{kind}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """Compute a frame once: written as Parquet to the shared work folder and read back, which cuts its lineage."""
+    path = f"{new_run_dir(df.sparkSession, kind)}/table.parquet"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -3,13 +3,23 @@
 import itertools
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sluice.operators.joins import hot_keys_per_set, skew_join
-from sluice.operators.ordering import dense_key, global_rank, next_in_group
+from sluice.operators.joins import hot_keys_per_set, mark_rows, skew_join
+from sluice.operators.ordering import PART, dense_key, next_in_group, stored_in_order, values_at
 from sluice.operators.pairs import pairs_within_groups
 from sluice.operators.rows import repeat_rows
+from sluice.session import stored
+
+
+@pytest.fixture
+def many_parts(spark):
+    """Keep small inputs in as many parts as the session has shuffle partitions."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
 def _rows(df, cols):
@@ -23,49 +33,63 @@ def _frame(spark):
     return spark.createDataFrame(data, "k int, s string, v int, id int")
 
 
-def test_dense_key_with_buckets_equals_row_number(spark):
+def test_dense_key_equals_row_number(spark, many_parts):
     df = _frame(spark)
     order = ["k", "s", "v", "id"]
-    ours = dense_key(df, order, "key", rows_per_bucket=50)
+    ours = dense_key(df, order, "key")
     plain = df.withColumn("key", F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])).cast("bigint"))
     got = {r.key: tuple(r[c] for c in order) for r in ours.collect()}
     want = {r.key: tuple(r[c] for c in order) for r in plain.collect()}
     assert got == want and sorted(got) == list(range(1, df.count() + 1))
 
 
-def test_global_rank_with_buckets_equals_rank(spark):
+def test_values_at_positions_of_the_sorted_column(spark):
     df = _frame(spark)
-    ours = global_rank(df, ["k", "v"], "rk", rows_per_bucket=40)
-    plain = df.withColumn("rk", F.rank().over(Window.orderBy(F.col("k").asc_nulls_first(), F.col("v").asc_nulls_first())).cast("bigint"))
-    assert _rows(ours, ["k", "s", "v", "id", "rk"]) == _rows(plain, ["k", "s", "v", "id", "rk"])
+    ordered = sorted((r.v for r in df.collect()), key=lambda v: (v is not None, v or 0))
+    places = [1, 47, 300, len(ordered)]
+    assert values_at(df, "v", places) == [ordered[p - 1] for p in places]
+
+
+def test_ties_are_split_over_parts(spark, many_parts):
+    df = spark.createDataFrame([(1,)] * 4000 + [(2,)] * 10, "v int")
+    sizes = [r["count"] for r in stored_in_order(df, ["v"]).groupBy(PART).count().collect()]
+    assert sum(sizes) == 4010 and max(sizes) < 2000
 
 
-def test_next_in_group_with_buckets_equals_lead(spark):
+def test_next_in_group_over_several_parts_equals_lead(spark, many_parts):
     df = _frame(spark).where(F.col("id").isNotNull())
-    ours = next_in_group(df, ["k"], ["id", "v"], "id", "nxt", rows_per_bucket=30)
+    ours = next_in_group(df, ["k"], ["id", "v"], "id", "nxt")
     w = Window.partitionBy("k").orderBy(F.col("id").asc_nulls_first(), F.col("v").asc_nulls_first())
     plain = df.withColumn("nxt", F.lead("id").over(w))
     assert _rows(ours, ["k", "s", "v", "id", "nxt"]) == _rows(plain, ["k", "s", "v", "id", "nxt"])
 
 
-def test_skew_join_hot_paths_equal_plain_join(spark):
+def test_skew_join_with_hot_keys_equals_plain_join(spark):
     left = _frame(spark)
     right = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "n"), (5, "z")], "rk int, label string")
     for how in ("left", "inner", "left_anti", "left_semi"):
         plain = left.join(right, left["k"] == right["rk"], how)
-        cols = plain.columns
-        for broadcast_rows in (10, 0):
-            ours = skew_join(left, right, ["k"], ["rk"], how, min_hot_rows=50, broadcast_rows=broadcast_rows)
-            assert _rows(ours, cols) == _rows(plain, cols), (how, broadcast_rows)
-
-
-def test_skew_join_right_hot_key(spark):
-    left = spark.createDataFrame([(1, "p"), (2, "q"), (None, "r")], "k int, tag string")
-    right = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 1), (3, 3)], "rk int, n int")
-    plain = left.join(right, left["k"] == right["rk"], "left")
-    for broadcast_rows in (1000, 5):
-        ours = skew_join(left, right, ["k"], ["rk"], "left", min_hot_rows=100, broadcast_rows=broadcast_rows, probe="right")
-        assert _rows(ours, plain.columns) == _rows(plain, plain.columns)
+        ours = skew_join(left, right, ["k"], ["rk"], how, min_hot_rows=50)
+        assert _rows(ours, plain.columns) == _rows(plain, plain.columns), how
+
+
+def test_skew_join_with_keys_hot_on_the_right_or_both_sides(spark):
+    left = spark.createDataFrame([(1, "p"), (2, "q"), (None, "r"), (4, "s")] + [(3, "t")] * 150, "k int, tag string")
+    right = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 1)] + [(3, i % 5) for i in range(120)], "rk int, n int")
+    for how in ("left", "inner"):
+        plain = left.join(right, left["k"] == right["rk"], how)
+        for probe in ("right", "both"):
+            ours = skew_join(left, right, ["k"], ["rk"], how, min_hot_rows=100, probe=probe)
+            assert _rows(ours, plain.columns) == _rows(plain, plain.columns), (how, probe)
+
+
+def test_skew_join_reads_each_side_once(spark):
+    left = mark_rows(stored(_frame(spark), "test"))
+    right = stored(spark.createDataFrame([(1, "a"), (2, "b")], "rk int, label string"), "test")
+    joined = skew_join(left, right, ["k"], ["rk"], left_hot=[(1,)], right_hot=[]).select("id", "label")
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2
+    assert joined.count() == left.count()
 
 
 def test_pairs_within_hot_groups_equal_brute_force(spark):
