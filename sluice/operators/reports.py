@@ -231,10 +231,11 @@ def build_product_pairs(sales: DataFrame, min_orders: int = 20, **pair_opts) ->
     ``pairs_within_groups``, which splits a huge basket over many tasks.
     """
     baskets = sales.select(F.col("sls_ord_num").alias("order"), F.col("sls_prd_key").alias("product")).distinct()
+    baskets = stored(baskets, "baskets")
     total = baskets.select("order").distinct().count()
     item_orders = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("_orders"))
     frequent = item_orders.where(F.col("_orders") >= min_orders)
-    kept = baskets.join(frequent.select("product"), "product", "left_semi")
+    kept = skew_join(baskets, frequent.select(F.col("product").alias("_frequent")), ["product"], ["_frequent"], "left_semi")
     pairs = pairs_within_groups(kept, ["order"], "product", **pair_opts).groupBy(
         F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b")).agg(F.count(F.lit(1)).alias("orders")).where(
         F.col("orders") >= min_orders)
