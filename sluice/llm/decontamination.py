@@ -38,7 +38,7 @@ def fingerprints(shingles: np.ndarray, starts: np.ndarray, width: int) -> np.nda
 
 
 def weighted_jaccard(a: np.ndarray, b: np.ndarray) -> float:
-    """Similarity of two sorted shingle lists of equal length, each shingle weighted by its number of occurrences."""
+    """Similarity of two shingle lists, each shingle weighted by its number of occurrences."""
     values, place = np.unique(np.concatenate([a, b]), return_inverse=True)
     x, y = (np.bincount(p, minlength=len(values)) for p in (place[: len(a)], place[len(a) :]))
     return float(np.minimum(x, y).sum() / np.maximum(x, y).sum())
@@ -91,16 +91,27 @@ class Finder:
                         for found in self._in_text(shingles[a:b], own[own < b - a], k):
                             yield block.row + row, *found
 
+    def _least(self, a: int, b: int) -> int:
+        """Shingles that lists of ``a`` and ``b`` shingles share at least if they are similar enough."""
+        return -(-self.percent * (a + b) // (100 + self.percent))
+
     def _in_text(self, shingles: np.ndarray, hits: np.ndarray, k: int) -> Iterator[tuple[int, int, int, float]]:
         known = np.zeros(len(shingles) + 1, np.int64)
         known[hits + 1] = 1
         np.cumsum(known, out=known)
         for n, items in self.items.items():
             width = n - k + 1
-            if min(n, SHINGLE_WORDS) != k or width > len(shingles):
+            if min(n, SHINGLE_WORDS) != k:
                 continue
             # A window this similar to an item holds at least that many of the benchmark's shingles.
-            least = -(-2 * self.percent * width // (100 + self.percent))
+            least = self._least(min(width, len(shingles)), width)
+            if width > len(shingles):
+                if known[-1] >= least:
+                    for i in np.flatnonzero(np.isin(items.shingles, shingles).sum(axis=1) >= least).tolist():
+                        similar = weighted_jaccard(shingles, items.shingles[i])
+                        if 100 * similar >= self.percent:
+                            yield items.ids[i], 0, len(shingles) + k - 1, similar
+                continue
             starts = np.flatnonzero(known[width:] - known[:-width] >= least)
             if not len(starts):
                 continue
@@ -136,8 +147,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, percent: int = 80)
 
     Every window of an item's length in words is fingerprinted where enough of its 5-word shingles
     occur in the benchmark at all, which any similar window meets.  Fingerprints within 23 of 64 bits
-    are found by block, then similarity is computed over the weighted shingles.  Case and punctuation
-    don't count.  Null and empty texts, of documents or items, match nothing; repeated rows match
+    are found by block, then similarity is computed over the weighted shingles.  A text shorter than an
+    item is one window, compared without fingerprints.  Case and punctuation don't count.  Null and empty texts, of documents or items, match nothing; repeated rows match
     each time; an empty benchmark gives no rows.
     """
     spark = docs.sparkSession
