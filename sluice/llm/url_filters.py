@@ -57,11 +57,23 @@ def plain_url(url: Column) -> Column:
     return F.concat(F.lit("http://"), F.regexp_replace(host_of(bare), r"^(www|m)\.", ""), F.regexp_extract(bare, r"://[^/?#]*([\s\S]*)", 1))
 
 
+def _without_dots(path: Column) -> Column:
+    """``path``, which starts with a slash, with its ``.`` and ``..`` steps taken; none leads above the root."""
+    steps = F.split(F.regexp_replace(F.substr(path, F.lit(2)), r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    walk = lambda done, step: (F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+                               .when(step == ".", done).otherwise(F.concat(done, F.array(step))))
+    walked = F.concat(F.lit("/"), F.array_join(F.aggregate(steps, F.array().cast("array<string>"), walk), "/"))
+    return F.when(path.rlike(r"/\.\.?(/|$)"), walked).otherwise(path)
+
+
 def _absolute(link: Column, url: Column) -> Column:
-    """``link`` as a full address; links relative to the page's folder, and empty ones, give null."""
-    link = F.replace(link, F.lit("&amp;"), F.lit("&"))
+    """``link`` on the page ``url`` as a full address; empty links, mere fragments and schemes without ``://`` give null."""
+    site, path = F.regexp_extract(url, r"^([^/?#]*://[^/?#]*)", 1), F.regexp_extract(link, r"^[^?#]*", 0)
+    folder = F.when(path.startswith("/"), "").otherwise(F.concat(F.lit("/"), F.regexp_extract(path_of(url), r"^/([\s\S]*/)?", 1)))
     return (F.when(link.rlike("^[A-Za-z]+://"), link).when(link.startswith("//"), F.concat(F.lit("http:"), link))
-            .when(link.startswith("/"), F.concat(F.regexp_extract(url, r"^([^/?#]*://[^/?#]*)", 1), link)))
+            .when((link == "") | link.startswith("#") | link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+            .when(link.startswith("?"), F.concat(site, path_of(url), link))
+            .otherwise(F.concat(site, _without_dots(F.concat(folder, path)), F.regexp_extract(link, r"[?#][\s\S]*$", 0))))
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
@@ -69,9 +81,13 @@ def alias_links(pages: DataFrame) -> DataFrame:
     tag = lambda pattern: F.regexp_extract("html", pattern, 0)
     canonical = F.regexp_extract(tag(r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""), r"(?i)\bhref" + ATTRIBUTE, 1)
     refresh = F.regexp_extract(tag(r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>"""), r"(?i)\burl" + ATTRIBUTE, 1)
+    base = F.regexp_extract(tag(r"(?i)<base\b[^>]*\bhref\b[^>]*>"), r"(?i)\bhref" + ATTRIBUTE, 1)
     url = F.col("url")
-    targets = F.array(plain_url(url), _absolute(canonical, url), _absolute(refresh, url))
-    near = pages.where(F.contains(url, F.lit("://"))).select(F.col("url").alias("src"), F.explode(targets).alias("dst"))
+    links = (F.struct(F.replace(link, F.lit("&amp;"), F.lit("&")).alias("link"), F.when(link != "", base).alias("base")) for link in (canonical, refresh))
+    usual = F.struct(plain_url(url).alias("link"), F.lit("").alias("base"))
+    found = pages.where(F.contains(url, F.lit("://"))).select("url", F.explode(F.array(usual, *links)).alias("to"))
+    dst = _absolute(F.col("to.link"), F.coalesce(_absolute(F.col("to.base"), url), url))
+    near = found.select(F.col("url").alias("src"), dst.alias("dst"))
     far = near.where("dst IS NOT NULL")
     return far.unionByName(far.select(F.col("dst").alias("src"), plain_url(F.col("dst")).alias("dst"))).where("src != dst").distinct()
 
