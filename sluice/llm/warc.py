@@ -24,6 +24,8 @@ FILE_BYTES = 32 << 20
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 _ID = "urn:page:"
+#: Bytes unpacked at a time when a damaged member is read again.
+_STEP = 1024
 
 
 class Record(NamedTuple):
@@ -36,7 +38,7 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes ``start`` to ``end`` of a file that hold no valid record, and why reading stopped there."""
+    """Bytes ``start`` to ``end`` of a file that hold no valid record, or a damaged gzip member, and the first failed check."""
 
     start: int
     end: int
@@ -83,49 +85,74 @@ def _parse(data: bytes, at: int) -> tuple[Record, int]:
     return Record(headers, block), end + 8 + int(size)
 
 
-def _read_at(data: bytes, at: int) -> tuple[list[Record], int]:
-    """The records of the gzip member at ``at``, or the plain record there, and where they end."""
-    if data[at : at + 2] != b"\x1f\x8b":
-        record, end = _parse(data, at)
-        return [record], end
+def _unpack(data: bytes, at: int) -> tuple[bytes, int | None, str | None]:
+    """What the gzip member at ``at`` holds, where it ends, and what is wrong with it; a damaged one gives all bytes before the error."""
     unpacker = zlib.decompressobj(31)
     try:
         plain = unpacker.decompress(memoryview(data)[at:])
+        return (plain, len(data) - len(unpacker.unused_data), None) if unpacker.eof else (plain, None, "member is cut")
     except zlib.error as e:
-        raise ValueError(str(e)) from e
-    if not unpacker.eof:
-        raise ValueError("member is cut")
+        reason = str(e)
+    unpacker, parts = zlib.decompressobj(31), []
+    for start in range(at, len(data), _STEP):
+        piece, before = data[start : start + _STEP], unpacker.copy()
+        try:
+            parts.append(unpacker.decompress(piece))
+        except zlib.error:
+            break
+    try:  # byte by byte up to the error, which would take the rest of its piece along
+        for i in range(len(piece)):
+            rest = piece[i : i + 1]
+            while found := before.decompress(rest, 1):
+                parts.append(found)
+                rest = before.unconsumed_tail
+    except zlib.error:
+        pass
+    return b"".join(parts), None, reason
+
+
+def _read_at(data: bytes, at: int) -> tuple[list[Record], int | None, str | None]:
+    """The valid records of the gzip member at ``at``, or the plain record there, where they end if known, and the first failed check."""
+    if data[at : at + 2] != b"\x1f\x8b":
+        try:
+            record, end = _parse(data, at)
+            return [record], end, None
+        except ValueError as e:
+            return [], None, str(e)
+    plain, end, reason = _unpack(data, at)
     records, inner = [], 0
     while inner < len(plain):
-        record, inner = _parse(plain, inner)
-        records.append(record)
-    return records, len(data) - len(unpacker.unused_data)
+        try:
+            record, inner = _parse(plain, inner)
+            records.append(record)
+        except ValueError as e:
+            reason = reason or str(e)
+            m = _VERSION.search(plain, inner + 1)
+            inner = m.start() if m else len(plain)
+    return records, end, reason
 
 
 def read_records(data: bytes) -> Iterator[Record | Gap]:
     """Every valid record of a file, compressed or plain, and the gaps between them.
 
-    After a failed check, reading goes on at the next gzip member or version line from which a
-    record can be read whole.
+    After a failed check, reading goes on at the next version line, also inside a gzip member, or at
+    the next member.  A damaged member gives its valid records first and then a gap from its start.
     """
-    at = 0
+    at, gap = 0, None
     while at < len(data):
-        try:
-            records, end = _read_at(data, at)
-            yield from records
-            at = end
-        except ValueError as e:
-            start, reason = at, str(e)
-            while m := _START.search(data, at + 1):
-                at = m.start()
-                try:
-                    _read_at(data, at)
-                    break
-                except ValueError:
-                    continue
-            else:
-                at = len(data)
-            yield Gap(start, at, reason)
+        records, end, reason = _read_at(data, at)
+        if gap and (records or not reason):
+            yield gap
+            gap = None
+        yield from records
+        if end is None:
+            m = _START.search(data, at + 1)
+            end = m.start() if m else len(data)
+        if reason:
+            gap = gap._replace(end=end) if gap else Gap(at, end, reason)
+        at = end
+    if gap:
+        yield gap
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:00Z", least_bytes: int = 0) -> DataFrame:
