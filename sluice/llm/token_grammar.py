@@ -20,7 +20,8 @@ END = 2
 MAGIC = b"TOKGRAM1"
 #: A file is closed once it holds this many tokens.
 FILE_TOKENS = 2_000_000
-LEAST_USES, LEAST_GAIN = 4, 0.01
+#: A pair that occurs so often, without overlap, becomes a rule.
+LEAST_USES = 4
 _SLOTS = 20
 _TEXTS = 256
 
@@ -55,36 +56,54 @@ class Grammar:
 
 
 def compress(tokens: np.ndarray) -> Grammar:
-    """Replace frequent pairs by new symbols, round by round, until a round shortens the sequence by under 1 %.
+    """Replace frequent pairs by new symbols, round by round, until no pair occurs ``LEAST_USES`` times.
 
     A round replaces many pairs at once.  Where two of them overlap, the more frequent one wins.
     """
     symbols = tokens.astype(np.uint32)
     first = following = int(symbols.max(initial=0)) + 1
     rules = [np.zeros((0, 2), np.uint32)]
-    seed = np.uint64(0x9E3779B97F4A7C15)
-    while len(symbols) > 1:
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        slot = (pairs * seed >> np.uint64(64 - _SLOTS)).astype(np.int64)
-        seed = seed * np.uint64(0x5851F42D4C957F2D)
-        owner = np.zeros(1 << _SLOTS, np.uint64)
-        owner[slot] = pairs  # one pair for each slot; the others wait for a round with another hash
-        uses = np.bincount(slot[owner[slot] == pairs], minlength=1 << _SLOTS)
-        weight = np.zeros(len(pairs) + 2, np.int64)
-        weight[1:-1] = np.where(owner[slot] == pairs, uses[slot], 0)
-        weight[weight < LEAST_USES] = 0
-        taken = np.flatnonzero((weight[1:-1] > weight[:-2]) & (weight[1:-1] >= weight[2:]))
-        if len(taken) < LEAST_GAIN * len(symbols):
+    # Where a pair starts that may be frequent.  Only pairs with a new symbol can become so later.
+    open_at = np.arange(len(symbols) - 1)
+    while len(open_at):
+        pairs = symbols[open_at].astype(np.uint64) << np.uint64(32) | symbols[open_at + 1]
+        slot = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOTS)).astype(np.int32)
+        likely = np.bincount(slot, minlength=1 << _SLOTS)[slot] >= LEAST_USES
+        open_at, pairs = open_at[likely], pairs[likely]
+        # Of a run of one symbol, every other pair counts.
+        new_run = np.ones(len(pairs), bool)
+        new_run[1:] = (pairs[1:] != pairs[:-1]) | (open_at[1:] != open_at[:-1] + 1)
+        place = np.arange(len(pairs))
+        counted = (place - np.maximum.accumulate(np.where(new_run, place, 0))) % 2 == 0
+        values, kind = np.unique(pairs, return_inverse=True)
+        uses = np.bincount(kind[counted], minlength=len(values))
+        rank = np.empty(len(values), np.int64)
+        rank[np.argsort(uses, kind="stable")] = np.arange(1, len(values) + 1)
+        frequent = uses[kind] >= LEAST_USES
+        open_at, kind, counted = open_at[frequent], kind[frequent], counted[frequent]
+        if not len(open_at):
             break
-        used = np.flatnonzero(np.bincount(slot[taken], minlength=1 << _SLOTS))
-        names = np.zeros(1 << _SLOTS, np.uint32)
+        weight = np.zeros(len(symbols) + 1, np.int64)
+        weight[open_at[counted] + 1] = rank[kind[counted]]
+        own = weight[open_at + 1]
+        wins = (own > weight[open_at]) & (own > weight[open_at + 2])
+        # A pair that others left too few places waits for a later round; the most frequent one keeps all of its own.
+        won = np.bincount(kind[wins], minlength=len(values))
+        wins &= won[kind] >= LEAST_USES
+        used = np.flatnonzero(won >= LEAST_USES)
+        names = np.zeros(len(values), np.uint32)
         names[used] = np.arange(following, following + len(used), dtype=np.uint32)
         following += len(used)
-        rules.append(np.stack([owner[used] >> np.uint64(32), owner[used] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
-        symbols[taken] = names[slot[taken]]
+        rules.append(np.stack([values[used] >> np.uint64(32), values[used] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
+        taken = open_at[wins]
+        symbols[taken] = names[kind[wins]]
         keep = np.ones(len(symbols), bool)
         keep[taken + 1] = False
-        symbols = symbols[keep]
+        still = np.zeros(len(symbols), bool)
+        still[open_at] = still[taken] = True
+        still[np.maximum(taken - 1, 0)] = True
+        symbols, still = symbols[keep], still[keep]
+        open_at = np.flatnonzero(still[:-1])
     return Grammar(symbols, np.concatenate(rules), first)
 
 
