@@ -91,7 +91,7 @@ def calibrate(logits: np.ndarray, labels: np.ndarray, steps: int = 200) -> tuple
     return max(scale, 1e-3), shift
 
 
-def recall_threshold(probabilities: np.ndarray, labels: np.ndarray, recall: float, floor: float = 0.5) -> float:
-    """The highest threshold that still finds the share ``recall`` of true findings, but at least ``floor``."""
+def recall_threshold(probabilities: np.ndarray, labels: np.ndarray, recall: float) -> float:
+    """The highest threshold that still finds the share ``recall`` of true findings."""
     true = np.sort(probabilities[labels > 0])
-    return max(floor, float(true[int((1 - recall) * len(true))])) if len(true) else 1.0
+    return float(true[int((1 - recall) * len(true))]) if len(true) else 1.0
