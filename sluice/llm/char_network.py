@@ -2,24 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
 
 #: Characters of context on either side of a candidate, and characters of the candidate itself.
 CONTEXT, CANDIDATE = 24, 48
+#: A longer candidate is seen in parts that start so many characters apart: any 41 characters stand whole in one.
+STRIDE = 8
 LENGTH = 2 * CONTEXT + CANDIDATE
 SYMBOLS, EMBEDDED, KERNEL, FILTERS = 128, 8, 5, 16
 
 
+def parts(window: tuple[str, str, str]) -> Iterator[tuple[str, str, str]]:
+    """The window (text before, candidate, text after), or overlapping ones that cover a candidate of over 48 characters."""
+    before, candidate, after = window
+    if len(candidate) <= CANDIDATE:
+        yield window
+        return
+    text, first, last = before + candidate + after, len(before), len(before) + len(candidate) - CANDIDATE
+    for a in [*range(first, last, STRIDE), last]:
+        yield text[max(0, a - CONTEXT) : a], text[a : a + CANDIDATE], text[a + CANDIDATE : a + CANDIDATE + CONTEXT]
+
+
 def encode(windows: list[tuple[str, str, str]]) -> np.ndarray:
     """(text before, candidate, text after) as character codes; the part within the candidate is shifted by 128.
 
-    Characters outside ASCII share one code, and missing ones are 0.  Of a longer candidate the first
-    24 and last 24 characters are seen.
+    Characters outside ASCII share one code, and missing ones are 0.  Candidates have at most 48
+    characters; ``parts`` cuts longer ones.
     """
     out = np.zeros((len(windows), LENGTH), np.int64)
     for row, (before, candidate, after) in zip(out, windows, strict=True):
-        if len(candidate) > CANDIDATE:
-            candidate = candidate[: CANDIDATE // 2] + candidate[-CANDIDATE // 2 :]
         before, after = before[-CONTEXT:], after[:CONTEXT]
         codes = np.array([min(ord(c), SYMBOLS - 1) for c in before + candidate + after], np.int64)
         codes[len(before) : len(before) + len(candidate)] += SYMBOLS
@@ -49,6 +63,14 @@ class CharNetwork:
         parts = [self._forward(codes[i : i + batch])[3] for i in range(0, len(codes), batch)]
         return np.concatenate(parts) if parts else np.zeros(0, np.float32)
 
+    def highest_logits(self, windows: list[tuple[str, str, str]], batch: int = 1024) -> np.ndarray:
+        """Per window, the highest logit of its parts."""
+        best = np.full(len(windows), -np.inf, np.float32)
+        every = ((row, part) for row, window in enumerate(windows) for part in parts(window))
+        while some := list(islice(every, batch)):
+            np.maximum.at(best, [row for row, _ in some], self.logits(encode([part for _, part in some])))
+        return best
+
     def _gradients(self, codes: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         w = self.weights
         patches, active, pooled, logits = self._forward(codes)

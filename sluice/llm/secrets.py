@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.char_network import CONTEXT, CharNetwork, calibrate, encode, recall_threshold
+from sluice.llm.char_network import CONTEXT, CharNetwork, calibrate, encode, parts, recall_threshold
 
 ASSIGN, ACCESS, HEX, LEARNED = "assign", "access", "hex", "learned"
 KINDS = (ASSIGN, ACCESS, HEX, LEARNED)
@@ -43,7 +43,7 @@ class Scanner(NamedTuple):
     threshold: float
 
     def scores(self, windows: list[tuple[str, str, str]]) -> np.ndarray:
-        logits = self.scale * self.network.logits(encode(windows)) + self.shift
+        logits = self.scale * self.network.highest_logits(windows) + self.shift
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
@@ -118,6 +118,7 @@ def train(windows: list[tuple[str, str, str]], labels: np.ndarray, recall: float
     """Fit on three quarters of the labelled windows; calibrate and set the threshold on the rest.
 
     Half of the training windows lose their context, so that a key is known by its own characters too.
+    Of a long candidate, training sees one part, and its score is that of its highest part.
     With one label only, nothing can be learned: no candidate beyond the patterns is accepted.
     """
     network = CharNetwork(seed)
@@ -126,8 +127,9 @@ def train(windows: list[tuple[str, str, str]], labels: np.ndarray, recall: float
     order = np.random.default_rng(seed).permutation(len(windows))
     held, fitted = np.array_split(order, [len(order) // 4])
     shown = [windows[i] if n % 2 else ("", windows[i][1], "") for n, i in enumerate(fitted)]
-    network.fit(encode(shown), labels[fitted])
-    logits = network.logits(encode([windows[i] for i in held]))
+    cut = [list(parts(w)) for w in shown]
+    network.fit(encode([p[n % len(p)] for n, p in enumerate(cut)]), labels[fitted])
+    logits = network.highest_logits([windows[i] for i in held])
     scale, shift = calibrate(logits, labels[held])
     probabilities = 1 / (1 + np.exp(-np.clip(scale * logits + shift, -30, 30)))
     return Scanner(network, scale, shift, recall_threshold(probabilities, labels[held], recall))
