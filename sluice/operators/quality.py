@@ -9,9 +9,10 @@ joins that meet the hot customer account go through ``skew_join``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions import clean
@@ -21,6 +22,7 @@ from sluice.operators.joins import skew_join
 from sluice.operators.ordering import next_in_group
 from sluice.operators.rows import repeat_rows
 from sluice.operators.silver import CUSTOMER_COLUMNS, customer_rank_key
+from sluice.session import new_run_dir, stored
 from sluice.sources.tables import RAW_SCHEMAS, RawTables
 
 MIN_BIRTHDATE = dt.date(1924, 1, 1)
@@ -149,14 +151,57 @@ def cleaned_preview(crm_prd_info: DataFrame, crm_cust_info: DataFrame) -> DataFr
 
 # Measures and dates
 
+# Conditions take a prefix, for columns inside a struct.
+
+def is_bad_measure() -> Column:
+    return F.col("prd_cost").isNull() | (F.col("prd_cost") < 0)
+
+
+def is_bad_int_date(at: str = "") -> Column:
+    d = F.col(f"{at}sls_order_dt")
+    return (d <= 0) | (F.length(d.cast("string")) != 8)
+
+
+def is_order_out_of_range(at: str, is_int: bool, order_lo: int = MIN_ORDER_INT, order_hi: int = MAX_ORDER_INT) -> Column:
+    order = F.col(f"{at}sls_order_dt")
+    lo, hi = [F.lit(x) if is_int else F.to_date(F.lit(str(x)), "yyyyMMdd") for x in (order_lo, order_hi)]
+    return (order > hi) | (order < lo)
+
+
+def is_birthdate_out_of_range(as_of=None, birth_lo: dt.date = MIN_BIRTHDATE) -> Column:
+    return (F.col("bdate") < F.lit(birth_lo)) | (F.col("bdate") > clean.as_of_lit(as_of))
+
+
+def is_date_order_broken(at: str = "") -> Column:
+    o = F.col(f"{at}sls_order_dt")
+    return (o > F.col(f"{at}sls_ship_dt")) | (o > F.col(f"{at}sls_due_dt"))
+
+
+def is_interval_broken() -> Column:
+    return F.col("prd_end_dt").isNotNull() & (F.col("prd_end_dt") < F.col("prd_start_dt"))
+
+
+def _measures(at: str) -> list[Column]:
+    return [F.col(f"{at}{c}") for c in ("sls_sales", "sls_quantity", "sls_price")]
+
+
+def is_inconsistent(at: str = "") -> Column:
+    s, q, p = _measures(at)
+    return (s != q * p) | s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0)
+
+
+def repaired_measures(at: str = "") -> list[Column]:
+    s, q, p = _measures(at)
+    return [clean.repaired_sales(s, q, p).alias("sls_sales"), q.alias("sls_quantity"), clean.repaired_price(s, q, p).alias("sls_price")]
+
+
 def bad_measure(products: DataFrame) -> DataFrame:
-    return products.where(F.col("prd_cost").isNull() | (F.col("prd_cost") < 0)).select("prd_id", "prd_key", "prd_cost")
+    return products.where(is_bad_measure()).select("prd_id", "prd_key", "prd_cost")
 
 
 def bad_int_date(crm_sales_details: DataFrame) -> DataFrame:
-    d = F.col("sls_order_dt")
-    return crm_sales_details.where((d <= 0) | (F.length(d.cast("string")) != 8)).select(
-        "sls_ord_num", F.nullif(d, F.lit(0)).alias("sls_order_dt"), "sls_ship_dt", "sls_due_dt"
+    return crm_sales_details.where(is_bad_int_date()).select(
+        "sls_ord_num", F.nullif(F.col("sls_order_dt"), F.lit(0)).alias("sls_order_dt"), "sls_ship_dt", "sls_due_dt"
     )
 
 
@@ -167,30 +212,25 @@ def date_out_of_range(sales: DataFrame, erp_customers: DataFrame, as_of=None, or
     Works on integer (raw) and date (clean) order dates alike: the bounds take
     the column's type.
     """
-    order = F.col("sls_order_dt")
     is_int = dict(sales.dtypes)["sls_order_dt"] in ("int", "bigint")
-    lo = F.lit(order_lo) if is_int else F.to_date(F.lit(str(order_lo)), "yyyyMMdd")
-    hi = F.lit(order_hi) if is_int else F.to_date(F.lit(str(order_hi)), "yyyyMMdd")
-    orders = sales.where((order > hi) | (order < lo)).select(
-        F.lit("order_date").alias("check"), F.col("sls_ord_num").alias("key_value"), order.cast("string").alias("value")
+    orders = sales.where(is_order_out_of_range("", is_int, order_lo, order_hi)).select(
+        F.lit("order_date").alias("check"), F.col("sls_ord_num").alias("key_value"), F.col("sls_order_dt").cast("string").alias("value")
     )
-    b = F.col("bdate")
-    births = erp_customers.where((b < F.lit(birth_lo)) | (b > clean.as_of_lit(as_of))).select(
-        F.lit("birthdate").alias("check"), F.col("cid").alias("key_value"), F.date_format(b, "yyyy-MM-dd").alias("value")
+    births = erp_customers.where(is_birthdate_out_of_range(as_of, birth_lo)).select(
+        F.lit("birthdate").alias("check"), F.col("cid").alias("key_value"), F.date_format("bdate", "yyyy-MM-dd").alias("value")
     )
     return orders.unionByName(births)
 
 
 def date_order(sales: DataFrame) -> DataFrame:
-    o = F.col("sls_order_dt")
-    return sales.where((o > F.col("sls_ship_dt")) | (o > F.col("sls_due_dt"))).select(
+    return sales.where(is_date_order_broken()).select(
         "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_ship_dt", "sls_due_dt"
     )
 
 
 def interval_corrected(products: DataFrame) -> DataFrame:
     """Versions whose stated end lies before their start."""
-    return products.where(F.col("prd_end_dt").isNotNull() & (F.col("prd_end_dt") < F.col("prd_start_dt"))).select(
+    return products.where(is_interval_broken()).select(
         "prd_id", "prd_key", "prd_start_dt", "prd_end_dt"
     )
 
@@ -226,13 +266,7 @@ def interval_by_key(crm_prd_info: DataFrame, keys: list[str] | None = None, top:
 
 def sales_consistency(crm_sales_details: DataFrame) -> DataFrame:
     """Distinct repaired (sales, quantity, price) of lines breaking sales = quantity x price."""
-    s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    broken = (
-        (s != q * p) | s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0)
-    )
-    return crm_sales_details.where(broken).select(
-        clean.repaired_sales(s, q, p).alias("sls_sales"), q.alias("sls_quantity"), clean.repaired_price(s, q, p).alias("sls_price")
-    ).distinct()
+    return crm_sales_details.where(is_inconsistent()).select(*repaired_measures()).distinct()
 
 
 # Membership
@@ -640,77 +674,113 @@ class QualityFailure(RuntimeError):
     """A hard check found violations."""
 
 
-def report_checks(star: StarSchema, as_of=None) -> dict[tuple[str, str], DataFrame]:
-    """Violating rows per (layer, check).  Clean-layer checks use the clean columns of equal meaning."""
-    raw = star.raw
-    r = {t: raw.table(t) for t in silver_names()}
-    c = {
-        "crm_cust_info": star.customers, "crm_prd_info": star.products, "crm_sales_details": star.sales,
-        "erp_cust_az12": star.erp_customers, "erp_loc_a101": star.locations, "erp_px_cat_g1v2": star.categories,
-    }
-    current = product_rows(star.products.where(F.col("prd_end_dt").isNull()), star.categories)
-    cust_rows = customer_rows(star.customers, star.erp_customers, star.locations)
-    fanout = join_fanout(cust_rows, current)
-    genders = gender_agreement(cust_rows)
-    missing_keys = fact_keys(star.fact_sales)
-    orphan_c = orphan_customer(r["crm_sales_details"], star.customers, star.products)
-    orphan_e = orphan_erp_customer(r["erp_cust_az12"], r["erp_loc_a101"], star.customers)
-
-    checks = {
-        ("raw", "duplicate_keys"): duplicate_keys(r["crm_cust_info"], "cst_id", "crm_cust_info").unionByName(
-            duplicate_keys(r["crm_prd_info"], "prd_id", "crm_prd_info")),
-        ("raw", "duplicate_keys_over_two"): duplicate_keys_over(r["erp_cust_az12"], "cid", 2),
-        ("raw", "superseded_rows"): superseded_rows(r["crm_cust_info"]),
-        ("raw", "untrimmed"): untrimmed(r),
-        ("raw", "bad_measure"): bad_measure(r["crm_prd_info"]),
-        ("raw", "orphan_category"): orphan_category(r["crm_prd_info"], r["erp_px_cat_g1v2"]),
-        ("raw", "orphan_category_and_unsold"): orphan_category_and_unsold(r["crm_prd_info"], r["erp_px_cat_g1v2"], r["crm_sales_details"]),
-        ("raw", "orphan_customer"): orphan_c,
-        ("raw", "orphan_erp_customer"): orphan_e,
-        ("raw", "bad_int_date"): bad_int_date(r["crm_sales_details"]),
-        ("raw", "date_out_of_range"): date_out_of_range(r["crm_sales_details"], r["erp_cust_az12"], as_of),
-        ("raw", "date_order"): date_order(r["crm_sales_details"]),
-        ("raw", "interval_corrected"): interval_corrected(r["crm_prd_info"]),
-        ("raw", "sales_consistency"): sales_consistency(r["crm_sales_details"]),
-        ("raw", "join_fanout"): fanout,
-        ("raw", "gender_agreement"): genders,
-        ("raw", "fact_keys"): missing_keys,
-        ("clean", "duplicate_keys"): duplicate_keys(c["crm_cust_info"], "cst_id", "crm_cust_info").unionByName(
-            duplicate_keys(c["crm_prd_info"], "prd_id", "crm_prd_info")),
-        ("clean", "duplicate_keys_over_two"): duplicate_keys_over(c["erp_cust_az12"], "cid", 2),
-        ("clean", "superseded_rows"): superseded_rows(c["crm_cust_info"]),
-        ("clean", "untrimmed"): untrimmed(c),
-        ("clean", "bad_measure"): bad_measure(c["crm_prd_info"]),
-        ("clean", "orphan_category"): c["crm_prd_info"].join(
-            c["erp_px_cat_g1v2"].select(F.col("id").alias("_id")), F.col("cat_id") == F.col("_id"), "left_anti"),
-        ("clean", "orphan_category_and_unsold"): skew_join(
-            c["crm_prd_info"].join(c["erp_px_cat_g1v2"].select(F.col("id").alias("_id")), F.col("cat_id") == F.col("_id"), "left_anti"),
-            c["crm_sales_details"].select(F.col("sls_prd_key").alias("_sold")), ["prd_key"], ["_sold"], "left_anti"),
-        ("clean", "orphan_customer"): orphan_customer(c["crm_sales_details"], star.customers, star.products),
-        ("clean", "orphan_erp_customer"): skew_join(
-            c["erp_cust_az12"].select("cid").unionByName(c["erp_loc_a101"].select("cid")),
-            star.customers.select(F.col("cst_key").alias("_key")), ["cid"], ["_key"], "left_anti"),
-        ("clean", "date_out_of_range"): date_out_of_range(c["crm_sales_details"], c["erp_cust_az12"], as_of),
-        ("clean", "date_order"): date_order(c["crm_sales_details"]),
-        ("clean", "interval_corrected"): interval_corrected(c["crm_prd_info"]),
-        ("clean", "sales_consistency"): sales_consistency(c["crm_sales_details"]),
-        ("clean", "join_fanout"): fanout,
-        ("clean", "gender_agreement"): genders,
-        ("clean", "fact_keys"): missing_keys,
-    }
-    return checks
+LAYERS = ("raw", "clean")
+BOTH_LAYERS = (
+    "duplicate_keys", "duplicate_keys_over_two", "superseded_rows", "untrimmed", "bad_measure", "orphan_category", "orphan_category_and_unsold",
+    "orphan_customer", "orphan_erp_customer", "date_out_of_range", "date_order", "interval_corrected", "sales_consistency", "join_fanout",
+    "gender_agreement", "fact_keys",
+)
+REPORTED = [(layer, check) for layer in LAYERS for check in BOTH_LAYERS] + [("raw", "bad_int_date")]
+
+
+def _counts(row: DataFrame, layers: Sequence[str], **checks: str) -> DataFrame:
+    """(layer, check_name, violations) from a frame of one row, whose columns ``checks`` names by check."""
+    return row.select(F.inline(F.array(*[
+        F.struct(F.lit(layer).alias("layer"), F.lit(check).alias("check_name"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("violations"))
+        for check, c in checks.items() for layer in layers])))
+
+
+def _sales_counts(raw_sales: DataFrame) -> list[DataFrame]:
+    """Checks of single sales lines, raw and clean values side by side in one scan, and one for the distinct repaired amounts."""
+    both = raw_sales.select(F.struct(*raw_sales.columns).alias("raw"), F.struct(*silver.clean_sales_columns()).alias("clean"))
+    found = both.agg(
+        F.count_if(is_bad_int_date("raw.")).alias("bad_int"), F.count_if(is_date_order_broken("raw.")).alias("order_raw"),
+        F.count_if(is_date_order_broken("clean.")).alias("order_clean"), F.count_if(is_order_out_of_range("raw.", True)).alias("range_raw"),
+        F.count_if(is_order_out_of_range("clean.", False)).alias("range_clean"))
+    triples = [F.when(is_inconsistent(f"{layer}."), F.struct(F.lit(layer).alias("layer"), *repaired_measures(f"{layer}."))) for layer in LAYERS]
+    distinct = both.select(F.explode(F.array_compact(F.array(*triples))).alias("t")).distinct()
+    amounts = distinct.groupBy(F.col("t.layer").alias("layer")).agg(F.count(F.lit(1)).alias("violations"))
+    return [_counts(found, ["raw"], bad_int_date="bad_int", date_order="order_raw", date_out_of_range="range_raw"),
+            _counts(found, ["clean"], date_order="order_clean", date_out_of_range="range_clean"),
+            amounts.select("layer", F.lit("sales_consistency").alias("check_name"), "violations")]
+
+
+def _master_counts(tables: dict[str, DataFrame], layer: str, sold: DataFrame, as_of=None) -> list[DataFrame]:
+    """Checks of the customer, product and ERP tables of one layer, each counted per key value first."""
+    repeated = (F.col("n") > 1) | F.col("key").isNull()
+    n = F.count(F.lit(1)).alias("n")
+    customers = tables["crm_cust_info"].groupBy(F.col("cst_id").alias("key")).agg(n).agg(
+        F.count_if(repeated).alias("keys"), F.sum(F.when(F.col("key").isNotNull(), F.col("n") - 1)).alias("superseded"))
+    products = tables["crm_prd_info"].groupBy(F.col("prd_id").alias("key")).agg(
+        n, F.count_if(is_bad_measure()).alias("bad"), F.count_if(is_interval_broken()).alias("interval")).agg(
+        F.count_if(repeated).alias("keys"), F.sum("bad").alias("bad"), F.sum("interval").alias("interval"))
+    births = tables["erp_cust_az12"].groupBy(F.col("cid").alias("key")).agg(n, F.count_if(is_birthdate_out_of_range(as_of)).alias("range")).agg(
+        F.count_if((F.col("n") > 2) | F.col("key").isNull()).alias("keys"), F.sum("range").alias("range"))
+    raw = layer == "raw"
+    uncategorised = tables["crm_prd_info"].select(
+        (clean.category_id("prd_key") if raw else F.col("cat_id")).alias("_cat"), (clean.product_number("prd_key") if raw else F.col("prd_key")).alias("_number"),
+    ).join(tables["erp_px_cat_g1v2"].select(F.col("id").alias("_id")), F.col("_cat") == F.col("_id"), "left_anti").groupBy("_number").agg(n)
+    unsold = F.sum(F.when(F.col("_sold").isNull(), F.col("n")))
+    orphans = uncategorised.join(sold, F.col("_number") == F.col("_sold"), "left").agg(F.sum("n").alias("category"), unsold.alias("unsold"))
+    padded = [
+        df.select(F.explode(F.array_compact(F.array(*[
+            F.when(F.col(c) != clean.trim_spaces(c), F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))) for t, c in UNTRIMMED_COLUMNS if t == name
+        ]))).alias("cell")).distinct().agg(F.count(F.lit(1)).alias("cells"))
+        for name, df in tables.items() if any(t == name for t, _ in UNTRIMMED_COLUMNS)]
+    return [
+        _counts(customers, [layer], duplicate_keys="keys", superseded_rows="superseded"),
+        _counts(products, [layer], duplicate_keys="keys", bad_measure="bad", interval_corrected="interval"),
+        _counts(births, [layer], duplicate_keys_over_two="keys", date_out_of_range="range"),
+        _counts(orphans, [layer], orphan_category="category", orphan_category_and_unsold="unsold"),
+        *[_counts(cells, [layer], untrimmed="cells") for cells in padded]]
+
+
+def _star_counts(star: StarSchema, sold: DataFrame) -> list[DataFrame]:
+    """Checks of joins between the layers' tables, which are the same for both layers.
+
+    Neither the dimensions' keys nor the fact are needed: ``sold`` has the lines per customer and product,
+    and each stands for as many fact rows as its customer and product have dimension rows.
+    """
+    rows = stored(customer_rows(star.customers, star.erp_customers, star.locations), "quality_report")
+    per_customer = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_customers"))
+    per_product = product_rows(star.products, star.categories).groupBy("product_number").agg(F.count_if(F.col("end_date").isNull()).alias("_products"))
+    known = sold.join(per_customer, F.col("sls_cust_id") == F.col("customer_id"), "left").join(
+        per_product, F.col("sls_prd_key") == F.col("product_number"), "left")
+    times = F.greatest(F.coalesce("_customers", F.lit(1)), F.lit(1)) * F.greatest(F.coalesce("_products", F.lit(1)), F.lit(1))
+    unmatched = F.col("_customers").isNull() | (F.coalesce("_products", F.lit(0)) == 0)
+    missing = known.agg(
+        F.sum(F.when(unmatched, F.col("lines") * times)).alias("fact"),
+        (F.coalesce(F.sum(F.when(F.col("sls_cust_id").isNotNull() & F.col("_customers").isNull(), F.col("lines"))), F.lit(0))
+         + F.coalesce(F.sum(F.when(F.col("_products").isNull(), F.col("lines"))), F.lit(0))).alias("orphans"))
+    numbers = star.erp_customers.select("cid").unionByName(star.locations.select("cid")).groupBy("cid").agg(F.count(F.lit(1)).alias("n"))
+    strangers = numbers.join(star.customers.select(F.col("cst_key").alias("_key")), F.col("cid") == F.col("_key"), "left_anti").agg(F.sum("n").alias("n"))
+    return [
+        _counts(per_customer.agg(F.count_if(F.col("_customers") > 1).alias("n")), LAYERS, join_fanout="n"),
+        _counts(per_product.agg(F.count_if(F.col("_products") > 1).alias("n")), LAYERS, join_fanout="n"),
+        _counts(gender_agreement(rows).agg(F.count(F.lit(1)).alias("n")), LAYERS, gender_agreement="n"),
+        _counts(missing, LAYERS, fact_keys="fact", orphan_customer="orphans"),
+        _counts(strangers, LAYERS, orphan_erp_customer="n")]
 
 
 HARD_CHECKS = (("clean", "duplicate_keys"),)
 
 
 def build_quality_report(star: StarSchema, as_of=None) -> DataFrame:
-    counts = [
-        df.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(layer).alias("layer"), F.lit(name).alias("check_name"), "violations")
-        for (layer, name), df in report_checks(star, as_of).items()
-    ]
-    return _union(counts)
+    """Number of rows that each check returns, per layer, without building those rows.
+
+    The sales table is read three times, whatever the number of checks: for its single lines, for the
+    distinct amounts, and for the lines per customer and product, on which all its joins work.
+    """
+    raw = {t: star.raw.table(t) for t in silver_names()}
+    cleaned = {"crm_cust_info": star.customers, "crm_prd_info": star.products, "crm_sales_details": star.sales,
+               "erp_cust_az12": star.erp_customers, "erp_px_cat_g1v2": star.categories}
+    lines = stored(raw["crm_sales_details"].groupBy("sls_cust_id", "sls_prd_key").agg(F.count(F.lit(1)).alias("lines")), "quality_report")
+    numbers = stored(lines.select(F.col("sls_prd_key").alias("_sold")).distinct(), "quality_report")
+    parts = _sales_counts(raw["crm_sales_details"]) + _star_counts(star, lines)
+    for layer, tables in zip(LAYERS, (raw, cleaned), strict=True):
+        parts += _master_counts(tables, layer, numbers, as_of)
+    names = star.raw.spark.createDataFrame(REPORTED, "layer string, check_name string").withColumn("violations", F.lit(0).cast("bigint"))
+    return _union([names, *parts]).groupBy("layer", "check_name").agg(F.sum("violations").alias("violations"))
 
 
 def quality_report(spark: SparkSession, base_dir: str, target: str | None = None, as_of=None) -> DataFrame:
@@ -718,8 +788,6 @@ def quality_report(spark: SparkSession, base_dir: str, target: str | None = None
 
     The report is written first, so a failing run still leaves its report.
     """
-    from sluice.session import new_run_dir
-
     path = target or f"{new_run_dir(spark, 'quality_report')}/quality_report.parquet"
     build_quality_report(StarSchema(spark, base_dir, as_of), as_of).write.mode("overwrite").parquet(path)
     report = spark.read.parquet(path)
