@@ -35,6 +35,14 @@ def _bigsum(c) -> F.Column:
     return F.sum(c).cast("bigint")
 
 
+def _combined(lines: DataFrame, keys: list, counted: list[str]) -> DataFrame:
+    """Lines summed per ``keys`` and the columns of which distinct values will be counted.
+
+    Counting two kinds of distinct values repeats every row for each kind; these rows are far fewer.
+    """
+    return lines.groupBy(*keys, *counted).agg(F.sum("quantity").alias("quantity"), F.sum("sales").alias("sales"))
+
+
 # Orders and customers from clean sales lines
 
 def build_order_summary(sales: DataFrame) -> DataFrame:
@@ -264,20 +272,21 @@ def join_product(fact: DataFrame, dim_product: DataFrame, how: str = "inner") ->
 # ``join_product`` over published tables, or ``StarSchema.fact_wide`` (which carries both).
 
 def build_customer_behavior(with_customer: DataFrame) -> DataFrame:
-    return with_customer.groupBy("country", "gender").agg(
+    return _combined(with_customer, ["country", "gender"], ["customer_id", "order_number"]).groupBy("country", "gender").agg(
         F.countDistinct("customer_id").alias("customers"), F.countDistinct("order_number").alias("orders"),
         _bigsum("quantity").alias("quantity"), _bigsum("sales").alias("revenue"))
 
 
 def build_product_performance(with_product: DataFrame) -> DataFrame:
-    return with_product.groupBy("category", "subcategory").agg(
+    return _combined(with_product, ["category", "subcategory"], ["product_number", "order_number"]).groupBy("category", "subcategory").agg(
         F.countDistinct("product_number").alias("products"), F.countDistinct("order_number").alias("orders"),
         _bigsum("quantity").alias("quantity"), _bigsum("sales").alias("revenue"))
 
 
 def build_sales_trends(fact: DataFrame) -> DataFrame:
-    return fact.where(F.col("order_date").isNotNull()).groupBy(
-        _year("order_date").alias("order_year"), _month("order_date").alias("order_month")).agg(
+    months = [_year("order_date").alias("order_year"), _month("order_date").alias("order_month")]
+    dated = fact.where(F.col("order_date").isNotNull())
+    return _combined(dated, months, ["order_number", "customer_key"]).groupBy("order_year", "order_month").agg(
         _bigsum("sales").alias("revenue"), _bigsum("quantity").alias("quantity"),
         F.countDistinct("order_number").alias("orders"), F.countDistinct("customer_key").alias("customers"))
 
@@ -315,7 +324,7 @@ def build_customer_age_bands(with_customer: DataFrame, as_of=None) -> DataFrame:
     for lo, hi, name in AGE_BANDS:
         cond = (age <= hi) if lo is None else (age >= lo) if hi is None else (age >= lo) & (age <= hi)
         band = band.when(cond, name)
-    return with_customer.groupBy(band.alias("age_band")).agg(
+    return _combined(with_customer, [band.alias("age_band")], ["customer_id", "order_number"]).groupBy("age_band").agg(
         F.countDistinct("customer_id").alias("customers"), F.countDistinct("order_number").alias("orders"),
         _bigsum("sales").alias("revenue"))
 
@@ -344,11 +353,11 @@ def build_category_yoy_growth(fact_product: DataFrame) -> DataFrame:
 
 
 def build_revenue_rollup(fact_product: DataFrame) -> DataFrame:
-    """Detail, per-category, per-year and grand-total revenue in one grouping-sets pass."""
-    joined = fact_product.withColumn("order_year", _year("order_date"))
-    agg = joined.rollup("order_year", "category", "subcategory").agg(
-        F.grouping_id().alias("_gid"), _bigsum("sales").alias("revenue"), _bigsum("quantity").alias("quantity"),
-        F.count(F.lit(1)).alias("lines"))
+    """Detail, per-category, per-year and grand-total revenue; the totals are rolled up from the finished details."""
+    details = fact_product.groupBy(_year("order_date").alias("order_year"), "category", "subcategory").agg(
+        F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("lines"))
+    agg = details.rollup("order_year", "category", "subcategory").agg(
+        F.grouping_id().alias("_gid"), _bigsum("sales").alias("revenue"), _bigsum("quantity").alias("quantity"), _bigsum("lines").alias("lines"))
     level = F.when(F.col("_gid") == 0, "detail").when(F.col("_gid") == 1, "category").when(F.col("_gid") == 3, "year").otherwise("total")
     return agg.select(level.alias("level"), "category", "subcategory", "order_year", "revenue", "quantity", "lines")
 
