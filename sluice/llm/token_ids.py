@@ -6,6 +6,7 @@ import os
 import re
 from array import array
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: A single space between two other characters: both kinds of tokenizer end a token before it.
@@ -13,28 +14,57 @@ _BREAK = re.compile(r" (?<=\S )(?=\S)")  # starts with the space, which the sear
 #: Marks that both kinds of tokenizer cut off after a letter.
 _MARKS = frozenset(".,")
 _KNOWN = 1_000_000
+_JOINED = 500
 _encoders: dict[tuple[str, bool], WordEncoder] = {}
 
 
 class WordEncoder:
-    """Encodes texts as 32-bit little-endian ids.
+    """Encodes texts as 32-bit little-endian ids, as the tokenizer does with the whole text.
 
     ``keeps_spaces`` is for byte-level vocabularies, whose tokens hold the space before a word; others
-    drop white space.  The words met last stay in memory, at most ``_KNOWN`` of them.
+    drop white space.  The words met last stay in memory, at most ``_KNOWN`` of them.  Texts that hold a
+    marker of the vocabulary are encoded whole.
     """
 
     def __init__(self, path: str, keeps_spaces: bool):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.keeps_spaces = keeps_spaces
+        self.markers = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        size = self.tokenizer.get_vocab_size()
+        tokens = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
+        # By these tokens the words of a joined string can be told apart: the first of each word, or its last.
+        self.borders = np.array([t.startswith("\u0120") if keeps_spaces else t.endswith("</w>") for t in tokens])
         self.known: dict[str, bytes] = {}
 
+    def _is_plain(self, word: str) -> bool:
+        """Whether the word has one border token, among any neighbours of its kind."""
+        if self.keeps_spaces:
+            return word[:1] == " " and word.count(" ") == 1 and not word[-1].isspace()
+        return word.isalpha() and (word.isascii() or len(word.lower()) == len(word))
+
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_plain(self, words: list[str]) -> list[bytes]:
+        """Encode plain words joined to one string, which costs far less than one call each."""
+        joined = ("" if self.keeps_spaces else " ").join(words)
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+        cuts = np.flatnonzero(self.borders[ids]) + (not self.keeps_spaces)
+        if len(cuts) != len(words):
+            return self._encode_whole(words)
+        ends = 4 * (np.append(cuts[1:], len(ids)) if self.keeps_spaces else cuts)
+        data, ends = ids.tobytes(), ends.tolist()
+        return [data[i:j] for i, j in zip([0, *ends[:-1]], ends, strict=True)]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for a null or empty one."""
+        marked = {i: t for i, t in enumerate(texts) if t and any(m in t for m in self.markers)}
         split = []
-        for text in texts:
-            if self.keeps_spaces:
+        for i, text in enumerate(texts):
+            if i in marked:
+                split.append([])
+            elif self.keeps_spaces:
                 words = _BREAK.split(text or "")
                 split.append([words[0], *[f" {w}" for w in words[1:]]])
             else:
@@ -43,17 +73,21 @@ class WordEncoder:
         if len(self.known) > _KNOWN:
             self.known = {}
         new = {w for w in words if w not in self.known}  # a set difference would visit every known word
-        marked = [w for w in new if w[-1:] in _MARKS and w[-2:-1].isalpha() and w[-2].isascii()]
-        new.difference_update(marked)
-        new.update(part for w in marked for part in (w[:-1], w[-1]) if part not in self.known)
-        new = list(new)
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            for word, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[word] = array("I", e.ids).tobytes()
-        for word in marked:
+        pointed = [w for w in new if w[-1:] in _MARKS and w[-2:-1].isalpha() and w[-2].isascii()]
+        new.difference_update(pointed)
+        new.update(part for w in pointed for part in (w[:-1], w[-1]) if part not in self.known)
+        plain = [w for w in new if self._is_plain(w)]
+        new.difference_update(plain)
+        for encode, found, at_once in ((self._encode_plain, plain, _JOINED), (self._encode_whole, list(new), 10_000)):
+            for i in range(0, len(found), at_once):
+                part = found[i : i + at_once]
+                self.known.update(zip(part, encode(part), strict=True))
+        for word in pointed:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-        return [b"".join(map(self.known.__getitem__, w)) for w in split]
+        out = [b"".join(map(self.known.__getitem__, w)) for w in split]
+        for i, ids in zip(marked, self._encode_whole(list(marked.values())), strict=True):
+            out[i] = ids
+        return out
 
 
 def encoder(path: str, keeps_spaces: bool) -> WordEncoder:
