@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.shared_files import read_shared, write_shared
@@ -17,7 +17,7 @@ from sluice.llm.token_ids import encoder
 from sluice.session import new_run_dir, shuffle_partitions
 
 END = 2
-MAGIC = b"TOKGRAM1"
+MAGIC = b"TOKGRAM2"
 #: A file is closed once it holds this many tokens.
 FILE_TOKENS = 2_000_000
 #: A pair that occurs so often, without overlap, becomes a rule.
@@ -27,24 +27,21 @@ _TEXTS = 256
 
 
 class Grammar:
-    """A token sequence as top-level symbols and rules; ids from ``first_rule`` on stand for pairs of symbols."""
+    """A token sequence as top-level symbols and rules; ids from ``first_rule`` on stand for pairs of symbols.
 
-    def __init__(self, symbols: np.ndarray, rules: np.ndarray, first_rule: int):
+    ``lengths`` has the number of tokens behind each rule, so a place is found without expanding what
+    lies before it.
+    """
+
+    def __init__(self, symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_rule: int):
         self.symbols, self.rules, self.first_rule = symbols, rules, first_rule
-        self.lengths = np.ones(first_rule + len(rules), np.int64)
-        for i in range(0, len(rules)):
-            self.lengths[first_rule + i] = self.lengths[rules[i, 0]] + self.lengths[rules[i, 1]]
+        self.lengths = np.concatenate([np.ones(first_rule, np.int64), lengths])
         self.ends = np.cumsum(self.lengths[symbols])
 
-    def decode(self, start: int = 0, stop: int | None = None) -> np.ndarray:
-        """Tokens ``start`` to ``stop``, expanding only the symbols that cover them."""
-        total = int(self.ends[-1]) if len(self.ends) else 0
-        stop = total if stop is None else min(stop, total)
-        if start >= stop:
-            return np.zeros(0, np.uint32)
-        a, b = np.searchsorted(self.ends, [start, stop - 1], "right")
-        out = self.symbols[a : b + 1]
-        skipped = start - int(self.ends[a] - self.lengths[self.symbols[a]])
+    @cached_property
+    def _expansions(self) -> tuple[np.ndarray, np.ndarray]:
+        """All tokens and, one after another, all rules as tokens; and where each symbol starts there."""
+        out = np.arange(self.first_rule + len(self.rules), dtype=np.uint32)
         while (paired := out >= self.first_rule).any():
             place = np.cumsum(paired + 1) - 1
             longer = np.empty(int(place[-1]) + 1, np.uint32)
@@ -52,6 +49,20 @@ class Grammar:
             pairs = self.rules[out[paired] - self.first_rule]
             longer[place[paired] - 1], longer[place[paired]] = pairs[:, 0], pairs[:, 1]
             out = longer
+        return out, np.cumsum(self.lengths) - self.lengths
+
+    def decode(self, start: int = 0, stop: int | None = None) -> np.ndarray:
+        """Tokens ``start`` to ``stop``, expanding only the symbols that cover them."""
+        total = int(self.ends[-1]) if len(self.ends) else 0
+        stop = total if stop is None else min(stop, total)
+        if start >= stop:
+            return np.zeros(0, np.uint32)
+        a, b = np.searchsorted(self.ends, [start, stop - 1], "right")
+        chosen, (tokens, starts) = self.symbols[a : b + 1], self._expansions
+        lengths = self.lengths[chosen]
+        before = np.cumsum(lengths) - lengths
+        out = tokens[np.repeat(starts[chosen] - before, lengths) + np.arange(before[-1] + lengths[-1])]
+        skipped = start - int(self.ends[a] - lengths[0])
         return out[skipped : skipped + stop - start]
 
 
@@ -62,7 +73,7 @@ def compress(tokens: np.ndarray) -> Grammar:
     """
     symbols = tokens.astype(np.uint32)
     first = following = int(symbols.max(initial=0)) + 1
-    rules = [np.zeros((0, 2), np.uint32)]
+    rules, lengths = [np.zeros((0, 2), np.uint32)], np.ones(first, np.int64)
     # Where a pair starts that may be frequent.  Only pairs with a new symbol can become so later.
     open_at = np.arange(len(symbols) - 1)
     while len(open_at):
@@ -95,6 +106,7 @@ def compress(tokens: np.ndarray) -> Grammar:
         names[used] = np.arange(following, following + len(used), dtype=np.uint32)
         following += len(used)
         rules.append(np.stack([values[used] >> np.uint64(32), values[used] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
+        lengths = np.append(lengths, lengths[rules[-1]].sum(1))
         taken = open_at[wins]
         symbols[taken] = names[kind[wins]]
         keep = np.ones(len(symbols), bool)
@@ -104,26 +116,32 @@ def compress(tokens: np.ndarray) -> Grammar:
         still[np.maximum(taken - 1, 0)] = True
         symbols, still = symbols[keep], still[keep]
         open_at = np.flatnonzero(still[:-1])
-    return Grammar(symbols, np.concatenate(rules), first)
+    return Grammar(symbols, np.concatenate(rules), lengths[first:], first)
 
 
-def to_bytes(doc_ids: list[int], counts: list[int], grammar: Grammar) -> bytes:
-    """The file: a mark, four sizes, document ids, their token counts, rules and symbols, all little-endian."""
-    head = np.array([len(doc_ids), len(grammar.rules), len(grammar.symbols), grammar.first_rule], "<i8")
-    parts = [head, np.array(doc_ids, "<i8"), np.array(counts, "<i8"), grammar.rules.astype("<u4"), grammar.symbols.astype("<u4")]
+def to_bytes(doc_ids: list[int | None], counts: list[int], grammar: Grammar) -> bytes:
+    """The file: a mark, five sizes, document ids, their token counts, rules, their lengths and symbols, all little-endian.
+
+    The fifth size counts documents without an id, which come first.
+    """
+    nulls = doc_ids.count(None)
+    head = np.array([len(doc_ids), len(grammar.rules), len(grammar.symbols), grammar.first_rule, nulls], "<i8")
+    parts = [head, np.array([0] * nulls + doc_ids[nulls:], "<i8"), np.array(counts, "<i8"), grammar.rules.astype("<u4"),
+             grammar.lengths[grammar.first_rule :].astype("<u4"), grammar.symbols.astype("<u4")]
     return MAGIC + b"".join(p.tobytes() for p in parts)
 
 
-def from_bytes(data: bytes) -> tuple[np.ndarray, np.ndarray, Grammar]:
+def from_bytes(data: bytes) -> tuple[pa.Array, np.ndarray, Grammar]:
     """(document ids, token counts, grammar) of a file."""
     if data[: len(MAGIC)] != MAGIC:
         raise ValueError("not a token grammar file")
-    docs, rules, symbols, first = np.frombuffer(data, "<i8", 4, len(MAGIC)).tolist()
-    at = len(MAGIC) + 32
+    docs, rules, symbols, first, nulls = np.frombuffer(data, "<i8", 5, len(MAGIC)).tolist()
+    at = len(MAGIC) + 40
     ids, counts = np.frombuffer(data, "<i8", 2 * docs, at).reshape(2, docs)
     at += 16 * docs
     pairs = np.frombuffer(data, "<u4", 2 * rules, at).reshape(rules, 2)
-    return ids, counts, Grammar(np.frombuffer(data, "<u4", symbols, at + 8 * rules), pairs, first)
+    lengths = np.frombuffer(data, "<u4", rules, at + 8 * rules).astype(np.int64)
+    return pa.array(ids, mask=np.arange(docs) < nulls), counts, Grammar(np.frombuffer(data, "<u4", symbols, at + 12 * rules), pairs, lengths, first)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int = END) -> DataFrame:
@@ -131,19 +149,20 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
 
     Returns the files as (path, part, file, start), where ``start`` is the number of tokens before a
     file.  Texts are encoded whole, followed by ``end_id``; a null or empty text has that id only.
-    Documents with equal ids follow one another in any order.  An empty table gives no files.
+    Documents with equal ids follow one another in any order, those without an id come first, and texts
+    of any length stay whole.  An empty table gives no files.
     """
     spark = docs.sparkSession
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer, keeps_spaces=False).encode, end_id.to_bytes(4, "little")
-        part, files = TaskContext.get().partitionId(), 0
+        part, attempt, files = TaskContext.get().partitionId(), TaskContext.get().taskAttemptId(), 0
         ids: list[int] = []
         tokens: list[bytes] = []
 
         def close() -> pa.RecordBatch:
             nonlocal files
-            path = f"{folder}/tokens/{part:06d}-{files:06d}.tokens"
+            path = f"{folder}/tokens/{part:06d}-{attempt}-{files:06d}.tokens"
             every = np.frombuffer(b"".join(tokens), "<u4")
             write_shared(path, to_bytes(ids, [len(t) // 4 for t in tokens], compress(every)))
             row = pa.RecordBatch.from_pylist([{"path": path, "part": part, "file": files, "tokens": len(every)}])
@@ -166,7 +185,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         if ids:
             yield close()
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(shuffle_partitions(spark), "doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(shuffle_partitions(spark), F.col("doc_id").asc_nulls_first()).sortWithinPartitions(F.col("doc_id").asc_nulls_first())
     ordered.mapInArrow(run, "path string, part long, file long, tokens long").write.parquet(f"{folder}/files")
     files = spark.read.parquet(f"{folder}/files")
     before = lambda w: F.coalesce(F.sum("tokens").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -185,7 +204,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 ends = np.cumsum(counts)
                 tokens = grammar.decode().astype("<u4")
                 ids = [tokens[e - n : e].tobytes() for e, n in zip(ends.tolist(), counts.tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(row["start"] + ends - counts), pa.array(ids, pa.binary())], ["doc_id", "start", "ids"])
+                yield pa.RecordBatch.from_arrays([docs, pa.array(row["start"] + ends - counts), pa.array(ids, pa.binary())], ["doc_id", "start", "ids"])
 
     count = shuffle_partitions(files.sparkSession)
     return files.select("path", "start").repartition(count, "path").mapInArrow(run, "doc_id long, start long, ids binary")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import logging
 import re
+import uuid
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from sluice.llm.shared_files import read_shared, write_shared
 from sluice.session import new_run_dir, shuffle_partitions
 
+log = logging.getLogger(__name__)
+
 RESPONSE, REVISIT = "response", "revisit"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: A file is closed once it holds this many bytes.
@@ -24,6 +28,8 @@ FILE_BYTES = 32 << 20
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 _ID = "urn:page:"
+_READ = ("path string, page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, "
+         "refers_to long, gap_start long, gap_end long, reason string")
 #: Bytes unpacked at a time when a damaged member is read again.
 _STEP = 1024
 
@@ -49,11 +55,15 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record_bytes(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
-    """One gzip member with a response record, or a revisit of another page's record without the payload."""
+def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+    """One gzip member with a response record, or a revisit of another page's record without the payload.
+
+    A page without an id gets a random record id.
+    """
+    own_id = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"{_ID}{page_id}"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
-    headers = {"WARC-Type": RESPONSE if refers_to is None else REVISIT, "WARC-Record-ID": f"<{_ID}{page_id}>", "WARC-Date": date,
+    headers = {"WARC-Type": RESPONSE if refers_to is None else REVISIT, "WARC-Record-ID": f"<{own_id}>", "WARC-Date": date,
                "WARC-Block-Digest": f"sha1:{digest(block)}", "WARC-Payload-Digest": f"sha1:{digest(payload)}",
                "Content-Type": "application/http; msgtype=response", "Content-Length": str(len(block))}
     if url:
@@ -160,7 +170,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with the largest page_id
     is a response and the others revisit it.  A null html is an empty payload, a null url is left
-    out.  An empty table gives no files.
+    out, and a page without an id is always a response.  Payloads of any length are written whole.  An
+    empty table gives no files.  Files are named after the attempt that wrote them, so a task that runs
+    twice can't mix its records.
     """
     spark = pages.sparkSession
     html = F.coalesce("html", F.lit("")).cast("binary")
@@ -170,12 +182,12 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
     refers = F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, files, size = TaskContext.get().partitionId(), 0, 0
+        part, attempt, files, size = TaskContext.get().partitionId(), TaskContext.get().taskAttemptId(), 0, 0
         members: list[bytes] = []
 
         def close() -> pa.RecordBatch:
             nonlocal files, size
-            path = f"{folder}/archives/{part:06d}-{files:06d}.warc.gz"
+            path = f"{folder}/archives/{part:06d}-{attempt}-{files:06d}.warc.gz"
             write_shared(path, b"".join(members))
             members.clear()
             files, size = files + 1, 0
@@ -203,7 +215,7 @@ def read_archives(files: DataFrame) -> DataFrame:
     schema = pa.schema([("path", pa.string()), ("page_id", pa.int64()), ("url", pa.string()), ("payload", pa.binary()), ("payload_bytes", pa.int64()),
                         ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                         ("gap_start", pa.int64()), ("gap_end", pa.int64()), ("reason", pa.string())])
-    number = lambda text: int(text.strip("<>").removeprefix(_ID)) if text else None
+    number = lambda text: int(text.strip("<>").removeprefix(_ID)) if text and _ID in text else None
 
     def row(path: str, found: Record | Gap) -> dict:
         if isinstance(found, Gap):
@@ -225,13 +237,16 @@ def read_archives(files: DataFrame) -> DataFrame:
                         rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    spark_schema = ("path string, page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, "
-                    "refers_to long, gap_start long, gap_end long, reason string")
-    return files.select("path").repartition(shuffle_partitions(files.sparkSession), "path").mapInArrow(run, spark_schema)
+    return files.select("path").repartition(shuffle_partitions(files.sparkSession), "path").mapInArrow(run, _READ)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """All pages written as archives and read back."""
-    files = write_archives(spark.read.parquet(f"{folder}/pages.parquet"), new_run_dir(spark, "archives"))
-    found = read_archives(files).where("page_id IS NOT NULL")
-    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    """All pages written as archives and read back; byte gaps are kept beside the result and logged."""
+    run = new_run_dir(spark, "archives")
+    found = read_archives(write_archives(spark.read.parquet(f"{folder}/pages.parquet"), run)).drop("payload", "url")
+    found.withColumn("is_gap", F.col("reason").isNotNull()).write.partitionBy("is_gap").parquet(f"{run}/found")
+    found = spark.read.schema(f"{_READ}, is_gap boolean").parquet(f"{run}/found")
+    gaps = found.where("is_gap").count()
+    if gaps:
+        log.warning("%d byte gaps without a valid record; see %s/found/is_gap=true", gaps, run)
+    return found.where("NOT is_gap").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
