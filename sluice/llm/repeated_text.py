@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +79,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
     """Documents in blocks of about a megabyte: (block, ids, ends, data), with 64-bit little-endian numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 33
+        number = TaskContext.get().partitionId() << _PART_BITS
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype("<i8")
             for b in text_blocks(batch.column(1)):
@@ -93,6 +95,34 @@ def _open(row: dict) -> tuple[np.ndarray, TextBlock]:
     return np.frombuffer(row["ids"], "<i8"), TextBlock(0, np.frombuffer(row["data"], np.uint8), np.concatenate([[0], ends]))
 
 
+_PART_BITS = 33
+
+
+def _write_by_part(lists: DataFrame, folder: str) -> None:
+    """Write (block, data) so that each part of the blocks' table finds what belongs to its blocks."""
+    lists.withColumn("part", F.shiftright("block", _PART_BITS)).repartition("part").write.partitionBy("part").parquet(folder)
+
+
+class BlockLists:
+    """Byte strings by block, as ``_write_by_part`` left them, read one part at a time.
+
+    So the small lists come to the text, which stays where it is.
+    """
+
+    def __init__(self, folder: str):
+        self.folder, self.part, self.lists = folder, -1, {}
+
+    def __getitem__(self, block: int) -> bytes:
+        if block >> _PART_BITS != self.part:
+            self.part, self.lists = block >> _PART_BITS, {}
+            store, name = fs.FileSystem.from_uri(f"{self.folder}/part={self.part}")
+            if store.get_file_info(name).type != fs.FileType.NotFound:
+                table = pq.read_table(name, filesystem=store, columns=["block", "data"], partitioning=None)
+                for b, data in zip(table["block"].to_pylist(), table["data"].to_pylist(), strict=True):
+                    self.lists.setdefault(b, []).append(data)
+        return b"".join(self.lists.get(block, []))
+
+
 def _by_bucket(anchors: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     """(bucket, places of its anchors) for every bucket met."""
     bucket = (anchors % np.uint64(buckets)).astype(np.int64)
@@ -132,46 +162,49 @@ def _anchors(blocks: DataFrame, buckets: int) -> DataFrame:
 
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
-    """(block, anchors): of one bucket's anchors, those that occur in two documents or more."""
+    """(block, data): of one bucket's anchors, those that occur in two documents or more."""
     own = [np.frombuffer(a, np.uint64) for a in table["anchors"].to_pylist()]
     _, place, uses = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
     parts = np.split(uses[place] > 1, np.cumsum([len(a) for a in own])[:-1])
     kept = [np.unique(a[part]).tobytes() for a, part in zip(own, parts, strict=True)]
-    out = pa.table({"block": table["block"], "anchors": pa.array(kept, pa.binary())})
+    out = pa.table({"block": table["block"], "data": pa.array(kept, pa.binary())})
     return out.filter(pa.array([len(k) > 0 for k in kept]))
 
 
-def _shared_pieces(blocks: DataFrame, buckets: int) -> DataFrame:
-    """(bucket, block, facts, data): each block's distinct pieces with a shared anchor.
+def _shared_pieces(blocks: DataFrame, anchors: str, buckets: int) -> DataFrame:
+    """(bucket, block, facts, data): each block's distinct pieces with an anchor from the folder ``anchors``.
 
-    ``facts`` has a piece's number in the block, its least and largest document and its size.
+    ``facts`` has a piece's number in the block, its least and largest document and its size.  ``data``
+    is the pieces' text, compressed.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = BlockLists(anchors)
         for batch in batches:
             for row in batch.to_pylist():
                 ids, block = _open(row)
                 pieces, where, _, least, most = _distinct_pieces(ids, block)
-                chosen = np.flatnonzero(np.isin(pieces.anchor[where], np.frombuffer(b"".join(row["anchors"]), np.uint64)))
+                chosen = np.flatnonzero(np.isin(pieces.anchor[where], np.frombuffer(shared[row["block"]], np.uint64)))
                 rows = []
                 for b, part in _by_bucket(pieces.anchor[where[chosen]], buckets):
                     p = chosen[part]
                     low, end = pieces.low[where[p]], pieces.high[where[p]] + LENGTH
                     data = b"".join(block.data[x:y].tobytes() for x, y in zip(low.tolist(), end.tolist(), strict=True))
-                    rows.append({"bucket": b, "block": row["block"], "facts": np.stack([p, least[p], most[p], end - low]).astype("<i8").tobytes(), "data": data})
+                    rows.append({"bucket": b, "block": row["block"], "facts": np.stack([p, least[p], most[p], end - low]).astype("<i8").tobytes(), "data": pa.compress(data, "zstd", asbytes=True)})
                 yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("facts", pa.binary()), ("data", pa.binary())]))
 
     return blocks.mapInArrow(run, "bucket long, block long, facts binary, data binary")
 
 
 def _owners(table: pa.Table) -> pa.Table:
-    """(block, owners): runs of windows with the smallest document that has them, where a larger one has them too.
+    """(block, data): runs of windows with the smallest document that has them, where a larger one has them too.
 
-    ``owners`` has columns for the piece's number, the run's first and last window in it, and the document.
+    ``data`` has columns for the piece's number, the run's first and last window in it, and the document.
     """
     facts = [np.frombuffer(f, "<i8").reshape(4, -1) for f in table["facts"].to_pylist()]
     _, least, most, size = every = np.concatenate(facts, axis=1)
-    data = np.frombuffer(b"".join(table["data"].to_pylist()), np.uint8)
+    texts = zip(table["data"].to_pylist(), facts, strict=True)
+    data = np.frombuffer(b"".join(pa.decompress(d, int(f[3].sum()), "zstd", asbytes=True) for d, f in texts), np.uint8)
     windows = size - LENGTH + 1
     piece = np.repeat(np.arange(len(size)), windows)
     offset = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows)
@@ -186,11 +219,11 @@ def _owners(table: pa.Table) -> pa.Table:
     last = np.append(first[1:], len(p))[: len(first)] - 1
     runs = np.stack([every[0][p[first]], o[first], o[last], w[first]])
     source = np.repeat(np.arange(len(facts)), [f.shape[1] for f in facts])[p[first]]
-    blocks, out = table["block"].to_pylist(), {"block": [], "owners": []}
+    blocks, out = table["block"].to_pylist(), {"block": [], "data": []}
     for i in np.unique(source).tolist():
         out["block"].append(blocks[i])
-        out["owners"].append(runs[:, source == i].T.astype("<i8").tobytes())
-    return pa.table({"block": pa.array(out["block"], pa.int64()), "owners": pa.array(out["owners"], pa.binary())})
+        out["data"].append(runs[:, source == i].T.astype("<i8").tobytes())
+    return pa.table({"block": pa.array(out["block"], pa.int64()), "data": pa.array(out["data"], pa.binary())})
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -201,8 +234,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``kept`` has the remaining bytes.  Null and empty texts keep their zero bytes.  Rows without a
     doc_id are left out; rows that share one count as one document for each other.
 
-    Texts stay in blocks of about a megabyte.  Only pieces whose anchor occurs in another document
-    travel, once for each block that has them, and buckets of anchors grow in number with the text.
+    An empty table gives no rows, and texts of any length are searched whole.
+
+    Texts stay in blocks of about a megabyte and are never shuffled.  Only pieces whose anchor occurs in
+    another document travel, once for each block that has them, and buckets of anchors grow in number
+    with the text.  What a bucket finds is written for the blocks to read.
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "repeated_text")
     _blocks(docs).write.parquet(f"{folder}/blocks")
@@ -210,17 +246,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     size = blocks.agg(F.sum(F.length("data"))).first()[0] or 0
     buckets = max(shuffle_partitions(spark), -(-size // BUCKET_BYTES))
     by_bucket = lambda df: df.repartition(buckets, "bucket").groupBy("bucket")
-    shared = by_bucket(_anchors(blocks, buckets)).applyInArrow(_shared_anchors, "block long, anchors binary")
-    shared = shared.groupBy("block").agg(F.collect_list("anchors").alias("anchors"))
-    pieces = _shared_pieces(blocks.join(shared, "block"), buckets)
-    by_bucket(pieces).applyInArrow(_owners, "block long, owners binary").write.parquet(f"{folder}/owners")
-    owners = spark.read.parquet(f"{folder}/owners").groupBy("block").agg(F.collect_list("owners").alias("owners"))
+    _write_by_part(by_bucket(_anchors(blocks, buckets)).applyInArrow(_shared_anchors, "block long, data binary"), f"{folder}/anchors")
+    pieces = _shared_pieces(blocks, f"{folder}/anchors", buckets)
+    _write_by_part(by_bucket(pieces).applyInArrow(_owners, "block long, data binary"), f"{folder}/owners")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owners = BlockLists(f"{folder}/owners")
         for batch in batches:
             for row in batch.to_pylist():
                 ids, block = _open(row)
-                gone = _covered(ids, block, np.frombuffer(b"".join(row["owners"] or []), "<i8").reshape(-1, 4))
+                gone = _covered(ids, block, np.frombuffer(owners[row["block"]], "<i8").reshape(-1, 4))
                 rows = []
                 for doc, a, b in zip(ids.tolist(), block.offsets[:-1].tolist(), block.offsets[1:].tolist(), strict=True):
                     cut = gone[a:b]
@@ -228,7 +263,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     rows.append({"doc_id": doc, "n_bytes": b - a, "n_removed": int(cut.sum()), "n_spans": spans, "kept": block.data[a:b][~cut].tobytes()})
                 yield pa.RecordBatch.from_pylist(rows)
 
-    return blocks.join(owners, "block", "left").mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return blocks.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def _covered(ids: np.ndarray, block: TextBlock, owners: np.ndarray) -> np.ndarray:
