@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.words import TextBlock, prefix_sums, run_hashes, text_blocks
+from sluice.llm.words import TextBlock, fixed_run_hashes, prefix_sums, run_hashes, text_blocks
 from sluice.session import new_run_dir, shuffle_partitions
 
 LENGTH = 50
@@ -22,6 +22,9 @@ ANCHOR = 16
 #: Text per bucket of anchors, which bounds the memory of the tasks that order pieces.
 BUCKET_BYTES = 8 << 20
 _PLACE = np.uint64((1 << 20) - 1)
+_NO_WINDOW = np.uint64((1 << 64) - 1)
+#: A piece has fewer bytes than this; the rest of the number is its anchor.
+_SIZE_BITS = 16
 
 
 class Pieces(NamedTuple):
@@ -38,24 +41,23 @@ def cut_pieces(block: TextBlock) -> Pieces:
     n, none = len(block.data), np.zeros(0, np.int64)
     if n < LENGTH:
         return Pieces(none, none, none.astype(np.uint64), none.astype(np.uint64))
-    sums, places = prefix_sums(block.data), np.arange(n - ANCHOR + 1)
-    hashes = run_hashes(sums, places, places + ANCHOR)
-    least = (hashes & ~_PLACE) | (places.astype(np.uint64) & _PLACE)
+    sums = prefix_sums(block.data)
+    hashes = fixed_run_hashes(sums, ANCHOR)
+    # The hash's upper bits, then its place: so the least one in reach also says where it stands.
+    least = (hashes & ~_PLACE) | (np.arange(len(hashes), dtype=np.uint64) & _PLACE)
     width, total = 1, LENGTH - ANCHOR + 1
     while width < total:
         step = min(width, total - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    starts = np.arange(len(least))
-    chosen = starts + (((least & _PLACE).astype(np.int64) - starts) & int(_PLACE))
-    text = np.searchsorted(block.offsets, starts, "right") - 1
-    inside = starts + LENGTH <= block.offsets[text + 1]
-    starts, chosen, text = starts[inside], chosen[inside], text[inside]
-    if not len(starts):
-        return Pieces(none, none, none.astype(np.uint64), none.astype(np.uint64))
-    first = np.flatnonzero(np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (text[1:] != text[:-1])]))
-    low, high = starts[first], starts[np.append(first[1:], len(starts)) - 1]
-    return Pieces(low, high, hashes[chosen[first]], run_hashes(sums, low, high + LENGTH))
+    for start, end in zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist(), strict=True):
+        least[max(start, end - LENGTH + 1) : end] = _NO_WINDOW  # these would reach into the next text
+    low = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
+    high, least = np.append(low[1:], len(least)) - 1, least[low]
+    inside = least != _NO_WINDOW
+    low, high = low[inside], high[inside]
+    chosen = low + (((least[inside] & _PLACE).astype(np.int64) - low) & int(_PLACE))
+    return Pieces(low, high, hashes[chosen], run_hashes(sums, low, high + LENGTH))
 
 
 def equal_windows(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,11 +173,15 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     return out.filter(pa.array([len(k) > 0 for k in kept]))
 
 
+def _packed(anchor: np.ndarray, size: np.ndarray) -> np.ndarray:
+    return ((anchor >> np.uint64(32)).astype(np.int64) << _SIZE_BITS) | size
+
+
 def _shared_pieces(blocks: DataFrame, anchors: str, buckets: int) -> DataFrame:
     """(bucket, block, facts, data): each block's distinct pieces with an anchor from the folder ``anchors``.
 
-    ``facts`` has a piece's number in the block, its least and largest document and its size.  ``data``
-    is the pieces' text, compressed.
+    ``facts`` has a piece's number in the block, its least and largest document, and its anchor and size in
+    one number.  ``data`` is the pieces' text, compressed.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,40 +196,71 @@ def _shared_pieces(blocks: DataFrame, anchors: str, buckets: int) -> DataFrame:
                     p = chosen[part]
                     low, end = pieces.low[where[p]], pieces.high[where[p]] + LENGTH
                     data = b"".join(block.data[x:y].tobytes() for x, y in zip(low.tolist(), end.tolist(), strict=True))
-                    rows.append({"bucket": b, "block": row["block"], "facts": np.stack([p, least[p], most[p], end - low]).astype("<i8").tobytes(), "data": pa.compress(data, "zstd", asbytes=True)})
+                    rows.append({"bucket": b, "block": row["block"], "facts": np.stack([p, least[p], most[p], _packed(pieces.anchor[where[p]], end - low)]).astype("<i8").tobytes(), "data": pa.compress(data, "zstd", asbytes=True)})
                 yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("facts", pa.binary()), ("data", pa.binary())]))
 
     return blocks.mapInArrow(run, "bucket long, block long, facts binary, data binary")
 
 
-def _owners(table: pa.Table) -> pa.Table:
-    """(block, data): runs of windows with the smallest document that has them, where a larger one has them too.
+def _window_owners(pieces: list[bytes], least: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+    """Runs of windows with the smallest document that has them: piece, first window, last window, document.
 
-    ``data`` has columns for the piece's number, the run's first and last window in it, and the document.
+    ``pieces`` are distinct.  Only where ``mixed`` says that other pieces have the same anchor can they
+    share single windows; all windows of any other piece belong to its own smallest document.
     """
-    facts = [np.frombuffer(f, "<i8").reshape(4, -1) for f in table["facts"].to_pylist()]
-    _, least, most, size = every = np.concatenate(facts, axis=1)
-    texts = zip(table["data"].to_pylist(), facts, strict=True)
-    data = np.frombuffer(b"".join(pa.decompress(d, int(f[3].sum()), "zstd", asbytes=True) for d, f in texts), np.uint8)
+    alone, several = np.flatnonzero(~mixed), np.flatnonzero(mixed)
+    whole = np.stack([alone, np.zeros_like(alone), np.array([len(pieces[i]) - LENGTH for i in alone.tolist()], np.int64), least[alone]])
+    if not len(several):
+        return whole
+    size = np.array([len(pieces[i]) for i in several.tolist()])
     windows = size - LENGTH + 1
     piece = np.repeat(np.arange(len(size)), windows)
     offset = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows)
+    data = np.frombuffer(b"".join([pieces[i] for i in several.tolist()]), np.uint8)
     order, same = equal_windows(data, np.repeat(np.cumsum(size) - size, windows) + offset)
-    lowest = np.minimum.reduceat(least[piece[order]], np.flatnonzero(np.concatenate([[True], same[1:] != same[:-1]])))
+    lowest = np.minimum.reduceat(least[several[piece[order]]], np.flatnonzero(np.concatenate([[True], same[1:] != same[:-1]])))
     owner = np.empty(len(piece), np.int64)
     owner[order] = lowest[same]
-    found = np.flatnonzero(owner < most[piece])
-    p, o, w = piece[found], offset[found], owner[found]
-    new = np.concatenate([[True], (p[1:] != p[:-1]) | (o[1:] != o[:-1] + 1) | (w[1:] != w[:-1])])[: len(p)]
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(p))[: len(first)] - 1
-    runs = np.stack([every[0][p[first]], o[first], o[last], w[first]])
-    source = np.repeat(np.arange(len(facts)), [f.shape[1] for f in facts])[p[first]]
-    blocks, out = table["block"].to_pylist(), {"block": [], "data": []}
-    for i in np.unique(source).tolist():
-        out["block"].append(blocks[i])
-        out["data"].append(runs[:, source == i].T.astype("<i8").tobytes())
-    return pa.table({"block": pa.array(out["block"], pa.int64()), "data": pa.array(out["data"], pa.binary())})
+    first = np.flatnonzero(np.concatenate([[True], (piece[1:] != piece[:-1]) | (owner[1:] != owner[:-1])]))
+    last = np.append(first[1:], len(piece)) - 1
+    found = np.concatenate([whole, np.stack([several[piece[first]], offset[first], offset[last], owner[first]])], axis=1)
+    return found[:, np.argsort(found[0], kind="stable")]
+
+
+def _each_run(runs: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every entry of ``number`` all columns of ``runs`` whose first row is that number: (places in ``number``, in ``runs``)."""
+    first, end = (np.searchsorted(runs[0], number, side) for side in ("left", "right"))
+    place = np.repeat(np.arange(len(number)), end - first)
+    return place, np.arange(len(place)) - np.repeat(np.cumsum(end - first) - (end - first), end - first) + first[place]
+
+
+def _owners(table: pa.Table) -> pa.Table:
+    """(block, data): runs of windows with the smallest document that has them, where a larger one has them too.
+
+    ``data`` has columns for the piece's number, the run's first and last window in it, and the document.
+    """
+    facts = [np.frombuffer(f, "<i8").reshape(4, -1) for f in table["facts"].to_pylist()]
+    name, least, most, packed = np.concatenate(facts, axis=1)
+    known, kind, at = {}, np.empty(len(packed), np.int64), 0
+    for packed_text, f in zip(table["data"].to_pylist(), facts, strict=True):
+        sizes = (f[3] & ((1 << _SIZE_BITS) - 1)).tolist()
+        text, end = pa.decompress(packed_text, sum(sizes), "zstd", asbytes=True), 0
+        for n in sizes:
+            kind[at] = known.setdefault(text[end : end + n], len(known))
+            at, end = at + 1, end + n
+    lowest, anchor = np.full(len(known), np.iinfo(np.int64).max), np.empty(len(known), np.int64)
+    np.minimum.at(lowest, kind, least)
+    anchor[kind] = packed >> _SIZE_BITS
+    _, group, uses = np.unique(anchor, return_inverse=True, return_counts=True)
+    runs = _window_owners(list(known), lowest, uses[group] > 1)
+    piece, run = _each_run(runs, kind)
+    found = runs[3, run] < most[piece]
+    piece, run = piece[found], run[found]
+    rows = np.stack([name[piece], *runs[1:, run]])
+    source = np.repeat(np.arange(len(facts)), [f.shape[1] for f in facts])[piece]
+    cuts = np.searchsorted(source, np.arange(len(facts) + 1)).tolist()
+    kept = [(b, rows[:, i:j].T.astype("<i8").tobytes()) for b, i, j in zip(table["block"].to_pylist(), cuts[:-1], cuts[1:], strict=True) if i < j]
+    return pa.table({"block": pa.array([b for b, _ in kept], pa.int64()), "data": pa.array([d for _, d in kept], pa.binary())})
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -272,13 +309,12 @@ def _covered(ids: np.ndarray, block: TextBlock, owners: np.ndarray) -> np.ndarra
     if len(owners):
         pieces, where, number, _, _ = _distinct_pieces(ids, block)
         doc = ids[np.searchsorted(block.offsets, pieces.low, "right") - 1]
-        owners = owners[np.argsort(owners[:, 0], kind="stable")]
-        first, end = (np.searchsorted(owners[:, 0], number, side) for side in ("left", "right"))
-        piece = np.repeat(np.arange(len(number)), end - first)
-        run = owners[np.arange(len(piece)) - np.repeat(np.cumsum(end - first) - (end - first), end - first) + first[piece]]
-        hit = run[:, 3] < doc[piece]
-        np.add.at(depth, pieces.low[piece[hit]] + run[hit, 1], 1)
-        np.add.at(depth, pieces.low[piece[hit]] + run[hit, 2] + LENGTH, -1)
+        runs = owners[np.argsort(owners[:, 0], kind="stable")].T
+        piece, run = _each_run(runs, number)
+        hit = runs[3, run] < doc[piece]
+        piece, run = piece[hit], run[hit]
+        np.add.at(depth, pieces.low[piece] + runs[1, run], 1)
+        np.add.at(depth, pieces.low[piece] + runs[2, run] + LENGTH, -1)
     return np.cumsum(depth[:-1]) > 0
 
 

@@ -97,6 +97,11 @@ def run_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * _power_tables(len(sums))[1][starts])
 
 
+def fixed_run_hashes(sums: np.ndarray, length: int) -> np.ndarray:
+    """``run_hashes`` of every run of ``length`` bytes."""
+    return mix((sums[length:] - sums[:-length]) * _power_tables(len(sums))[1][: len(sums) - length])
+
+
 def shingle_hashes(words: np.ndarray, k: int = SHINGLE_WORDS) -> np.ndarray:
     """Hash of every run of ``k`` words; the caller leaves out runs that cross from one text into the next."""
     n = max(0, len(words) - k + 1)
