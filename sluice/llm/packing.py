@@ -15,7 +15,7 @@ from sluice.llm.token_ids import encoder
 MAX_TOKENS = 2048
 END = 1
 #: Texts encoded at once, which bounds a task's memory.
-_TEXTS = 256
+_TEXTS = 1024
 
 
 def binary_pieces(n: int, most: int = MAX_TOKENS) -> list[int]:

@@ -23,7 +23,7 @@ FILE_TOKENS = 2_000_000
 #: A pair that occurs so often, without overlap, becomes a rule.
 LEAST_USES = 4
 _SLOTS = 20
-_TEXTS = 256
+_TEXTS = 1024
 
 
 class Grammar:

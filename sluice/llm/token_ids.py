@@ -35,12 +35,12 @@ class WordEncoder:
         tokens = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
         # By these tokens the words of a joined string can be told apart: the first of each word, or its last.
         self.borders = np.array([t.startswith("\u0120") if keeps_spaces else t.endswith("</w>") for t in tokens])
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str | tuple[str], bytes] = {}
 
     def _is_plain(self, word: str) -> bool:
         """Whether the word has one border token, among any neighbours of its kind."""
         if self.keeps_spaces:
-            return word[:1] == " " and word.count(" ") == 1 and not word[-1].isspace()
+            return " " not in word and not word[-1].isspace()
         return word.isalpha() and (word.isascii() or len(word.lower()) == len(word))
 
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
@@ -48,43 +48,57 @@ class WordEncoder:
 
     def _encode_plain(self, words: list[str]) -> list[bytes]:
         """Encode plain words joined to one string, which costs far less than one call each."""
-        joined = ("" if self.keeps_spaces else " ").join(words)
+        joined = " " * self.keeps_spaces + " ".join(words)
         ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
         cuts = np.flatnonzero(self.borders[ids]) + (not self.keeps_spaces)
         if len(cuts) != len(words):
-            return self._encode_whole(words)
+            return self._encode_words(words)
         ends = 4 * (np.append(cuts[1:], len(ids)) if self.keeps_spaces else cuts)
         data, ends = ids.tobytes(), ends.tolist()
         return [data[i:j] for i, j in zip([0, *ends[:-1]], ends, strict=True)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        return self._encode_whole([f" {w}" for w in words] if self.keeps_spaces else words)
+
+    def _encode_starts(self, starts: list[tuple[str]]) -> list[bytes]:
+        return self._encode_whole([w for w, in starts])
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for a null or empty one."""
         marked = {i: t for i, t in enumerate(texts) if t and any(m in t for m in self.markers)}
-        split = []
+        # A word stands for itself after a space, a tuple of it for the word without that.
+        split: list[list] = []
         for i, text in enumerate(texts):
             if i in marked:
                 split.append([])
             elif self.keeps_spaces:
                 words = _BREAK.split(text or "")
-                split.append([words[0], *[f" {w}" for w in words[1:]]])
+                words[0] = (words[0],)
+                split.append(words)
             else:
                 split.append((text or "").replace("\n", " ").split(" "))
         words = set().union(*split) if split else set()
         if len(self.known) > _KNOWN:
             self.known = {}
-        new = {w for w in words if w not in self.known}  # a set difference would visit every known word
+        # The words of these texts alone: looking up every single word there is much faster than among all known ones.
+        own = {w: ids for w in words if (ids := self.known.get(w)) is not None}
+        new = words - own.keys()
         pointed = [w for w in new if w[-1:] in _MARKS and w[-2:-1].isalpha() and w[-2].isascii()]
         new.difference_update(pointed)
-        new.update(part for w in pointed for part in (w[:-1], w[-1]) if part not in self.known)
-        plain = [w for w in new if self._is_plain(w)]
+        bare = (lambda mark: (mark,)) if self.keeps_spaces else (lambda mark: mark)
+        new.update(part for w in pointed for part in (w[:-1], bare(w[-1])) if part not in own)
+        starts = [w for w in new if type(w) is tuple]
+        new.difference_update(starts)
+        plain = [w for w in new if w and self._is_plain(w)]
         new.difference_update(plain)
-        for encode, found, at_once in ((self._encode_plain, plain, _JOINED), (self._encode_whole, list(new), 10_000)):
+        for encode, found, at_once in ((self._encode_plain, plain, _JOINED), (self._encode_words, list(new), 10_000), (self._encode_starts, starts, 10_000)):
             for i in range(0, len(found), at_once):
                 part = found[i : i + at_once]
-                self.known.update(zip(part, encode(part), strict=True))
+                own.update(zip(part, encode(part), strict=True))
         for word in pointed:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-        out = [b"".join(map(self.known.__getitem__, w)) for w in split]
+            own[word] = own[word[:-1]] + own[bare(word[-1])]
+        self.known.update(own)
+        out = [b"".join(map(own.__getitem__, w)) for w in split]
         for i, ids in zip(marked, self._encode_whole(list(marked.values())), strict=True):
             out[i] = ids
         return out
