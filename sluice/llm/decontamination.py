@@ -17,6 +17,8 @@ RADIUS, BLOCKS = 23, 8
 #: Items searched in one pass over the documents; a larger benchmark takes several passes.
 PASS_ITEMS, PASS_BYTES = 8192, 16 << 20
 _SEED_BITS = 20
+#: Shingles of a text that are fingerprinted at once, which bounds memory for long texts.
+_SPAN = 1 << 16
 _BITS = np.arange(64, dtype=np.uint64)
 _NEAR_BYTES = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)) <= RADIUS // BLOCKS
 
@@ -28,6 +30,8 @@ class Items(NamedTuple):
     shingles: np.ndarray  # item x shingle, sorted
     prints: np.ndarray  # item x block
     index: np.ndarray  # block x value x item: may the item lie within the radius?
+    values: np.ndarray  # sorted shingles, each once per item that has it
+    owners: np.ndarray  # the items of these shingles
 
 
 def fingerprints(shingles: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
@@ -44,6 +48,33 @@ def weighted_jaccard(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.minimum(x, y).sum() / np.maximum(x, y).sum())
 
 
+def ranges(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(place, number) for every number from each ``first`` up to its ``end``."""
+    size = np.maximum(end - first, 0)
+    place = np.repeat(np.arange(len(size)), size)
+    return place, np.arange(len(place)) - np.repeat(np.cumsum(size) - size, size) + first[place]
+
+
+def shared_windows(items: Items, shingles: np.ndarray, hits: np.ndarray, width: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """(start, item) for every window of ``width`` shingles with at least ``least`` that the item has too.
+
+    An item's own hits are walked along the text, so the work grows with the hits, not with windows times items.
+    """
+    found = shingles[hits]
+    place, at = ranges(np.searchsorted(items.values, found), np.searchsorted(items.values, found, "right"))
+    item, hit = items.owners[at], hits[place]
+    order = np.argsort(item, kind="stable")  # hits are in order already
+    item, hit = item[order], hit[order]
+    if len(item) < least:
+        return item[:0], item[:0]
+    one, last = item[: len(item) - least + 1], hit[least - 1 :]
+    near = (one == item[least - 1 :]) & (last - hit[: len(last)] < width)
+    one, low, high = one[near], np.maximum(last[near] - width + 1, 0), np.minimum(hit[: len(last)][near], len(shingles) - width)
+    low[1:] = np.where(one[1:] == one[:-1], np.maximum(low[1:], high[:-1] + 1), low[1:])  # each window once
+    place, start = ranges(low, high + 1)
+    return start, one[place]
+
+
 def index_items(ids: list[int], texts: list[str]) -> dict[int, Items]:
     """Items by length in words; items without words are left out."""
     by_length: dict[int, list] = {}
@@ -57,8 +88,12 @@ def index_items(ids: list[int], texts: list[str]) -> dict[int, Items]:
     out = {}
     for n, found in sorted(by_length.items()):
         prints = np.concatenate([fingerprints(s, np.zeros(1, int), len(s)) for _, s in found])
-        out[n] = Items([i for i, _ in found], np.sort([s for _, s in found], axis=1), prints,
-                       np.stack([_NEAR_BYTES[:, prints[:, k]] for k in range(BLOCKS)]))
+        shingles = np.sort([s for _, s in found], axis=1)
+        new = np.ones(shingles.shape, bool)
+        new[:, 1:] = shingles[:, 1:] != shingles[:, :-1]
+        owners, values = np.nonzero(new)[0], shingles[new]
+        order = np.argsort(values, kind="stable")
+        out[n] = Items([i for i, _ in found], shingles, prints, np.stack([_NEAR_BYTES[:, prints[:, k]] for k in range(BLOCKS)]), values[order], owners[order])
     return out
 
 
@@ -96,9 +131,6 @@ class Finder:
         return -(-self.percent * (a + b) // (100 + self.percent))
 
     def _in_text(self, shingles: np.ndarray, hits: np.ndarray, k: int) -> Iterator[tuple[int, int, int, float]]:
-        known = np.zeros(len(shingles) + 1, np.int64)
-        known[hits + 1] = 1
-        np.cumsum(known, out=known)
         for n, items in self.items.items():
             width = n - k + 1
             if min(n, SHINGLE_WORDS) != k:
@@ -106,29 +138,38 @@ class Finder:
             # A window this similar to an item holds at least that many of the benchmark's shingles.
             least = self._least(min(width, len(shingles)), width)
             if width > len(shingles):
-                if known[-1] >= least:
+                if len(hits) >= least:
                     for i in np.flatnonzero(np.isin(items.shingles, shingles).sum(axis=1) >= least).tolist():
                         similar = weighted_jaccard(shingles, items.shingles[i])
                         if 100 * similar >= self.percent:
                             yield items.ids[i], 0, len(shingles) + k - 1, similar
                 continue
-            starts = np.flatnonzero(known[width:] - known[:-width] >= least)
-            if not len(starts):
-                continue
-            low = int(starts[0])
-            prints = fingerprints(shingles[low : int(starts[-1]) + width], starts - low, width)
-            near = np.zeros((len(starts), len(items.ids)), bool)
-            for i in range(BLOCKS):
-                near |= items.index[i][prints[:, i]]
+            start, item = shared_windows(items, shingles, hits, width, least)
+            order = np.argsort(start, kind="stable")
+            start, item = start[order], item[order]
             best: dict[int, tuple[float, int]] = {}
-            for w, i in np.argwhere(near).tolist():
-                if np.bitwise_count(prints[w] ^ items.prints[i]).sum() <= RADIUS:
-                    s = int(starts[w])
-                    similar = weighted_jaccard(np.sort(shingles[s : s + width]), items.shingles[i])
-                    if 100 * similar >= self.percent and similar > best.get(i, (0.0, 0))[0]:
-                        best[i] = similar, s
-            for i, (similar, s) in best.items():
-                yield items.ids[i], s, n, similar
+            cuts = np.searchsorted(start, np.arange(0, len(shingles) + _SPAN, _SPAN)).tolist()
+            for i, j in zip(cuts[:-1], cuts[1:], strict=True):
+                for s, o in self._within_radius(items, shingles, start[i:j], item[i:j], width):
+                    similar = weighted_jaccard(np.sort(shingles[s : s + width]), items.shingles[o])
+                    if 100 * similar >= self.percent and similar > best.get(o, (0.0, 0))[0]:
+                        best[o] = similar, s
+            for o, (similar, s) in best.items():
+                yield items.ids[o], s, n, similar
+
+    @staticmethod
+    def _within_radius(items: Items, shingles: np.ndarray, start: np.ndarray, item: np.ndarray, width: int) -> Iterator[tuple[int, int]]:
+        """The pairs of window and item whose fingerprints differ by the radius at most."""
+        if not len(start):
+            return
+        low = int(start[0])
+        windows, which = np.unique(start, return_inverse=True)
+        prints = fingerprints(shingles[low : int(start[-1]) + width], windows - low, width)[which]
+        near = np.zeros(len(start), bool)
+        for k in range(BLOCKS):
+            near |= items.index[k][prints[:, k], item]
+        near[near] = np.bitwise_count(prints[near] ^ items.prints[item[near]]).sum(1) <= RADIUS
+        yield from zip(start[near].tolist(), item[near].tolist(), strict=True)
 
 
 def _passes(benchmark: DataFrame, percent: int) -> Iterator[Finder]:
@@ -145,11 +186,12 @@ def _passes(benchmark: DataFrame, percent: int) -> Iterator[Finder]:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
     """(doc_id, item_id, first_word, n_words, similarity) for every benchmark item found in a document.
 
-    Every window of an item's length in words is fingerprinted where enough of its 5-word shingles
-    occur in the benchmark at all, which any similar window meets.  Fingerprints within 23 of 64 bits
-    are found by block, then similarity is computed over the weighted shingles.  A text shorter than an
-    item is one window, compared without fingerprints.  Case and punctuation don't count.  Null and empty texts, of documents or items, match nothing; repeated rows match
-    each time; an empty benchmark gives no rows.
+    A window of an item's length in words is fingerprinted where it has enough of the item's 5-word
+    shingles, which any similar window has.  Fingerprints within 23 of 64 bits are found by block, then
+    similarity is computed over the weighted shingles.  A text shorter than an item is one window,
+    compared without fingerprints.  Case and punctuation don't count.  Null and empty texts, of documents
+    or items, match nothing; repeated rows match each time; an empty benchmark or table gives no rows.
+    Long texts are searched whole, in time that grows with the text and the items it quotes.
     """
     spark = docs.sparkSession
     schema = "doc_id long, item_id long, first_word long, n_words long, similarity double"
