@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.char_network import CONTEXT, CharNetwork, calibrate, encode, parts, recall_threshold
+from sluice.llm.labelled_keys import labelled_windows
 
 ASSIGN, ACCESS, HEX, LEARNED = "assign", "access", "hex", "learned"
 KINDS = (ASSIGN, ACCESS, HEX, LEARNED)
@@ -89,32 +91,7 @@ def find_all(texts: list[str | None], scanner: Scanner) -> list[list[Finding]]:
     return [sorted(f, key=lambda x: (x.start, KINDS.index(x.kind))) for f in found]
 
 
-def labelled_findings(docs: DataFrame, sample_docs: int = 6000, per_label: int = 4000) -> tuple[list[tuple[str, str, str]], np.ndarray]:
-    """Labelled windows for training: the patterns' findings are secrets, other long runs are not.
-
-    The sample is bounded: ``sample_docs`` documents in the order of a hash of their text, half of them
-    with a pattern's key word, and ``per_label`` windows of either label.
-    """
-    body = docs.select("text").where("text IS NOT NULL").select("text", F.xxhash64("text").alias("h"))
-    take = lambda df: df.orderBy("h").limit(sample_docs // 2).select("text")
-    sampled = take(body.where(F.col("text").rlike(r"AKIA[A-Z0-9]{16}|[0-9a-f]{24}"))).union(take(body)).distinct()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text in batch.column(0).to_pylist():
-                own = pattern_spans(text)
-                rows += [(*window(text, a, b), True) for _, a, b in own]
-                rows += [(*window(text, a, b), False) for a, b in other_candidates(text, own)]
-            names = ["before", "found", "after", "secret"]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.bool_() if i == 3 else pa.string()) for i in range(4)], names)
-
-    found = sampled.mapInArrow(run, "before string, found string, after string, secret boolean").withColumn("h", F.xxhash64("before", "found", "after"))
-    rows = [r for label in (True, False) for r in found.where(F.col("secret") == label).orderBy("h", "before", "found", "after").limit(per_label).collect()]
-    return [(r.before, r.found, r.after) for r in rows], np.array([r.secret for r in rows], np.float32)
-
-
-def train(windows: list[tuple[str, str, str]], labels: np.ndarray, recall: float = 0.98, seed: int = 7) -> Scanner:
+def train(windows: list[tuple[str, str, str]], labels: np.ndarray, recall: float = 0.995, seed: int = 7) -> Scanner:
     """Fit on three quarters of the labelled windows; calibrate and set the threshold on the rest.
 
     Half of the training windows lose their context, so that a key is known by its own characters too.
@@ -135,10 +112,18 @@ def train(windows: list[tuple[str, str, str]], labels: np.ndarray, recall: float
     return Scanner(network, scale, shift, recall_threshold(probabilities, labels[held], recall))
 
 
+@cache
+def default_scanner() -> Scanner:
+    """The scanner trained on random keys in public formats against runs that look like keys."""
+    windows, labels, _ = labelled_windows()
+    return train(windows, labels)
+
+
 def find_secrets(docs: DataFrame, scanner: Scanner) -> DataFrame:
     """(doc_id, findings) for every document (doc_id, text); findings are (kind, start, end, score) in code points.
 
-    Null and empty texts have no findings; repeated rows each have their own.
+    Null and empty texts have no findings; repeated rows each have their own.  Texts of any length are
+    scanned whole, null doc_ids stay, and an empty table gives no rows.
     """
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
 
@@ -184,7 +169,7 @@ def redact_secrets(docs: DataFrame, scanner: Scanner) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in all documents: counts per pattern, a digest of the patterns' spans, and all spans."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    found = find_secrets(docs, train(*labelled_findings(docs)))
+    found = find_secrets(docs, default_scanner())
     joined = lambda a: F.array_join(F.transform(a, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
     base = F.filter("findings", lambda f: f["kind"] != LEARNED)
     kinds = F.transform("findings", lambda f: f["kind"])
