@@ -27,7 +27,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts; no document is dropped."""
-    return secrets.redact_secrets(docs, secrets.train(*secrets.labelled_findings(docs)))
+    return secrets.redact_secrets(docs, secrets.default_scanner())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
