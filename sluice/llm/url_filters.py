@@ -109,7 +109,9 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFram
     aliases = roots.join(groups.where("shared IS NOT NULL"), "root").select("node", "shared")
     own = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     own = own.withColumn("own", matching_rule(F.col("host"), F.col("path"), rules))
-    joined = own.join(aliases, F.when(F.col("own").isNull(), F.col("url")) == F.col("node"), "left")
+    # Pages that need no alias get keys of their own, which match nothing, so they don't meet in one task as nulls would.
+    wanted = F.coalesce(F.when(F.col("own").isNull(), F.col("url")), F.concat(F.lit("page "), F.col("page_id").cast("string")))
+    joined = own.join(aliases, wanted == F.col("node"), "left")
     return joined.select(
         "page_id", "host", "path", F.col("own.rule").alias("rule"),
         F.coalesce("own.verdict", "shared", F.lit(ALLOW)).alias("verdict"),
