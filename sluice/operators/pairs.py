@@ -1,11 +1,10 @@
-"""Unordered pairs of distinct items that share a group, with hot groups split over tasks.
+"""Unordered pairs of distinct items that share a group, with large groups split over tasks.
 
-A self-join on the group key puts every pair of a group into one task, which
-is quadratic in that group's size.  Groups found hot in a bounded sample are
-instead cut into ``blocks`` by a hash of the item; each item is sent to the
-block cells (i, j), i <= j, that involve its block, so a hot group's pairs
-spread over blocks * (blocks + 1) / 2 tasks.  Every other group uses the
-plain self-join.  Each pair comes out once, as (a, b) with a < b.
+A self-join on the group key puts every pair of a group into one task, which is quadratic in that
+group's size.  So a group of over ``block_items`` items is cut into blocks by a hash of the item.  Each
+item is sent to the cells (i, j), i <= j, that involve its block, and a cell holds at most about
+``block_items`` items of either block, however large the group is.  Other groups have one block and one
+cell.  Each pair comes out once, as (a, b) with a < b.
 """
 
 from __future__ import annotations
@@ -15,45 +14,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.operators.joins import DEFAULT_MIN_HOT_ROWS, _in_keys, hot_keys
+BLOCK_ITEMS = 2_000
 
-BLOCKS = 16
 
-
-def pairs_within_groups(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    item_col: str,
-    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
-    blocks: int = BLOCKS,
-) -> DataFrame:
-    """(group..., item_a, item_b) for each unordered pair of distinct items of a group."""
+def pairs_within_groups(df: DataFrame, group_cols: Sequence[str], item_col: str, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """(group..., item_a, item_b) for each unordered pair of distinct items of a group; null groups and items have none."""
     group_cols = list(group_cols)
     items = df.select(*group_cols, item_col).where(F.col(item_col).isNotNull()).distinct()
-    hot = hot_keys(items, group_cols, min_hot_rows)
-    left = [F.col(c) for c in group_cols] + [F.col(item_col).alias("item_a")]
-    right = [F.col(c) for c in group_cols] + [F.col(item_col).alias("item_b")]
-
-    def self_pairs(part: DataFrame, extra: list[str]) -> DataFrame:
-        a = part.select(*left, *[F.col(e) for e in extra])
-        b = part.select(*right, *[F.col(e) for e in extra])
-        return a.join(b, [*group_cols, *extra]).where(F.col("item_a") < F.col("item_b")).select(*group_cols, "item_a", "item_b")
-
-    if not hot:
-        return self_pairs(items, [])
-    cold = self_pairs(items.where(~_in_keys(group_cols, hot)), [])
-    hot_items = items.where(_in_keys(group_cols, hot)).withColumn(
-        "_sl_blk", F.pmod(F.xxhash64(item_col), F.lit(blocks)).cast("int")
-    )
-    cells = F.sequence(F.lit(0), F.lit(blocks - 1))
-    # As the left item of cell (i, j) an item of block i joins cells j >= i; as the right item of
-    # block j it joins cells i <= j.  Pairs inside one block meet in the diagonal cell only.
-    as_left = hot_items.select(*left, F.col("_sl_blk").alias("_ci"), F.explode(cells).alias("_cj")).where(F.col("_cj") >= F.col("_ci"))
-    as_right = hot_items.select(*right, F.col("_sl_blk").alias("_cj"), F.explode(cells).alias("_ci")).where(F.col("_ci") <= F.col("_cj"))
-    joined = as_left.join(as_right, [*group_cols, "_ci", "_cj"])
+    large = items.groupBy(*group_cols).agg(F.ceil(F.count(F.lit(1)) / block_items).cast("int").alias("_sl_blocks")).where(F.col("_sl_blocks") > 1)
+    blocks = F.coalesce(F.col("_sl_blocks"), F.lit(1))
+    placed = items.join(large, group_cols, "left").withColumns({"_sl_blocks": blocks, "_sl_blk": F.pmod(F.xxhash64(item_col), blocks).cast("int")})
+    # As the left item of cell (i, j) an item of block i joins cells j >= i; as the right item of block j it joins cells i <= j.
+    left = placed.select(*group_cols, F.col(item_col).alias("item_a"), F.col("_sl_blk").alias("_ci"),
+                         F.explode(F.sequence(F.col("_sl_blk"), F.col("_sl_blocks") - 1)).alias("_cj"))
+    right = placed.select(*group_cols, F.col(item_col).alias("item_b"), F.col("_sl_blk").alias("_cj"),
+                          F.explode(F.sequence(F.lit(0), F.col("_sl_blk"))).alias("_ci"))
     # In off-diagonal cells each pair meets once; in a diagonal cell it meets in both orders.
-    diag = joined.where((F.col("_ci") == F.col("_cj")) & (F.col("item_a") < F.col("item_b"))).select(*group_cols, "item_a", "item_b")
-    off = joined.where(F.col("_ci") != F.col("_cj")).select(
-        *group_cols, F.least("item_a", "item_b").alias("item_a"), F.greatest("item_a", "item_b").alias("item_b")
-    )
-    return cold.unionByName(diag).unionByName(off)
+    met = left.join(right, [*group_cols, "_ci", "_cj"]).where((F.col("_ci") != F.col("_cj")) | (F.col("item_a") < F.col("item_b")))
+    return met.select(*group_cols, F.least("item_a", "item_b").alias("item_a"), F.greatest("item_a", "item_b").alias("item_b"))

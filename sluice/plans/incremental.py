@@ -62,6 +62,7 @@ def customer_upsert(spark: SparkSession, base_dir: str, cutoff: dt.date = DEFAUL
 # Month-by-month sales refresh
 
 PART_COLS = ["order_year", "order_month"]
+FILES_PER_PART = 4
 SALES_OUT = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity", "sls_price"]
 
 
@@ -88,7 +89,9 @@ def apply_month_batch(spark: SparkSession, table: str, raw_batch: DataFrame, in_
         new_parts = kept.select(*cleaned.columns).unionByName(cleaned)
     else:
         new_parts = cleaned
-    new_parts.write.mode("overwrite").partitionBy(*PART_COLS).parquet(staging)
+    # One part's rows go to few tasks, so that not every task writes a file into every part.
+    dealt = new_parts.repartition(*PART_COLS, F.pmod(F.xxhash64("sls_ord_num"), F.lit(FILES_PER_PART)))
+    dealt.write.mode("overwrite").partitionBy(*PART_COLS).parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PART_COLS).parquet(table))
 

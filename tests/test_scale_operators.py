@@ -95,7 +95,7 @@ def test_skew_join_reads_each_side_once(spark):
 def test_pairs_within_hot_groups_equal_brute_force(spark):
     data = [("big", f"p{i}") for i in range(120)] + [("big", "p3")] + [("o1", "a"), ("o1", "b"), ("o1", "c"), ("o2", "a"), ("o3", None)]
     df = spark.createDataFrame(data, "g string, item string")
-    ours = pairs_within_groups(df, ["g"], "item", min_hot_rows=50, blocks=4)
+    ours = pairs_within_groups(df, ["g"], "item", block_items=30)
     groups: dict = {}
     for g, item in data:
         if item is not None:
