@@ -91,13 +91,15 @@ class WordEncoder:
         new.difference_update(starts)
         plain = [w for w in new if w and self._is_plain(w)]
         new.difference_update(plain)
+        fresh = {}
         for encode, found, at_once in ((self._encode_plain, plain, _JOINED), (self._encode_words, list(new), 10_000), (self._encode_starts, starts, 10_000)):
             for i in range(0, len(found), at_once):
                 part = found[i : i + at_once]
-                own.update(zip(part, encode(part), strict=True))
+                fresh.update(zip(part, encode(part), strict=True))
+        own |= fresh
         for word in pointed:
-            own[word] = own[word[:-1]] + own[bare(word[-1])]
-        self.known.update(own)
+            own[word] = fresh[word] = own[word[:-1]] + own[bare(word[-1])]
+        self.known.update(fresh)
         out = [b"".join(map(own.__getitem__, w)) for w in split]
         for i, ids in zip(marked, self._encode_whole(list(marked.values())), strict=True):
             out[i] = ids
