@@ -81,3 +81,24 @@ def next_in_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
         .withColumn(out, F.when(F.col("_sl_last").isNotNull(), F.col("_sl_next._sl_value")).otherwise(F.col(out)))
         .drop(PART, PLACE, "_sl_last", "_sl_next")
     )
+
+
+def ranked_in_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value_col: str, rank: str, before: str) -> DataFrame:
+    """Each row's number from 1 within its group (``rank``), and the sum of ``value_col`` over the rows ahead of it (``before``).
+
+    Both are worked out per part and group.  A frame with one row per part and group, so at most one more
+    than there are parts and groups, then adds what earlier parts hold.
+    """
+    placed = stored_in_order(df, [*group_cols, *order_cols])
+    here = Window.partitionBy(PART, *group_cols).orderBy(PLACE)
+    ahead = here.rowsBetween(Window.unboundedPreceding, -1)
+    local = placed.withColumns({
+        rank: F.row_number().over(here), before: F.coalesce(F.sum(value_col).over(ahead), F.lit(0)), "_sl_run": F.first(PLACE).over(here)})
+    earlier = Window.partitionBy(*group_cols).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    runs = placed.groupBy(PART, *group_cols).agg(
+        F.min(PLACE).alias("_sl_run"), F.count(F.lit(1)).alias("_sl_n"), F.sum(value_col).alias("_sl_sum")).select(
+        "_sl_run", F.coalesce(F.sum("_sl_n").over(earlier), F.lit(0)).alias("_sl_rows"),
+        F.coalesce(F.sum("_sl_sum").over(earlier), F.lit(0)).alias("_sl_value"))
+    return local.join(runs, "_sl_run").withColumns({
+        rank: (F.col(rank) + F.col("_sl_rows")).cast("bigint"), before: F.col(before) + F.col("_sl_value"),
+    }).drop(PART, PLACE, "_sl_run", "_sl_rows", "_sl_value")

@@ -17,6 +17,7 @@ ERP_CUSTOMERS = "erp_cust_az12"
 ERP_LOCATIONS = "erp_loc_a101"
 ERP_CATEGORIES = "erp_px_cat_g1v2"
 EXPORT_LINES = "source_lines"
+CUSTOMER_EXPORTS = "crm_cust_exports"
 
 RAW_TABLES = (CRM_CUSTOMERS, CRM_PRODUCTS, CRM_SALES, ERP_CUSTOMERS, ERP_LOCATIONS, ERP_CATEGORIES)
 
