@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +16,8 @@ from sluice.llm.token_ids import encoder
 
 MAX_TOKENS = 2048
 END = 1
-#: Texts encoded at once, which bounds a task's memory.
-_TEXTS = 1024
+#: Bytes of text encoded at once.  Texts share the lookup of their words, and the size bounds a task's memory.
+_BYTES = 12_000_000
 
 
 def binary_pieces(n: int, most: int = MAX_TOKENS) -> list[int]:
@@ -23,6 +25,15 @@ def binary_pieces(n: int, most: int = MAX_TOKENS) -> list[int]:
     return [most] * (n // most) + [1 << i for i in range(most.bit_length() - 2, -1, -1) if n % most >> i & 1]
 
 
+def slices_by_size(batch: pa.RecordBatch, column: int, size: int = _BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows whose texts hold about ``size`` bytes; a longer text may start or end a run."""
+    upto = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(upto // size)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def pack(docs: DataFrame, tokenizer: str, end_id: int = END, most: int = MAX_TOKENS) -> DataFrame:
     """(doc_id, start, length, ids, doc_tokens, sequence_id) for every document (doc_id, text).
 
@@ -36,8 +47,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = END, most: int = MAX_TOK
         encode, end = encoder(tokenizer, keeps_spaces=True).encode, end_id.to_bytes(4, "little")
         sequence = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for at in range(0, batch.num_rows, _TEXTS):
-                part = batch.slice(at, _TEXTS)
+            for part in slices_by_size(batch, 1):
                 rows = []
                 for doc, ids in zip(part.column(0).to_pylist(), encode(part.column(1).to_pylist()), strict=True):
                     ids, start = ids + end, 0
