@@ -92,6 +92,15 @@ def test_skew_join_reads_each_side_once(spark):
     assert joined.count() == left.count()
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_skew_join_with_hot_keys_of_two_columns_equals_join(spark, how):
+    left = spark.createDataFrame([(None if i % 17 == 0 else i % 2, i % 5 + 1, i) for i in range(300)], "k int, p long, id int")
+    right = spark.createDataFrame([(k, p, f"{k}{p}") for k in range(2) for p in range(1, 5) for _ in range(1 + 30 * (p == 2))], "rk int, rp long, label string")
+    plain = left.join(right, (left.k == right.rk) & (left.p == right.rp), how)
+    ours = skew_join(left, right, ["k", "p"], ["rk", "rp"], how, min_hot_rows=20)
+    assert _rows(ours, plain.columns) == _rows(plain, plain.columns)
+
+
 def test_pairs_within_hot_groups_equal_brute_force(spark):
     data = [("big", f"p{i}") for i in range(120)] + [("big", "p3")] + [("o1", "a"), ("o1", "b"), ("o1", "c"), ("o2", "a"), ("o3", None)]
     df = spark.createDataFrame(data, "g string, item string")
