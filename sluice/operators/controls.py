@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import silver
+from sluice.operators.grouping import grouped
 from sluice.session import new_run_dir
 from sluice.sources.tables import CRM_SALES, RAW_COLUMNS, RAW_TABLES, RawTables
 
@@ -31,7 +32,7 @@ def table_preview(df: DataFrame, n: int = 10) -> DataFrame:
 
 def export_duplicates(sales: DataFrame) -> DataFrame:
     """Sales lines delivered more than once, identical in every column, with their number of copies."""
-    return sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    return grouped(sales, SALES_COLUMNS, [F.count(F.lit(1)).alias("copies")]).where(F.col("copies") >= 2)
 
 
 def dedup_clean_sales(sales: DataFrame) -> DataFrame:
