@@ -38,10 +38,10 @@ def export_duplicates(sales: DataFrame) -> DataFrame:
 def dedup_clean_sales(sales: DataFrame) -> DataFrame:
     """Each distinct raw line once, cleaned, with how many raw lines it stands for.
 
-    Copies are counted map-side before the shuffle, so a line exported very
-    many times costs one partial count per task.
+    A line exported very many times is counted map-side before the shuffle, so
+    it costs one partial count per task.
     """
-    distinct = sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    distinct = grouped(sales, SALES_COLUMNS, [F.count(F.lit(1)).alias("copies")])
     return distinct.select(*silver.clean_sales_columns(), "copies")
 
 
