@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.gold import StarSchema
+from sluice.operators.grouping import grouped
 from sluice.operators.silver import CLEAN_LAYER_CTES
 
 
@@ -16,8 +17,10 @@ def build_reorder_interval(sales: DataFrame) -> DataFrame:
     repeated lines change nothing and a large account counts once.  The exact median is then taken over
     counts per interval length, of which a product has few.
     """
-    bought = sales.where(F.col("sls_cust_id").isNotNull() & F.col("sls_order_dt").isNotNull()).select(
-        F.col("sls_prd_key").alias("product_number"), "sls_cust_id", "sls_order_dt").distinct()
+    lines = sales.where(F.col("sls_cust_id").isNotNull() & F.col("sls_order_dt").isNotNull()).select(
+        F.col("sls_prd_key").alias("product_number"), "sls_cust_id", "sls_order_dt")
+    buyer = ["product_number", "sls_cust_id"]
+    bought = grouped(lines, [*buyer, "sls_order_dt"], [F.count(F.lit(1)).alias("_lines")], deal_by=buyer)
     customers = bought.groupBy("product_number", "sls_cust_id").agg(
         F.count(F.lit(1)).alias("_days"), F.datediff(F.max("sls_order_dt"), F.min("sls_order_dt")).alias("_span"))
     again = F.col("_days") > 1
