@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 BLOCK_ITEMS = 2_000
 
 
-def pairs_within_groups(df: DataFrame, group_cols: Sequence[str], item_col: str, block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """(group..., item_a, item_b) for each unordered pair of distinct items of a group; null groups and items have none."""
+def pairs_within_groups(df: DataFrame, group_cols: Sequence[str], item_col: str, block_items: int = BLOCK_ITEMS, unique: bool = False) -> DataFrame:
+    """(group..., item_a, item_b) for each unordered pair of distinct items of a group; null groups and items have none.
+
+    ``unique`` says that no item stands twice in a group, which spares a search for copies.
+    """
     group_cols = list(group_cols)
-    items = df.select(*group_cols, item_col).where(F.col(item_col).isNotNull()).distinct()
+    items = df.select(*group_cols, item_col).where(F.col(item_col).isNotNull())
+    items = items if unique else items.distinct()
     large = items.groupBy(*group_cols).agg(F.ceil(F.count(F.lit(1)) / block_items).cast("int").alias("_sl_blocks")).where(F.col("_sl_blocks") > 1)
     blocks = F.coalesce(F.col("_sl_blocks"), F.lit(1))
     placed = items.join(large, group_cols, "left").withColumns({"_sl_blocks": blocks, "_sl_blk": F.pmod(F.xxhash64(item_col), blocks).cast("int")})
