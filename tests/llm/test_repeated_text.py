@@ -23,3 +23,16 @@ def test_copies_across_blocks_equal_brute_force(spark):
     found = repeated_text.remove_repeats(docs).collect()
     assert {r.doc_id: bytes(r.kept) for r in found} == want and len(found) == len(texts)
     assert sum(map(len, want.values())) < 0.7 * sum(len(t.encode()) for t in texts)
+
+
+def test_copies_send_less_than_their_text(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz "), 4000)) for _ in range(40)]
+    docs = spark.createDataFrame([(i, texts[i % 40]) for i in range(800)], "doc_id long, text string").repartition(20)
+    frame, sent = type(docs), []
+    repartition = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda self, *by: sent.append(self) or repartition(self, *by))
+    found = repeated_text.remove_repeats(docs)
+    assert found.where("n_removed = IF(doc_id < 40, 0, 4000)").count() == 800
+    size = sum(df.selectExpr(" + ".join(f"sum(length({c}))" for c, kind in df.dtypes if kind == "binary")).first()[0] or 0 for df in sent)
+    assert 0 < size < 1.5 * 800 * 4000
