@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import os
-import re
 from array import array
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: A single space between two other characters: both kinds of tokenizer end a token before it.
-_BREAK = re.compile(r" (?<=\S )(?=\S)")  # starts with the space, which the search can skip to
+#: ASCII bytes that are white space to Python or to a tokenizer, and first bytes of wider white space.
+_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
+_WIDE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 #: Marks that both kinds of tokenizer cut off after a letter.
 _MARKS = frozenset(".,")
 _KNOWN = 1_000_000
@@ -35,74 +36,88 @@ class WordEncoder:
         tokens = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
         # By these tokens the words of a joined string can be told apart: the first of each word, or its last.
         self.borders = np.array([t.startswith("\u0120") if keeps_spaces else t.endswith("</w>") for t in tokens])
-        self.known: dict[str | tuple[str], bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def _is_plain(self, word: str) -> bool:
         """Whether the word has one border token, among any neighbours of its kind."""
+        bare = word[1:] if word[0] == " " else word
         if self.keeps_spaces:
-            return " " not in word and not word[-1].isspace()
-        return word.isalpha() and (word.isascii() or len(word.lower()) == len(word))
+            return len(bare) == len(word) - 1 > 0 and " " not in bare and not bare[0].isspace() and not bare[-1].isspace()
+        return bare.isalpha() and (bare.isascii() or len(bare.lower()) == len(bare))
 
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_plain(self, words: list[str]) -> list[bytes]:
         """Encode plain words joined to one string, which costs far less than one call each."""
-        joined = " " * self.keeps_spaces + " ".join(words)
+        joined = ("" if self.keeps_spaces else " ").join(words)
         ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
         cuts = np.flatnonzero(self.borders[ids]) + (not self.keeps_spaces)
         if len(cuts) != len(words):
-            return self._encode_words(words)
+            return self._encode_whole(words)
         ends = 4 * (np.append(cuts[1:], len(ids)) if self.keeps_spaces else cuts)
         data, ends = ids.tobytes(), ends.tolist()
         return [data[i:j] for i, j in zip([0, *ends[:-1]], ends, strict=True)]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        return self._encode_whole([f" {w}" for w in words] if self.keeps_spaces else words)
+    def _encode_new(self, words: list[str]) -> dict[str, bytes]:
+        pointed = [w for w in words if w[-1:] in _MARKS and w[-2:-1].isalpha() and w[-2].isascii()]
+        new = set(words).difference(pointed)
+        new.update(w[:-1] for w in pointed)
+        new.update(w[-1] for w in pointed)
+        plain = [w for w in new if w and self._is_plain(w)]
+        out = {}
+        for encode, found, at_once in ((self._encode_plain, plain, _JOINED), (self._encode_whole, list(new.difference(plain)), 10_000)):
+            for i in range(0, len(found), at_once):
+                part = found[i : i + at_once]
+                out.update(zip(part, encode(part), strict=True))
+        for word in pointed:
+            out[word] = out[word[:-1]] + out[word[-1]]
+        return out
 
-    def _encode_starts(self, starts: list[tuple[str]]) -> list[bytes]:
-        return self._encode_whole([w for w, in starts])
+    def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where texts start, and spaces inside them before which the tokenizer always ends a token.
+
+        Where spaces are kept, that is a single one between two other characters.
+        """
+        starts = data == 32
+        full = offsets[:-1][offsets[1:] > offsets[:-1]]
+        if self.keeps_spaces and len(full):
+            starts[full] = starts[np.append(full[1:], len(data)) - 1] = False
+            at = np.flatnonzero(starts)
+            before, after = data[at - 1], data[at + 1]
+            apart = _SPACE[before] | _SPACE[after] | _WIDE[after]
+            # White space beyond ASCII starts with one of a few bytes; other characters that do so are no place to break, either.
+            far = np.flatnonzero(before > 127)
+            apart[far] |= _WIDE[data[at[far] - 2]] | _WIDE[data[at[far] - 3]]
+            starts[at[apart]] = False
+        starts[full] = True
+        return np.flatnonzero(starts)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for a null or empty one."""
         marked = {i: t for i, t in enumerate(texts) if t and any(m in t for m in self.markers)}
-        # A word stands for itself after a space, a tuple of it for the word without that.
-        split: list[list] = []
-        for i, text in enumerate(texts):
-            if i in marked:
-                split.append([])
-            elif self.keeps_spaces:
-                words = _BREAK.split(text or "")
-                words[0] = (words[0],)
-                split.append(words)
-            else:
-                split.append((text or "").replace("\n", " ").split(" "))
-        words = set().union(*split) if split else set()
+        column = pa.array(["" if i in marked else t or "" for i, t in enumerate(texts)], pa.large_string())
+        offsets = np.frombuffer(column.buffers()[1], np.int64)[: len(texts) + 1]
+        data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[: offsets[-1]]
+        if not self.keeps_spaces:
+            data = np.where(data == 10, np.uint8(32), data)
+        # Words follow one another without a gap: each has the space before it.
+        starts = self._word_starts(data, offsets)
+        ends = np.append(starts, len(data))
+        words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)]).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
         if len(self.known) > _KNOWN:
             self.known = {}
-        # The words of these texts alone: looking up every single word there is much faster than among all known ones.
-        own = {w: ids for w in words if (ids := self.known.get(w)) is not None}
-        new = words - own.keys()
-        pointed = [w for w in new if w[-1:] in _MARKS and w[-2:-1].isalpha() and w[-2].isascii()]
-        new.difference_update(pointed)
-        bare = (lambda mark: (mark,)) if self.keeps_spaces else (lambda mark: mark)
-        new.update(part for w in pointed for part in (w[:-1], bare(w[-1])) if part not in own)
-        starts = [w for w in new if type(w) is tuple]
-        new.difference_update(starts)
-        plain = [w for w in new if w and self._is_plain(w)]
-        new.difference_update(plain)
-        fresh = {}
-        for encode, found, at_once in ((self._encode_plain, plain, _JOINED), (self._encode_words, list(new), 10_000), (self._encode_starts, starts, 10_000)):
-            for i in range(0, len(found), at_once):
-                part = found[i : i + at_once]
-                fresh.update(zip(part, encode(part), strict=True))
-        own |= fresh
-        for word in pointed:
-            own[word] = fresh[word] = own[word[:-1]] + own[bare(word[-1])]
+        found = list(map(self.known.get, distinct))
+        fresh = self._encode_new([w for w, ids in zip(distinct, found, strict=True) if ids is None])
         self.known.update(fresh)
-        out = [b"".join(map(own.__getitem__, w)) for w in split]
-        for i, ids in zip(marked, self._encode_whole(list(marked.values())), strict=True):
-            out[i] = ids
+        found = [fresh[w] if ids is None else ids for w, ids in zip(distinct, found, strict=True)]
+        ids = pa.array(found, pa.large_binary()).take(words.indices)
+        upto, every = np.frombuffer(ids.buffers()[1], np.int64)[: len(ids) + 1], memoryview(ids.buffers()[2] or b"")
+        cuts = upto[np.searchsorted(starts, offsets)].tolist() if len(ids) else [0] * len(offsets)
+        out = [bytes(every[i:j]) for i, j in zip(cuts, cuts[1:])]
+        for i, whole in zip(marked, self._encode_whole(list(marked.values())), strict=True):
+            out[i] = whole
         return out
 
 

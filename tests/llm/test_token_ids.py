@@ -24,3 +24,14 @@ def test_ids_equal_the_library(name, keeps_spaces):
         found = [ids for i in range(0, len(texts), 100) for ids in encoder.encode(texts[i : i + 100])]
         assert [t for t, a, b in zip(texts, found, want, strict=True) if a != b] == []
     assert encoder.encode([None]) == [b""]
+
+
+@pytest.mark.parametrize("name, keeps_spaces", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_wide_white_space_beside_spaces_and_at_the_ends(name, keeps_spaces):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    rng = random.Random(4)
+    parts = ["a", "é", "Ü.", "かな", "ế", "x,", " ", " ", " ", " ", "\u0085", " ", " ", " ", "　", "\n", "\x1f"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(4000)] + [" ", None, ""]
+    library = Tokenizer.from_file(path)
+    want = [np.array(library.encode(t or "", add_special_tokens=False).ids, np.uint32).tobytes() for t in texts]
+    assert WordEncoder(path, keeps_spaces).encode(texts) == want
