@@ -12,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluice.llm.packing import slices_by_size
 from sluice.llm.shared_files import read_shared, write_shared
 from sluice.llm.token_ids import encoder
 from sluice.session import new_run_dir, shuffle_partitions
@@ -22,8 +23,6 @@ MAGIC = b"TOKGRAM2"
 FILE_TOKENS = 2_000_000
 #: A pair that occurs so often, without overlap, becomes a rule.
 LEAST_USES = 4
-_SLOTS = 20
-_TEXTS = 1024
 
 
 class Grammar:
@@ -66,6 +65,20 @@ class Grammar:
         return out[skipped : skipped + stop - start]
 
 
+def _sorted_pairs(symbols: np.ndarray, places: np.ndarray, above: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of symbols (all below ``above``) that start at ascending places, in order, and where each starts."""
+    bits, place_bits = above.bit_length(), len(symbols).bit_length()
+    pairs = symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
+    if 2 * bits + place_bits > 64:
+        order = np.argsort(pairs, kind="stable")
+        return pairs[order], places[order]
+    # Numbers that hold pair and place sort far faster than an index does.
+    low, shift = np.uint64(0xFFFFFFFF), np.uint64(place_bits)
+    both = np.sort(((pairs >> np.uint64(32) << np.uint64(bits) | pairs & low) << shift) | places.astype(np.uint64))
+    pairs = both >> shift
+    return pairs >> np.uint64(bits) << np.uint64(32) | pairs & np.uint64((1 << bits) - 1), (both & np.uint64((1 << place_bits) - 1)).astype(np.int64)
+
+
 def compress(tokens: np.ndarray) -> Grammar:
     """Replace frequent pairs by new symbols, round by round, until no pair occurs ``LEAST_USES`` times.
 
@@ -77,27 +90,25 @@ def compress(tokens: np.ndarray) -> Grammar:
     # Where a pair starts that may be frequent.  Only pairs with a new symbol can become so later.
     open_at = np.arange(len(symbols) - 1)
     while len(open_at):
-        pairs = symbols[open_at].astype(np.uint64) << np.uint64(32) | symbols[open_at + 1]
-        slot = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOTS)).astype(np.int32)
-        likely = np.bincount(slot, minlength=1 << _SLOTS)[slot] >= LEAST_USES
-        open_at, pairs = open_at[likely], pairs[likely]
+        pairs, at = _sorted_pairs(symbols, open_at, following)
+        place, changes = np.arange(len(pairs)), pairs[1:] != pairs[:-1]
         # Of a run of one symbol, every other pair counts.
-        new_run = np.ones(len(pairs), bool)
-        new_run[1:] = (pairs[1:] != pairs[:-1]) | (open_at[1:] != open_at[:-1] + 1)
-        place = np.arange(len(pairs))
+        new_run = np.append(True, changes | (at[1:] != at[:-1] + 1))
         counted = (place - np.maximum.accumulate(np.where(new_run, place, 0))) % 2 == 0
-        values, kind = np.unique(pairs, return_inverse=True)
-        uses = np.bincount(kind[counted], minlength=len(values))
-        rank = np.empty(len(values), np.int64)
-        rank[np.argsort(uses, kind="stable")] = np.arange(1, len(values) + 1)
-        frequent = uses[kind] >= LEAST_USES
-        open_at, kind, counted = open_at[frequent], kind[frequent], counted[frequent]
-        if not len(open_at):
+        starts = np.flatnonzero(np.append(True, changes))
+        uses = np.add.reduceat(counted, starts, dtype=np.int64)
+        frequent = uses >= LEAST_USES
+        if not frequent.any():
             break
-        weight = np.zeros(len(symbols) + 1, np.int64)
-        weight[open_at[counted] + 1] = rank[kind[counted]]
-        own = weight[open_at + 1]
-        wins = (own > weight[open_at]) & (own > weight[open_at + 2])
+        chosen = np.repeat(frequent, np.diff(starts, append=len(pairs)))
+        open_at, counted = at[chosen], counted[chosen]
+        values, uses = pairs[starts[frequent]], uses[frequent]
+        rank = np.empty(len(values), np.int32)
+        rank[np.argsort(uses, kind="stable")] = np.arange(1, len(values) + 1)
+        at, kind, own = open_at[counted], np.repeat(np.arange(len(values)), uses), np.repeat(rank, uses)
+        weight = np.zeros(len(symbols) + 1, np.int32)
+        weight[at + 1] = own
+        wins = (own > weight[at]) & (own > weight[at + 2])
         # A pair that others left too few places waits for a later round; the most frequent one keeps all of its own.
         won = np.bincount(kind[wins], minlength=len(values))
         wins &= won[kind] >= LEAST_USES
@@ -107,7 +118,7 @@ def compress(tokens: np.ndarray) -> Grammar:
         following += len(used)
         rules.append(np.stack([values[used] >> np.uint64(32), values[used] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
         lengths = np.append(lengths, lengths[rules[-1]].sum(1))
-        taken = open_at[wins]
+        taken = at[wins]
         symbols[taken] = names[kind[wins]]
         keep = np.ones(len(symbols), bool)
         keep[taken + 1] = False
@@ -173,8 +184,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
 
         size = 0
         for batch in batches:
-            for at in range(0, batch.num_rows, _TEXTS):
-                few = batch.slice(at, _TEXTS)
+            for few in slices_by_size(batch, 1):
                 for doc, found in zip(few.column(0).to_pylist(), encode(few.column(1).to_pylist()), strict=True):
                     ids.append(doc)
                     tokens.append(found + end)

@@ -7,24 +7,62 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
 #: ASCII bytes that are white space to Python or to a tokenizer, and first bytes of wider white space.
 _SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
 _WIDE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 #: Marks that both kinds of tokenizer cut off after a letter.
 _MARKS = frozenset(".,")
+#: For tokenizers that drop white space and case: each byte in lower case, with line ends as spaces.
+_FOLDED = np.frombuffer(bytes(range(256)).lower().replace(b"\n", b" "), np.uint8)
+_LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz"))
+#: These never share a token with a letter; an apostrophe may.
+_SIGN = np.isin(np.arange(256), list(b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'))
 _KNOWN = 1_000_000
+#: A lookup reads all known words, so they are at most so many times the words looked up.
+_KNOWN_PER_WORD = 20
 _JOINED = 500
 _encoders: dict[tuple[str, bool], WordEncoder] = {}
 
 
+def _latin_letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to letters of Latin-1, those of ASCII in lower case only."""
+    letter = _LETTER[data]
+    # Letters beyond ASCII are 0xC3 and a second byte, but for two signs.
+    second = np.flatnonzero(data == 0xC3) + 1
+    second = second[(data[second] != 0x97) & (data[second] != 0xB7)]
+    letter[second - 1] = letter[second] = True
+    return letter
+
+
+def _fold(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text with Latin-1 letters in lower case, and where a word starts: at a space, or where a letter meets a sign."""
+    # A capital I with a mark of its own may become a dotted one, whose lower case is two characters.
+    dotted = np.flatnonzero((data[:-1] == ord("I")) & (data[1:] >= 0xCC))
+    data = _FOLDED[data]
+    data[dotted] = ord("I")
+    letter, sign = _latin_letters(data), _SIGN[data]
+    second = np.flatnonzero(data == 0xC3) + 1
+    data[second[letter[second] & (data[second] < 0x9F)]] += 32
+    starts = data == 32
+    starts[1:] |= letter[:-1] & sign[1:] | sign[:-1] & letter[1:]
+    return data, starts
+
+
+def _content(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, with the end of the last, and the bytes of all."""
+    offsets = np.frombuffer(words.buffers()[1], np.int64)[: len(words) + 1]
+    return offsets, np.frombuffer(words.buffers()[2] or b"", np.uint8)[: offsets[-1]]
+
+
 class WordEncoder:
     """Encodes texts as 32-bit little-endian ids, as the tokenizer does with the whole text.
 
     ``keeps_spaces`` is for byte-level vocabularies, whose tokens hold the space before a word; others
-    drop white space.  The words met last stay in memory, at most ``_KNOWN`` of them.  Texts that hold a
-    marker of the vocabulary are encoded whole.
+    drop white space and case, and part letters from signs.  The words met last stay in memory, at most
+    ``_KNOWN`` of them.  Texts that hold a marker of the vocabulary are encoded whole.
     """
 
     def __init__(self, path: str, keeps_spaces: bool):
@@ -36,7 +74,14 @@ class WordEncoder:
         tokens = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
         # By these tokens the words of a joined string can be told apart: the first of each word, or its last.
         self.borders = np.array([t.startswith("\u0120") if keeps_spaces else t.endswith("</w>") for t in tokens])
-        self.known: dict[str, bytes] = {}
+        self._forget()
+        # Lower-case words of Latin letters need no normalizing and no search for their ends.
+        self.latin = Tokenizer(self.tokenizer.model)
+        self.latin.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+
+    def _forget(self) -> None:
+        self.known, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def _is_plain(self, word: str) -> bool:
         """Whether the word has one border token, among any neighbours of its kind."""
@@ -48,6 +93,16 @@ class WordEncoder:
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_latin(self, words: pa.Array) -> pa.Array:
+        """Encode words of lower-case Latin letters, each with a space before it, as they stand one after another."""
+        offsets, data = _content(words)
+        texts = [data[i:j].tobytes().decode() for i, j in zip(offsets[:-1:_JOINED], [*offsets[_JOINED:-1:_JOINED], offsets[-1]], strict=True)]
+        ids = np.concatenate([np.array(self.latin.encode_batch_fast([t], add_special_tokens=False)[0].ids, np.uint32) for t in texts])
+        ends = np.flatnonzero(self.borders[ids]) + 1
+        if len(ends) != len(words):
+            return self._encode_new(words)
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(np.append(0, 4 * ends)), pa.py_buffer(ids)])
+
     def _encode_plain(self, words: list[str]) -> list[bytes]:
         """Encode plain words joined to one string, which costs far less than one call each."""
         joined = ("" if self.keeps_spaces else " ").join(words)
@@ -59,7 +114,8 @@ class WordEncoder:
         data, ends = ids.tobytes(), ends.tolist()
         return [data[i:j] for i, j in zip([0, *ends[:-1]], ends, strict=True)]
 
-    def _encode_new(self, words: list[str]) -> dict[str, bytes]:
+    def _encode_new(self, column: pa.Array) -> pa.Array:
+        words = column.to_pylist()
         pointed = [w for w in words if w[-1:] in _MARKS and w[-2:-1].isalpha() and w[-2].isascii()]
         new = set(words).difference(pointed)
         new.update(w[:-1] for w in pointed)
@@ -72,16 +128,34 @@ class WordEncoder:
                 out.update(zip(part, encode(part), strict=True))
         for word in pointed:
             out[word] = out[word[:-1]] + out[word[-1]]
-        return out
+        return pa.array([out[w] for w in words], pa.large_binary())
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The place of each distinct word among the known ones, after encoding those that are new."""
+        if len(self.known) > min(_KNOWN, _KNOWN_PER_WORD * len(words)):
+            self._forget()
+        places = pc.fill_null(pc.index_in(words, value_set=self.known), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(places < 0)
+        latin = np.zeros(len(new), bool)
+        if len(new) and not self.keeps_spaces:
+            offsets, data = _content(words.take(pa.array(new)))
+            others = np.add.reduceat(~_latin_letters(data), offsets[:-1], dtype=np.int64)
+            latin = (data[offsets[:-1]] == 32) & (others == 1) & (np.diff(offsets) > 1)
+        for chosen, encode in ((new[latin], self._encode_latin), (new[~latin], self._encode_new)):
+            if len(chosen):
+                found = words.take(pa.array(chosen))
+                places[chosen] = len(self.known) + np.arange(len(chosen))
+                self.known, self.known_ids = pa.concat_arrays([self.known, found]), pa.concat_arrays([self.known_ids, encode(found)])
+        return places
 
     def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Where texts start, and spaces inside them before which the tokenizer always ends a token.
+        """Where texts start, and spaces inside them before which a tokenizer that keeps spaces always ends a token.
 
-        Where spaces are kept, that is a single one between two other characters.
+        That is a single one between two other characters.
         """
         starts = data == 32
         full = offsets[:-1][offsets[1:] > offsets[:-1]]
-        if self.keeps_spaces and len(full):
+        if len(full):
             starts[full] = starts[np.append(full[1:], len(data)) - 1] = False
             at = np.flatnonzero(starts)
             before, after = data[at - 1], data[at + 1]
@@ -99,20 +173,17 @@ class WordEncoder:
         column = pa.array(["" if i in marked else t or "" for i, t in enumerate(texts)], pa.large_string())
         offsets = np.frombuffer(column.buffers()[1], np.int64)[: len(texts) + 1]
         data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[: offsets[-1]]
-        if not self.keeps_spaces:
-            data = np.where(data == 10, np.uint8(32), data)
         # Words follow one another without a gap: each has the space before it.
-        starts = self._word_starts(data, offsets)
+        if self.keeps_spaces:
+            starts = self._word_starts(data, offsets)
+        else:
+            data, starts = _fold(data)
+            starts[offsets[:-1][offsets[1:] > offsets[:-1]]] = True
+            starts = np.flatnonzero(starts)
         ends = np.append(starts, len(data))
         words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)]).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        if len(self.known) > _KNOWN:
-            self.known = {}
-        found = list(map(self.known.get, distinct))
-        fresh = self._encode_new([w for w, ids in zip(distinct, found, strict=True) if ids is None])
-        self.known.update(fresh)
-        found = [fresh[w] if ids is None else ids for w, ids in zip(distinct, found, strict=True)]
-        ids = pa.array(found, pa.large_binary()).take(words.indices)
+        places = self._look_up(words.dictionary)
+        ids = self.known_ids.take(pa.array(places[words.indices.to_numpy()]))
         upto, every = np.frombuffer(ids.buffers()[1], np.int64)[: len(ids) + 1], memoryview(ids.buffers()[2] or b"")
         cuts = upto[np.searchsorted(starts, offsets)].tolist() if len(ids) else [0] * len(offsets)
         out = [bytes(every[i:j]) for i, j in zip(cuts, cuts[1:])]

@@ -35,3 +35,17 @@ def test_wide_white_space_beside_spaces_and_at_the_ends(name, keeps_spaces):
     library = Tokenizer.from_file(path)
     want = [np.array(library.encode(t or "", add_special_tokens=False).ids, np.uint32).tobytes() for t in texts]
     assert WordEncoder(path, keeps_spaces).encode(texts) == want
+
+
+def test_case_and_signs_share_the_lookup_of_a_word():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, library = WordEncoder(path, keeps_spaces=False), Tokenizer.from_file(path)
+    texts = ["a Été, ÉTÉ (été) été", "A été! Été"]
+    want = [np.array(e.ids, np.uint32).tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.encode(texts) == want
+    assert sum("t" in word for word in encoder.known.to_pylist()) == 2  # with and without a space before it
+    rng = random.Random(6)
+    parts = [*"aIKsSÉéßÀÞþÿŸ×÷ªµ'.,<=|1 ", "\u0301", "\u0307", "\u0323", "\u0338", "'S", "'ll", "İ", "Σ", "क़", "<|ENDOFTEXT|>", "\n"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(20_000)]
+    want = [np.array(e.ids, np.uint32).tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [t for t, a, b in zip(texts, encoder.encode(texts), want, strict=True) if a != b] == []
